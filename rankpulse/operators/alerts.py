@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions.time import calendar_day, same_day_until, ts_literal
 from rankpulse.operators.reports import trend_backtest
-from rankpulse.operators.velocity import qualifying
+from rankpulse.operators.velocity import qualifying, with_velocity
 from rankpulse.schemas import LEDGER_COLUMNS
 
 TREND_ALERT_COLUMNS = ["board_id", "player", "max_buzz_index", "max_daily_adds", "max_daily_apm"]
@@ -105,3 +105,54 @@ def repeat_alerts(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sends"), F.min("time_fetched").alias("first_sent"),
         F.max("time_fetched").alias("last_sent"))
     return agg.where(F.col("sends") > 1)
+
+
+# Reference SQL (DuckDB) over views named after the tables; as_of is the latest stored
+# snapshot time, as in the default of the runnable queries.
+_AS_OF = "(SELECT max(time_fetched) AS as_of FROM buzz_history)"
+
+TRENDING_TODAY_SQL = with_velocity(f"""
+, a AS {_AS_OF}
+SELECT board_id, player, max(buzz_index) AS max_buzz_index, max(adds) AS max_daily_adds,
+  max(adds_per_minute) AS max_daily_apm
+FROM velocity, a
+WHERE CAST(time_fetched AS DATE) = CAST(as_of AS DATE) AND time_fetched <= as_of
+  AND buzz_index <= 10 AND adds_per_minute >= 10
+GROUP BY board_id, player
+""")
+
+TREND_ALERT_RUN_SQL = f"""
+WITH t AS ({TRENDING_TODAY_SQL}), a AS {_AS_OF},
+s AS (SELECT board_id, player FROM buzz_alerts_sent, a WHERE player IS NOT NULL
+        AND CAST(time_fetched AS DATE) = CAST(as_of AS DATE) AND time_fetched <= as_of)
+SELECT t.*, a.as_of AS time_fetched FROM t, a
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.board_id = t.board_id AND s.player = t.player)
+"""
+
+_QUALIFYING = "SELECT * FROM velocity WHERE buzz_index <= 10 AND adds_per_minute >= 10"
+
+LEDGER_AUDIT_SQL = with_velocity(f"""
+, q AS ({_QUALIFYING}),
+led AS (SELECT DISTINCT * FROM buzz_alerts_sent WHERE player IS NOT NULL)
+SELECT l.* FROM led l WHERE NOT EXISTS (
+  SELECT 1 FROM q WHERE q.board_id = l.board_id AND q.player = l.player
+    AND CAST(q.time_fetched AS DATE) = CAST(l.time_fetched AS DATE)
+    AND q.time_fetched <= l.time_fetched)
+""")
+
+ALERT_LATENCY_SQL = with_velocity(f"""
+, q AS ({_QUALIFYING}),
+led AS (SELECT DISTINCT * FROM buzz_alerts_sent WHERE player IS NOT NULL),
+f AS (SELECT l.board_id, l.player, l.time_fetched AS sent_at,
+        (SELECT min(q.time_fetched) FROM q WHERE q.board_id = l.board_id AND q.player = l.player
+           AND CAST(q.time_fetched AS DATE) = CAST(l.time_fetched AS DATE)
+           AND q.time_fetched <= l.time_fetched) AS first_qualified
+      FROM led l)
+SELECT *, date_diff('second', first_qualified, sent_at) AS latency_seconds FROM f
+""")
+
+REPEAT_ALERTS_SQL = """
+SELECT board_id, player, CAST(time_fetched AS DATE) AS date, count(*) AS sends,
+  min(time_fetched) AS first_sent, max(time_fetched) AS last_sent
+FROM buzz_alerts_sent WHERE player IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+"""

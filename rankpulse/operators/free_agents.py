@@ -211,3 +211,96 @@ def alert_replay(polls: DataFrame, min_pct: float = 30, days: int = 7) -> DataFr
         return replay_league(pdf, days)[["league_id", "time_fetched", "row_pos", "name", "pct_rost"]]
 
     return over.groupBy("league_id").applyInPandas(fold, REPLAY_SCHEMA)
+
+
+# Reference SQL (DuckDB) over views named after the tables; as_of is the latest stored poll
+# time, as in the default of the runnable queries. NaN compares above every number in DuckDB
+# as in Spark, so the threshold tests NaN explicitly.
+_OVER = "pct_rost >= 30 AND NOT isnan(pct_rost)"
+_POLLS_AS_OF = "(SELECT max(time_fetched) AS as_of FROM free_agent_polls)"
+
+HIGHLY_ROSTERED_FREE_AGENTS_SQL = f"""
+SELECT DISTINCT league_id, time_fetched, row_pos, name, pct_rost
+FROM (SELECT DISTINCT * FROM free_agent_polls) WHERE {_OVER}
+"""
+
+FREE_AGENT_LATEST_POLL_SQL = f"""
+WITH a AS {_POLLS_AS_OF},
+p AS (SELECT DISTINCT f.* FROM free_agent_polls f, a WHERE f.time_fetched <= a.as_of),
+m AS (SELECT league_id, max(time_fetched) AS t FROM p GROUP BY 1)
+SELECT p.* FROM p JOIN m ON p.league_id = m.league_id AND p.time_fetched = m.t
+"""
+
+FREE_AGENTS_DUE_SQL = f"""
+WITH a AS {_POLLS_AS_OF}, cur AS ({FREE_AGENT_LATEST_POLL_SQL}),
+o AS (SELECT * FROM cur WHERE {_OVER} AND name IS NOT NULL),
+s AS (SELECT league_id, name, max(time_fetched) AS last_sent FROM sent_lists
+      WHERE name IS NOT NULL GROUP BY ALL)
+SELECT o.league_id, o.row_pos, o.name, o.pct_rost, s.last_sent,
+  CASE WHEN s.last_sent IS NULL THEN 'new'
+       WHEN s.last_sent <= a.as_of - INTERVAL 7 DAY THEN 'due' ELSE 'cooling' END AS status
+FROM o CROSS JOIN a LEFT JOIN s ON o.league_id = s.league_id AND o.name = s.name
+"""
+
+FREE_AGENT_ALERT_RUN_SQL = f"""
+WITH a AS {_POLLS_AS_OF}, cur AS ({FREE_AGENT_LATEST_POLL_SQL}), d AS ({FREE_AGENTS_DUE_SQL}),
+leagues AS (SELECT DISTINCT league_id FROM d WHERE status <> 'cooling')
+SELECT c.league_id, c.row_pos, c.player, c.name, c.pct_rost, a.as_of AS time_fetched
+FROM cur c, a WHERE {_OVER.replace('pct_rost', 'c.pct_rost')} AND c.name IS NOT NULL
+  AND c.league_id IN (SELECT league_id FROM leagues)
+"""
+
+SENT_LIST_MERGE_SQL = f"""
+WITH al AS ({FREE_AGENT_ALERT_RUN_SQL})
+SELECT league_id, name, pct_rost, time_fetched FROM al
+UNION ALL
+SELECT league_id, name, pct_rost, time_fetched FROM sent_lists
+WHERE league_id NOT IN (SELECT league_id FROM al)
+"""
+
+SHORT_NAME_COLLISIONS_SQL = r"""
+WITH p AS (SELECT league_id, name, time_fetched,
+             regexp_replace(player, '^\s+|\s+$', '', 'g') AS cell
+           FROM free_agent_polls WHERE name IS NOT NULL AND player IS NOT NULL),
+c AS (SELECT league_id, name, list(DISTINCT cell ORDER BY cell) AS players FROM p GROUP BY ALL
+      HAVING count(DISTINCT cell) >= 2),
+t AS (SELECT league_id, name, count(*) AS polls_together FROM (
+        SELECT league_id, name, time_fetched FROM p GROUP BY ALL HAVING count(DISTINCT cell) >= 2)
+      GROUP BY ALL)
+SELECT c.league_id, c.name, c.players, coalesce(t.polls_together, 0) AS polls_together
+FROM c LEFT JOIN t USING (league_id, name)
+"""
+
+_POLL_SEQUENCE = f"""
+d AS (SELECT DISTINCT * FROM free_agent_polls),
+polls AS (SELECT league_id, time_fetched,
+            row_number() OVER (PARTITION BY league_id ORDER BY time_fetched) AS seq,
+            lag(time_fetched) OVER (PARTITION BY league_id ORDER BY time_fetched) AS prev_t
+          FROM (SELECT DISTINCT league_id, time_fetched FROM d)),
+o AS (SELECT league_id, time_fetched, name, max(pct_rost) AS pct FROM d
+      WHERE {_OVER} AND name IS NOT NULL GROUP BY ALL)
+"""
+
+FREE_AGENT_AVAILABILITY_SPELLS_SQL = f"""
+WITH {_POLL_SEQUENCE},
+s AS (SELECT o.*, p.seq - row_number() OVER (PARTITION BY o.league_id, o.name ORDER BY p.seq)
+        AS island FROM o JOIN polls p USING (league_id, time_fetched))
+SELECT league_id, name, min(time_fetched) AS start_time, max(time_fetched) AS end_time,
+  count(*) AS polls, max(pct) AS max_pct
+FROM s GROUP BY league_id, name, island
+"""
+
+FREE_AGENT_NEW_ARRIVALS_SQL = f"""
+WITH {_POLL_SEQUENCE}
+SELECT o.league_id, o.time_fetched, o.name, o.pct AS pct_rost, p.prev_t AS prev_time_fetched
+FROM o JOIN polls p USING (league_id, time_fetched)
+WHERE p.prev_t IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM o o2 WHERE o2.league_id = o.league_id AND o2.time_fetched = p.prev_t
+    AND o2.name = o.name)
+"""
+
+CROSS_LEAGUE_AVAILABILITY_SQL = rf"""
+SELECT CAST(time_fetched AS DATE) AS date, regexp_replace(player, '^\s+|\s+$', '', 'g') AS player,
+  count(DISTINCT league_id) AS leagues, max(pct_rost) AS max_pct
+FROM free_agent_polls WHERE player IS NOT NULL AND {_OVER} GROUP BY ALL
+"""

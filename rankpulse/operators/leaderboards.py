@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankpulse.functions.time import calendar_day
+from rankpulse.operators.velocity import with_velocity
 
 
 def daily_max(df: DataFrame, measure: str, out: str, keys=("board_id",)) -> DataFrame:
@@ -87,3 +88,42 @@ def global_daily_peak_rate(vel: DataFrame, k: int = 10) -> DataFrame:
 def report_order(df: DataFrame, *cols: str) -> DataFrame:
     """Descending report sort on the given columns, then player ascending as the tie-break."""
     return df.orderBy(*[F.col(c).desc_nulls_last() for c in cols], F.col("player").asc())
+
+
+# Reference SQL (DuckDB) over a view named buzz_history.
+DAILY_ADDS_STANDINGS_SQL = """
+WITH m AS (SELECT board_id, CAST(time_fetched AS DATE) AS date, player, max(adds) AS max_adds
+           FROM buzz_history WHERE player IS NOT NULL GROUP BY ALL)
+SELECT board_id, date, player, max_adds,
+  CAST(rank() OVER (PARTITION BY board_id, date ORDER BY max_adds DESC NULLS LAST) AS INTEGER)
+    AS daily_rank
+FROM m
+"""
+
+DAILY_TOP_ADDS_SQL = f"SELECT * FROM ({DAILY_ADDS_STANDINGS_SQL}) WHERE daily_rank <= 10"
+
+_PEAK_SQL = """
+, m AS (SELECT board_id, player, CAST(time_fetched AS DATE) AS date,
+               max(adds_per_minute) AS daily_max_adds_per_minute FROM velocity GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY board_id, date
+                     ORDER BY daily_max_adds_per_minute DESC NULLS LAST) AS INTEGER) AS daily_rank
+      FROM m)
+SELECT r.board_id, r.player, r.daily_max_adds_per_minute, r.date, r.daily_rank, v.time_fetched
+FROM r JOIN velocity v ON r.board_id = v.board_id AND r.player = v.player
+  AND r.daily_max_adds_per_minute = v.adds_per_minute {same_day}
+WHERE r.daily_rank <= 10
+"""
+
+DAILY_PEAK_RATE_SQL = with_velocity(_PEAK_SQL.format(same_day=""))
+DAILY_PEAK_RATE_SAME_DAY_SQL = with_velocity(
+    _PEAK_SQL.format(same_day="AND CAST(v.time_fetched AS DATE) = r.date"))
+
+GLOBAL_DAILY_PEAK_RATE_SQL = with_velocity("""
+, g AS (SELECT CAST(time_fetched AS DATE) AS date, player, max(adds_per_minute) AS peak_rate,
+               count(DISTINCT board_id) AS boards
+        FROM velocity WHERE adds_per_minute IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+  SELECT date, player, peak_rate, boards,
+    CAST(rank() OVER (PARTITION BY date ORDER BY peak_rate DESC) AS INTEGER) AS daily_rank FROM g)
+WHERE daily_rank <= 10
+""")

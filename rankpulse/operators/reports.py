@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankpulse.functions.numeric import at_least
 from rankpulse.functions.time import calendar_day
 from rankpulse.operators.sequence import distinct_rows, distinct_times, with_previous
-from rankpulse.operators.velocity import qualifying
+from rankpulse.operators.velocity import qualifying, with_velocity
 from rankpulse.schemas import HISTORY_COLUMNS, POLL_COLUMNS
 
 
@@ -202,3 +202,108 @@ def header_drift(parsed_pages: DataFrame) -> DataFrame:
     p = parsed_pages.where((F.col("status") == 200) & F.col("has_html") & F.col("has_table"))
     return p.groupBy("board_id", calendar_day("fetched_at").alias("date"), "headers").agg(
         F.count(F.lit(1)).alias("pages"), F.min("fetched_at").alias("first_seen"))
+
+
+# Reference SQL (DuckDB) over views named after the tables.
+from_velocity = with_velocity
+
+BOARD_DAILY_SUMMARY_SQL = """
+WITH h AS (SELECT DISTINCT * FROM buzz_history)
+SELECT board_id, CAST(time_fetched AS DATE) AS date, count(DISTINCT time_fetched) AS snapshots,
+  count(*) AS rows, count(DISTINCT player) AS players, max(adds) AS max_adds,
+  min(time_fetched) AS first_fetch, max(time_fetched) AS last_fetch
+FROM h GROUP BY ALL
+"""
+
+PLAYER_DAILY_ADDS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM buzz_history WHERE player IS NOT NULL)
+SELECT board_id, CAST(time_fetched AS DATE) AS date, player, count(*) AS observations,
+  min(time_fetched) AS first_seen, max(time_fetched) AS last_seen, min(buzz_index) AS best_index,
+  max(adds) AS max_adds, first(adds ORDER BY time_fetched DESC, buzz_index ASC) AS last_adds
+FROM h GROUP BY ALL
+"""
+
+HISTORY_QUALITY_REPORT_SQL = """
+WITH h AS (SELECT *, CAST(time_fetched AS DATE) AS date FROM buzz_history),
+base AS (SELECT board_id, date, count(*) AS rows,
+           CAST(sum(CASE WHEN adds IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_adds,
+           CAST(sum(CASE WHEN player IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_players,
+           count(DISTINCT time_fetched) AS snapshots
+         FROM h GROUP BY ALL),
+d AS (SELECT DISTINCT * FROM h),
+dc AS (SELECT board_id, date, count(*) AS distinct_rows FROM d GROUP BY ALL),
+ns AS (SELECT board_id, date, CAST(sum(n) AS BIGINT) AS namesake_rows FROM (
+         SELECT board_id, date, player, time_fetched, count(*) AS n FROM d
+         WHERE player IS NOT NULL GROUP BY ALL HAVING count(*) > 1) GROUP BY ALL)
+SELECT b.board_id, b.date, b.rows, b.rows - dc.distinct_rows AS duplicate_rows, b.null_adds,
+  b.null_players, coalesce(ns.namesake_rows, 0) AS namesake_rows, b.snapshots
+FROM base b JOIN dc USING (board_id, date) LEFT JOIN ns USING (board_id, date)
+"""
+
+COUNTER_RESETS_SQL = from_velocity("""
+SELECT board_id, CAST(time_fetched AS DATE) AS date, count(*) AS negative_deltas,
+  count(DISTINCT player) AS players, min(adds_since_last_fetch) AS min_delta
+FROM velocity WHERE adds_since_last_fetch < 0 GROUP BY ALL
+""")
+
+POLLING_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT board_id, time_fetched FROM buzz_history),
+l AS (SELECT board_id, lag(time_fetched) OVER (PARTITION BY board_id ORDER BY time_fetched)
+        AS gap_start, time_fetched AS gap_end FROM t)
+SELECT board_id, gap_start, gap_end, date_diff('second', gap_start, gap_end) AS gap_seconds
+FROM l WHERE date_diff('second', gap_start, gap_end) > 600
+"""
+
+HOURLY_RATE_PROFILE_SQL = from_velocity("""
+SELECT board_id, CAST(hour(time_fetched) AS INTEGER) AS hour, count(*) AS observations,
+  CAST(sum(adds_per_minute) AS DOUBLE) / count(*) AS mean_rate, max(adds_per_minute) AS max_rate
+FROM velocity WHERE adds_per_minute IS NOT NULL GROUP BY ALL
+""")
+
+TREND_ALERT_BACKTEST_SQL = from_velocity("""
+SELECT board_id, CAST(time_fetched AS DATE) AS date, player, time_fetched, buzz_index, adds,
+  adds_per_minute
+FROM velocity WHERE buzz_index <= 10 AND adds_per_minute >= 10
+QUALIFY row_number() OVER (PARTITION BY board_id, CAST(time_fetched AS DATE), player
+                           ORDER BY time_fetched, buzz_index) = 1
+""")
+
+CROSS_BOARD_TRENDING_SQL = from_velocity("""
+SELECT CAST(time_fetched AS DATE) AS date, player, count(DISTINCT board_id) AS boards,
+  max(adds_per_minute) AS peak_rate, min(time_fetched) AS first_time
+FROM velocity WHERE buzz_index <= 10 AND adds_per_minute >= 10 GROUP BY ALL
+""")
+
+PLAYER_TREND_DAYS_SQL = from_velocity("""
+SELECT player, count(DISTINCT CAST(time_fetched AS DATE)) AS trend_days,
+  count(DISTINCT board_id) AS boards, min(CAST(time_fetched AS DATE)) AS first_date,
+  max(CAST(time_fetched AS DATE)) AS last_date
+FROM velocity WHERE buzz_index <= 10 AND adds_per_minute >= 10 GROUP BY ALL
+""")
+
+LEAGUE_DAILY_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM free_agent_polls),
+o AS (SELECT *, pct_rost >= 30 AND NOT isnan(pct_rost) AS over FROM p)
+SELECT league_id, CAST(time_fetched AS DATE) AS date, count(DISTINCT time_fetched) AS polls,
+  count(*) AS rows, count(*) FILTER (WHERE over) AS over_rows,
+  count(DISTINCT name) FILTER (WHERE over) AS over_names
+FROM o GROUP BY ALL
+"""
+
+POLLS_QUALITY_REPORT_SQL = """
+WITH p AS (SELECT *, CAST(time_fetched AS DATE) AS date FROM free_agent_polls),
+dc AS (SELECT league_id, date, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM p) GROUP BY ALL)
+SELECT league_id, date, count(*) AS rows, count(*) - any_value(dc.distinct_rows) AS duplicate_rows,
+  count(*) FILTER (WHERE pct_rost IS NULL) AS null_pct,
+  count(*) FILTER (WHERE isnan(pct_rost)) AS nan_pct,
+  count(*) FILTER (WHERE name IS NULL) AS null_names, count(DISTINCT time_fetched) AS polls
+FROM p JOIN dc USING (league_id, date) GROUP BY league_id, date
+"""
+
+# Exact counts satisfy the error bound of the approximate report; ties at the k-th place are
+# broken by name, as in the Spark query.
+FREQUENT_TOP_TEN_PLAYERS_SQL = """
+SELECT player, count(*) AS appearances FROM buzz_history
+WHERE buzz_index <= 10 AND player IS NOT NULL GROUP BY player
+ORDER BY appearances DESC, player LIMIT 20
+"""

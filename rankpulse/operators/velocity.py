@@ -72,3 +72,42 @@ def rank_movers(history: DataFrame) -> DataFrame:
         "prev_time_fetched",
         (F.col("prev_buzz_index") - F.col("buzz_index")).alias("rank_change"),
     )
+
+
+# Reference SQL (DuckDB) over a view named buzz_history. Rounding uses integers: n / d to two
+# places, half away from zero, is sign(n) * sign(d) * ((200 * |n| + |d|) // (2 * |d|)) / 100.
+VELOCITY_SQL = """
+WITH h AS (SELECT DISTINCT * FROM buzz_history WHERE player IS NOT NULL),
+p AS (
+  SELECT board_id, player, buzz_index, adds, time_fetched,
+         lag(adds) OVER w AS prev_adds, lag(time_fetched) OVER w AS prev_time_fetched
+  FROM h WINDOW w AS (PARTITION BY board_id, player ORDER BY time_fetched, buzz_index)),
+d AS (SELECT *, adds - prev_adds AS delta,
+             date_diff('second', prev_time_fetched, time_fetched) AS secs FROM p),
+m AS (SELECT *, CASE WHEN secs IS NOT NULL
+                     THEN sign(secs) * ((200 * abs(secs) + 60) // 120) END AS min_h FROM d)
+SELECT board_id, player, buzz_index, adds, prev_adds, delta AS adds_since_last_fetch,
+  CAST(CASE WHEN adds <> 0 THEN sign(delta) * sign(adds)
+            * ((200 * abs(delta * 100) + abs(adds)) // (2 * abs(adds))) END / 100.0
+       AS DECIMAL(18,2)) AS pct_change_from_prev,
+  CAST(CASE WHEN min_h <> 0 THEN sign(delta) * sign(min_h)
+            * ((200 * abs(delta * 100) + abs(min_h)) // (2 * abs(min_h))) END / 100.0
+       AS DECIMAL(18,2)) AS adds_per_minute,
+  prev_time_fetched, secs AS seconds_since_last_fetch,
+  CAST(min_h / 100.0 AS DECIMAL(18,2)) AS minutes_since_last_fetch, time_fetched
+FROM m
+"""
+
+RANK_MOVERS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM buzz_history WHERE player IS NOT NULL),
+p AS (
+  SELECT board_id, player, time_fetched, buzz_index,
+         lag(buzz_index) OVER w AS prev_buzz_index, lag(time_fetched) OVER w AS prev_time_fetched
+  FROM h WINDOW w AS (PARTITION BY board_id, player ORDER BY time_fetched, buzz_index))
+SELECT *, prev_buzz_index - buzz_index AS rank_change FROM p
+"""
+
+
+def with_velocity(sql: str) -> str:
+    """Prefix a reference query with the velocity relation as a CTE named ``velocity``."""
+    return f"WITH velocity AS ({VELOCITY_SQL})\n{sql}"

@@ -51,10 +51,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder; only when none is configured, make a local one."""
+    """Use the configured checkpoint folder. Only a local-mode session without one gets a
+    fresh local folder; on a cluster an unset folder is an error, never a machine-local path."""
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
         d = tempfile.mkdtemp(prefix="rankpulse-ckpt-")
         spark.sparkContext.setCheckpointDir(d)
         spark.conf.set("spark.checkpoint.dir", d)
@@ -63,7 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one run's tables and stream state."""
-    root = checkpoint_dir(spark)
+    root = ensure_checkpoint_dir(spark)
     path = f"{root}/rankpulse/{label}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
