@@ -41,7 +41,12 @@ def previous_observation(rows: DataFrame) -> DataFrame:
 def velocity(history: DataFrame) -> DataFrame:
     """Change in adds since the player's previous observation on the board, elapsed time and
     adds per minute (divided by the already rounded minutes), exact to two places."""
-    lagged = previous_observation(clean_history(history))
+    return derive_rates(previous_observation(clean_history(history)))
+
+
+def derive_rates(lagged: DataFrame) -> DataFrame:
+    """The velocity columns from rows carrying prev_adds and prev_time_fetched (batch or
+    stream), computed natively."""
     delta = N.counter_delta("adds", "prev_adds")
     seconds = N.elapsed_seconds("prev_time_fetched", "time_fetched")
     minutes_h = N.minutes_hundredths(seconds)
