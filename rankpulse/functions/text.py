@@ -39,9 +39,11 @@ def _unescape(s: pd.Series) -> pd.Series:
 
 
 def html_unescape(c) -> Column:
-    """Decode HTML entities; the Python step only runs on cells that contain '&'."""
+    """Decode HTML entities. Only cells containing '&' are sent to Python; the others are
+    passed as NULL (Spark evaluates a Python function on every row of a batch), so Arrow
+    moves next to nothing for plain cells."""
     c = _col(c)
-    return F.when(c.contains("&"), _unescape(c)).otherwise(c)
+    return F.coalesce(_unescape(F.when(c.contains("&"), c)), c)
 
 
 def cell_text(c) -> Column:
@@ -58,9 +60,9 @@ def normalize_header(c) -> Column:
 
 
 def parse_count(c) -> Column:
-    """Integer cell with thousands separators; anything else ('--', text) is NULL."""
-    s = F.regexp_replace(_col(c), ",", "")
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,18}$"), s.cast("long"))
+    """Integer cell with thousands separators; anything else ('--', '1.5', text) is NULL.
+    The input is evaluated once (try_cast rather than a pattern test and a cast)."""
+    return F.regexp_replace(_col(c), ",", "").try_cast("long")
 
 
 def parse_number(c) -> Column:

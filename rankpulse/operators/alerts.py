@@ -9,9 +9,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankpulse.functions.time import calendar_day, same_day_until, ts_literal
+from rankpulse.functions.time import calendar_day, day_start, same_day_until, ts_literal
 from rankpulse.operators.reports import trend_backtest
-from rankpulse.operators.velocity import qualifying, with_velocity
+from rankpulse.operators.velocity import qualifying, velocity_between, with_velocity
 from rankpulse.schemas import LEDGER_COLUMNS
 
 TREND_ALERT_COLUMNS = ["board_id", "player", "max_buzz_index", "max_daily_adds", "max_daily_apm"]
@@ -43,6 +43,11 @@ def not_sent_today(candidates: DataFrame, ledger: DataFrame, as_of: dt.datetime)
     return candidates.join(sent_today(ledger, as_of), ["board_id", "player"], "left_anti")
 
 
+def velocity_today(history: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Velocity rows of as_of's date up to as_of, without computing the rest of history."""
+    return velocity_between(history, day_start(as_of), as_of)
+
+
 def trend_alerts(vel: DataFrame, ledger: DataFrame, as_of: dt.datetime, max_rank: int = 10,
                  min_rate: float = 10) -> DataFrame:
     """Trending players not yet alerted today, stamped with the send time as_of."""

@@ -22,13 +22,15 @@ def distinct_rows(df: DataFrame, cluster_by: list) -> DataFrame:
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", seed: DataFrame | None = None) -> DataFrame:
     """Add ``prefix + c`` for every c in ``carry``: the value of the previous row of the same
     ``keys`` group, rows ordered by ``order`` (the first order column is a timestamp).
 
     ``order`` must be unique within a key group. The previous row may lie on any earlier day.
     When ``df`` already carries ``DAY_COLUMN`` (the date of the first order column), a shuffle
-    that produced it by (keys, day) is reused.
+    that produced it by (keys, day) is reused. ``seed`` (keys plus a ``_seq_seed`` struct of
+    the carry columns) gives the predecessor of each key's first row, for a ``df`` that only
+    holds a recent slice of the rows.
     """
     d = df if _DAY in df.columns else df.withColumn(_DAY, F.to_date(F.col(order[0])))
     payload = F.struct(*[F.col(c) for c in carry])
@@ -41,10 +43,20 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     carry_in = last.select(*keys, _DAY, F.lag("_seq_last").over(by_day).alias("_seq_in"))
     joined = rows.join(carry_in, [*keys, _DAY], "left")
     prev = F.coalesce(F.col("_seq_prev"), F.col("_seq_in"))
+    if seed is not None:
+        joined = joined.join(seed, keys, "left")
+        prev = F.coalesce(prev, F.col("_seq_seed"))
     return joined.select(*[F.col(c) for c in df.columns if c != _DAY],
                          *[prev[c].alias(prefix + c) for c in carry])
 
 
+def last_before(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
+    """Per key, the carry columns of its last row by ``order``, as a ``_seq_seed`` struct.
+    An aggregate, so it combines map-side and never gathers a key's rows in one task."""
+    payload = F.struct(*[F.col(c) for c in carry])
+    return df.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_seq_seed"))
+
+
 def with_next(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
               prefix: str = "next_") -> DataFrame:
     """Like ``with_previous`` but for the following row (``lead``)."""

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions import numeric as N
 from rankpulse.functions.time import calendar_day
-from rankpulse.operators.sequence import DAY_COLUMN, distinct_rows, with_previous
+import datetime as dt
+
+from rankpulse.functions.time import ts_literal
+from rankpulse.operators.sequence import DAY_COLUMN, distinct_rows, last_before, with_previous
 from rankpulse.schemas import HISTORY_COLUMNS
 
 VELOCITY_COLUMNS = [
@@ -31,11 +34,14 @@ def clean_history(history: DataFrame) -> DataFrame:
     return distinct_rows(h, ["board_id", "player", DAY_COLUMN])
 
 
-def previous_observation(rows: DataFrame) -> DataFrame:
+_KEYS = ["board_id", "player"]
+_ORDER = ["time_fetched", "buzz_index"]
+_CARRY = ["adds", "time_fetched", "buzz_index"]
+
+
+def previous_observation(rows: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Adds prev_adds, prev_time_fetched and prev_buzz_index from each row's predecessor."""
-    out = with_previous(rows, ["board_id", "player"], ["time_fetched", "buzz_index"],
-                        ["adds", "time_fetched", "buzz_index"])
-    return out
+    return with_previous(rows, _KEYS, _ORDER, _CARRY, seed=seed)
 
 
 def velocity(history: DataFrame) -> DataFrame:
@@ -44,6 +50,21 @@ def velocity(history: DataFrame) -> DataFrame:
     return derive_rates(previous_observation(clean_history(history)))
 
 
+def velocity_between(history: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Velocity rows with start <= time_fetched <= end, equal to those rows of ``velocity``.
+
+    Only the rows of the range are shuffled and sorted; the predecessor of each player's first
+    row in the range is the last earlier row, found by an aggregate over the older history
+    (five columns, combined map-side). The range filter reaches the Parquet scan.
+    """
+    t = F.col("time_fetched")
+    recent = clean_history(history.where((t >= ts_literal(start)) & (t <= ts_literal(end))))
+    older = history.where((t < ts_literal(start)) & F.col("player").isNotNull()).select(
+        *_KEYS, *_ORDER, "adds")
+    seed = last_before(older, _KEYS, _ORDER, _CARRY)
+    return derive_rates(previous_observation(recent, seed))
+
+
 def derive_rates(lagged: DataFrame) -> DataFrame:
     """The velocity columns from rows carrying prev_adds and prev_time_fetched (batch or
     stream), computed natively."""

@@ -58,7 +58,8 @@ def rank_movers(spark, tables_dir):
 
 def trending_today(spark, tables_dir, as_of=None, max_rank=10, min_rate=10):
     as_of = as_of or trend_as_of(spark, tables_dir)
-    return AL.trending_today(velocity(spark, tables_dir), as_of, max_rank, min_rate)
+    today = AL.velocity_today(_t(spark, tables_dir, "buzz_history"), as_of)
+    return AL.trending_today(today, as_of, max_rank, min_rate)
 
 
 def daily_top_adds(spark, tables_dir, k=10):

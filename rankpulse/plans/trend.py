@@ -10,9 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankpulse.operators.alerts import trend_alerts, trend_outbox
+from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_today
 from rankpulse.operators.snapshots import compact_history, keep_changed_pages, repair_selection
-from rankpulse.operators.velocity import velocity
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
 from rankpulse.sources.sinks import (
@@ -29,10 +28,11 @@ def trend_quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def changed_page_rows(parsed: DataFrame, history: DataFrame | None) -> DataFrame:
-    """Rows of the page snapshots to store, in history columns."""
-    kept = keep_changed_pages(H.trend_page_vectors(parsed), history)
-    rows = H.trend_page_rows(parsed)
-    return rows.join(kept.select("page_id"), ["page_id"], "left_semi").select(*HISTORY_COLUMNS)
+    """Rows of the page snapshots to store, in history columns. Each page is parsed once:
+    change detection runs on page-level rows that carry their parsed cells, and only kept
+    pages are exploded."""
+    kept = keep_changed_pages(H.with_adds_vector(parsed), history)
+    return H.trend_page_rows(kept.drop("adds_vector")).select(*HISTORY_COLUMNS)
 
 
 def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str,
@@ -97,7 +97,8 @@ def run_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: st
     per board, then append to the ledger. A second run at the same as_of finds every alert
     in the ledger and sends nothing."""
     run = new_run_id(as_of)
-    alerts = materialize(trend_alerts(velocity(history), ledger.read(), as_of, max_rank, min_rate),
+    vel = velocity_today(history, as_of)
+    alerts = materialize(trend_alerts(vel, ledger.read(), as_of, max_rank, min_rate),
                          f"{workspace}/runs/{run}/alerts")
     write_outbox(trend_outbox(alerts), f"{workspace}/outbox/trend/run={run}")
     ledger.append(alerts)

@@ -6,12 +6,14 @@ body cells ``<td>``. All of it is narrow (no shuffle) and keeps row order as dat
 come from ``posexplode`` before any filter. Tag and attribute names match ignoring case.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankpulse.functions.numeric import share_of_total
 from rankpulse.functions.text import (
-    abbreviate_name, cell_text, clean_player_name, html_unescape, normalize_header, parse_count,
+    abbreviate_name, clean_player_name, html_unescape, normalize_header, parse_count,
     parse_number, strip_tags, team_position, trim_ws,
 )
 from rankpulse.functions.time import round_to_second
@@ -21,7 +23,8 @@ TREND_TABLE_CLASS = "bz-trends"
 _TABLE_SPLIT = r"(?i)<table\b"
 _TABLE_BODY = r"(?is)^(.*?)(?:</table\s*>|$)"
 _OPEN_TAG_ATTRS = r"(?s)^([^>]*)>"
-_CLASS_ATTR = r"""(?is)(?:^|\s)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+_CLASS_ATTR = r"""(?is)(?:^|\s)class\s*="""
+_CLASS_VALUE = r"""(?is)(?:^|\s)class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _TR = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|</tr\s*>|</tbody|</thead|$)"
 _TH = r"(?is)<th\b[^>]*>(.*?)(?=<th\b|<td\b|</th\s*>|$)"
 _TD = r"(?is)<td\b[^>]*>(.*?)(?=<td\b|<th\b|</td\s*>|$)"
@@ -31,6 +34,17 @@ def _lit(p: str) -> Column:
     return F.lit(p)
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Parsing is CPU-bound per page. When the scan yields fewer partitions than the session
+    has cores (a small table in one file), spread the pages round-robin first; a scan that is
+    already split (large tables) is left as it is, with no shuffle."""
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def page_tables(html) -> Column:
     """Array of table segments: attributes, '>', and content up to the closing tag."""
     segs = F.split(html, _TABLE_SPLIT)
@@ -41,15 +55,17 @@ def page_tables(html) -> Column:
 def table_class(seg) -> Column:
     """Raw class attribute of a table segment (entities still encoded), NULL when absent."""
     attrs = F.regexp_extract(seg, _OPEN_TAG_ATTRS, 1)
-    has = attrs.rlike(_CLASS_ATTR)
-    value = F.concat_ws("", *[F.regexp_extract(attrs, _CLASS_ATTR, i) for i in (1, 2, 3)])
-    return F.when(has, value)
+    value = F.regexp_replace(F.regexp_extract(attrs, _CLASS_VALUE, 1), r"""^["']|["']$""", "")
+    return F.when(attrs.rlike(_CLASS_ATTR), value)
 
 
 def has_class_token(seg, token: str) -> Column:
-    """True when the class attribute holds ``token`` as one of its white-space separated words."""
-    return F.coalesce(F.array_contains(F.split(trim_ws(table_class(seg)), r"\s+"), F.lit(token)),
-                      F.lit(False))
+    """True when the table's class attribute holds ``token`` as one of its white-space
+    separated words; one pattern test on the opening tag."""
+    t = re.escape(token)
+    pattern = (r"""(?is)^[^>]*?(?:^|\s)class\s*=\s*(?:"(?:[^"]*\s)?""" + t + r"""(?:\s[^"]*)?"|'(?:[^']*\s)?"""
+               + t + r"""(?:\s[^']*)?'|""" + t + r"""(?=[\s>]))""")
+    return seg.rlike(pattern)
 
 
 def table_rows(seg) -> Column:
@@ -65,14 +81,14 @@ def body_cells(row) -> Column:
     return F.regexp_extract_all(row, _lit(_TD), F.lit(1))
 
 
-def header_rows(seg) -> Column:
+def only_header_rows(trs) -> Column:
     """Rows made of header cells only."""
-    return F.filter(table_rows(seg), lambda r: r.rlike(r"(?i)<th\b") & ~r.rlike(r"(?i)<td\b"))
+    return F.filter(trs, lambda r: r.rlike(r"(?i)<th\b") & ~r.rlike(r"(?i)<td\b"))
 
 
-def body_rows(seg) -> Column:
+def only_body_rows(trs) -> Column:
     """Rows holding at least one data cell."""
-    return F.filter(table_rows(seg), lambda r: r.rlike(r"(?i)<td\b"))
+    return F.filter(trs, lambda r: r.rlike(r"(?i)<td\b"))
 
 
 def _native_text(c) -> Column:
@@ -80,10 +96,17 @@ def _native_text(c) -> Column:
     return trim_ws(strip_tags(c))
 
 
-def _cell_at(cells, headers, name: str) -> Column:
-    pos = F.array_position(headers, F.lit(name))
-    return F.when(pos > 0, F.get(cells, (pos - 1).cast("int")))
+def _pos(headers, name: str) -> Column:
+    """0-based index of a header, -1 when absent."""
+    return (F.array_position(headers, F.lit(name)) - 1).cast("int")
+
 
+def _at(cells, idx) -> Column:
+    return F.when(idx >= 0, F.get(cells, idx))
+
+
+# Each parsing step below is its own projection so that a regular expression is evaluated
+# once per page or cell; Catalyst does not merge projections that would repeat such work.
 
 # ---------------------------------------------------------------- trend boards
 
@@ -95,17 +118,17 @@ def parse_trend_pages(pages: DataFrame) -> DataFrame:
     """
     tables = page_tables(F.col("html"))
     trend = F.get(F.filter(tables, lambda s: has_class_token(s, TREND_TABLE_CLASS)), 0)
-    p = pages.select("page_id", "board_id", "status", "time_fetched", "html",
-                     trend.alias("_table"))
-    headers = F.transform(header_cells(F.get(header_rows(F.col("_table")), 0)),
+    p = spread_pages(pages).select("page_id", "board_id", "status", "time_fetched",
+                     F.col("html").isNotNull().alias("has_html"), trend.alias("_table"))
+    p = p.select("*", table_rows(F.col("_table")).alias("_trs"))
+    headers = F.transform(header_cells(F.get(only_header_rows(F.col("_trs")), 0)),
                           lambda h: normalize_header(strip_tags(h)))
     return p.select(
         "page_id", "board_id", "status", F.col("time_fetched").alias("fetched_at"),
-        round_to_second("time_fetched").alias("time_fetched"),
-        F.col("html").isNotNull().alias("has_html"),
+        round_to_second("time_fetched").alias("time_fetched"), "has_html",
         F.col("_table").isNotNull().alias("has_table"),
         headers.alias("headers"),
-        F.transform(body_rows(F.col("_table")), body_cells).alias("rows"))
+        F.transform(only_body_rows(F.col("_trs")), body_cells).alias("rows"))
 
 
 def usable_trend_pages(parsed: DataFrame) -> DataFrame:
@@ -113,41 +136,56 @@ def usable_trend_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where((F.col("status") == 200) & F.col("has_html") & F.col("has_table"))
 
 
+def _with_column_positions(p: DataFrame) -> DataFrame:
+    h = F.col("headers")
+    return p.select("*", *[_pos(h, n).alias(f"_i_{n}") for n in ("player", "drops", "adds", "total")])
+
+
 def trend_page_rows(parsed: DataFrame) -> DataFrame:
     """Explode usable pages into cleaned, ranked, stamped snapshot rows (one per body row).
 
     Cells are located by header name, so an added column (such as 'waivers') moves nothing.
     The share denominator is summed over the page's own rows before exploding: no window.
     """
-    p = usable_trend_pages(parsed)
-    h = F.col("headers")
-    totals = F.transform("rows", lambda r: parse_count(_native_text(_cell_at(r, h, "total"))))
-    total_sum = F.aggregate(totals, F.lit(0).cast("long"),
-                            lambda acc, x: acc + F.coalesce(x, F.lit(0).cast("long")))
-    p = p.select("page_id", "board_id", "time_fetched", "headers", total_sum.alias("_sum"),
-                 F.posexplode("rows").alias("_pos", "_cells"))
-    cells = F.col("_cells")
-    raw_player = cell_text(_cell_at(cells, h, "player"))
-    adds = parse_count(_native_text(_cell_at(cells, h, "adds")))
+    p = _with_column_positions(usable_trend_pages(parsed))
+    total_txt = F.transform("rows", lambda r: _native_text(_at(r, F.col("_i_total"))))
+    p = p.select("*", total_txt.alias("_totals"))
+    total_sum = F.aggregate("_totals", F.lit(0).cast("long"),
+                            lambda acc, x: acc + F.coalesce(parse_count(x), F.lit(0).cast("long")))
+    p = p.select("page_id", "board_id", "time_fetched", "_i_player", "_i_drops", "_i_adds",
+                 "_i_total", total_sum.alias("_sum"), F.posexplode("rows").alias("_pos", "_cells"))
+    c = F.col("_cells")
+    p = p.select("page_id", "board_id", "time_fetched", "_pos", "_sum",
+                 strip_tags(_at(c, F.col("_i_player"))).alias("_player_html"),
+                 _native_text(_at(c, F.col("_i_drops"))).alias("_drops"),
+                 _native_text(_at(c, F.col("_i_adds"))).alias("_adds"),
+                 _native_text(_at(c, F.col("_i_total"))).alias("_total"))
+    p = p.select("*", trim_ws(html_unescape(F.col("_player_html"))).alias("_raw_player"),
+                 parse_count(F.col("_adds")).alias("adds"))
     return p.select(
         "page_id", "board_id", (F.col("_pos") + 1).cast("long").alias("buzz_index"),
-        clean_player_name(raw_player).alias("player"),
-        team_position(raw_player).alias("team_position"),
-        parse_count(_native_text(_cell_at(cells, h, "drops"))).alias("drops"),
-        adds.alias("adds"),
-        share_of_total(adds, F.col("_sum")).alias("pct_of_total_adds"),
-        parse_count(_native_text(_cell_at(cells, h, "total"))).alias("total"),
+        clean_player_name(F.col("_raw_player")).alias("player"),
+        team_position(F.col("_raw_player")).alias("team_position"),
+        parse_count(F.col("_drops")).alias("drops"),
+        "adds",
+        share_of_total(F.col("adds"), F.col("_sum")).alias("pct_of_total_adds"),
+        parse_count(F.col("_total")).alias("total"),
         "time_fetched")
 
 
+def with_adds_vector(parsed: DataFrame) -> DataFrame:
+    """Usable pages, all parse columns kept, plus the adds vector in rank order taken straight
+    from the page row (no regrouping of exploded rows)."""
+    p = _with_column_positions(usable_trend_pages(parsed))
+    txt = F.transform("rows", lambda r: _native_text(_at(r, F.col("_i_adds"))))
+    p = p.select(*parsed.columns, txt.alias("_adds"))
+    return p.select(*parsed.columns, F.transform("_adds", parse_count).alias("adds_vector"))
+
+
 def trend_page_vectors(parsed: DataFrame) -> DataFrame:
-    """One row per usable page: board, rounded time and the adds vector in rank order,
-    taken straight from the page row (no regrouping of exploded rows)."""
-    p = usable_trend_pages(parsed)
-    h = F.col("headers")
-    vec = F.transform("rows", lambda r: parse_count(_native_text(_cell_at(r, h, "adds"))))
-    return p.select("page_id", "board_id", "time_fetched", vec.alias("adds_vector"),
-                    F.size("rows").alias("rows"))
+    """One row per usable page: page, board, rounded time and the adds vector."""
+    return with_adds_vector(parsed).select("page_id", "board_id", "time_fetched", "adds_vector",
+                                           F.size("rows").alias("rows"))
 
 
 def trend_quarantine_reason(parsed: DataFrame) -> Column:
@@ -163,21 +201,22 @@ def parse_agent_pages(pages: DataFrame) -> DataFrame:
     """Page-level parse of free-agent pages: the first two tables, each with a two-row header
     whose outer row is discarded; body rows are paired by position."""
     tables = page_tables(F.col("html"))
-    p = pages.select("page_id", "league_id", "status", "time_fetched",
-                     F.col("html").isNotNull().alias("has_html"),
-                     F.size(tables).alias("n_tables"),
-                     F.get(tables, 0).alias("_t1"), F.get(tables, 1).alias("_t2"))
-
-    def inner_headers(t):
-        return F.transform(header_cells(F.element_at(header_rows(t), -1)),
+    p = spread_pages(pages).select("page_id", "league_id", "status", "time_fetched",
+                     F.col("html").isNotNull().alias("has_html"), tables.alias("_tables"))
+    p = p.select("page_id", "league_id", "status", "time_fetched", "has_html",
+                 F.coalesce(F.size("_tables"), F.lit(0)).alias("n_tables"),
+                 table_rows(F.get(F.col("_tables"), 0)).alias("_trs1"),
+                 table_rows(F.get(F.col("_tables"), 1)).alias("_trs2"))
+
+    def inner_headers(trs):
+        return F.transform(header_cells(F.element_at(only_header_rows(trs), -1)),
                            lambda x: trim_ws(strip_tags(x)))
 
     return p.select(
-        "page_id", "league_id", "status", "time_fetched", "has_html",
-        F.coalesce(F.col("n_tables"), F.lit(0)).alias("n_tables"),
-        inner_headers(F.col("_t1")).alias("headers1"), inner_headers(F.col("_t2")).alias("headers2"),
-        F.transform(body_rows(F.col("_t1")), body_cells).alias("rows1"),
-        F.transform(body_rows(F.col("_t2")), body_cells).alias("rows2"))
+        "page_id", "league_id", "status", "time_fetched", "has_html", "n_tables",
+        inner_headers(F.col("_trs1")).alias("headers1"), inner_headers(F.col("_trs2")).alias("headers2"),
+        F.transform(only_body_rows(F.col("_trs1")), body_cells).alias("rows1"),
+        F.transform(only_body_rows(F.col("_trs2")), body_cells).alias("rows2"))
 
 
 def usable_agent_pages(parsed: DataFrame) -> DataFrame:
@@ -186,25 +225,31 @@ def usable_agent_pages(parsed: DataFrame) -> DataFrame:
 
 def agent_page_rows(parsed: DataFrame) -> DataFrame:
     """One row per listed player: row_pos, raw player cell, short name, type and pct_rost.
-    Where one table is shorter, its cells are NULL."""
+    Where one table is shorter, its cells are NULL. A column is looked up in the first table,
+    then in the second."""
     p = usable_agent_pages(parsed)
     n = F.greatest(F.size(F.coalesce("rows1", F.array())), F.size(F.coalesce("rows2", F.array())))
     pairs = F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.struct(
         F.get(F.col("rows1"), i).alias("c1"), F.get(F.col("rows2"), i).alias("c2"))))
-    p = p.select("page_id", "league_id", "time_fetched", "headers1", "headers2",
+    names = ("Player", "type", "%ROST")
+    p = p.select("page_id", "league_id", "time_fetched",
+                 *[_pos(F.col("headers1"), nm).alias(f"_a{k}") for k, nm in enumerate(names)],
+                 *[_pos(F.col("headers2"), nm).alias(f"_b{k}") for k, nm in enumerate(names)],
                  F.posexplode(pairs).alias("row_pos", "_pair"))
 
-    def cell(name):
-        c1 = _cell_at(F.col("_pair.c1"), F.col("headers1"), name)
-        c2 = _cell_at(F.col("_pair.c2"), F.col("headers2"), name)
-        return F.coalesce(F.when(F.array_contains("headers1", name), c1), c2)
+    def cell(k):
+        return F.when(F.col(f"_a{k}") >= 0, F.get(F.col("_pair.c1"), F.col(f"_a{k}"))).otherwise(
+            _at(F.col("_pair.c2"), F.col(f"_b{k}")))
 
-    player = cell_text(cell("Player"))
+    p = p.select("page_id", "league_id", "row_pos", "time_fetched",
+                 strip_tags(cell(0)).alias("_player_html"), strip_tags(cell(1)).alias("_type_html"),
+                 _native_text(cell(2)).alias("_pct"))
+    p = p.select("*", trim_ws(html_unescape(F.col("_player_html"))).alias("player"))
     return p.select(
         "page_id", "league_id", F.col("row_pos").cast("int").alias("row_pos"),
-        player.alias("player"), abbreviate_name(player).alias("name"),
-        cell_text(cell("type")).alias("type"),
-        parse_number(_native_text(cell("%ROST"))).alias("pct_rost"),
+        "player", abbreviate_name(F.col("player")).alias("name"),
+        trim_ws(html_unescape(F.col("_type_html"))).alias("type"),
+        parse_number(F.col("_pct")).alias("pct_rost"),
         "time_fetched")
 
 
@@ -221,11 +266,12 @@ def agent_quarantine_reason(parsed: DataFrame) -> Column:
 
 def table_inventory(pages: DataFrame, kind: str, source_col: str) -> DataFrame:
     """Every <table> of every page with HTML: 0-based index, decoded class, number of <tr>."""
-    p = pages.where(F.col("html").isNotNull()).select(
+    p = spread_pages(pages).where(F.col("html").isNotNull()).select(
         "page_id", F.col(source_col).alias("source_id"),
         F.posexplode(page_tables(F.col("html"))).alias("table_index", "_seg"))
+    p = p.select("*", table_class(F.col("_seg")).alias("_class"))
     return p.select(
         F.lit(kind).alias("kind"), "page_id", "source_id",
         F.col("table_index").cast("int").alias("table_index"),
-        html_unescape(table_class(F.col("_seg"))).alias("class"),
+        html_unescape(F.col("_class")).alias("class"),
         F.size(F.regexp_extract_all(F.col("_seg"), _lit(r"(?i)<tr\b"), F.lit(0))).cast("int").alias("rows"))

@@ -79,3 +79,28 @@ def test_query_matches_reference_sql(spark, scale, name):
     got = df.collect()
     assert [f for f in df.columns] == [c[0] for c in con.execute(CASES[name]).description]
     assert _sorted(got) == _sorted(expected)
+
+
+@pytest.mark.parametrize("as_of", ["2026-11-10 12:00:00", "2026-11-20 21:30:00", "2026-11-27 12:00:00"])
+def test_trending_at_other_times(spark, as_of):
+    import datetime as dt
+
+    from rankpulse.sources.tables import read_named
+
+    d = tables("sf0.01")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{d}/{t}.parquet')")
+    lit = f"(SELECT TIMESTAMP '{as_of}' AS as_of)"
+    for sql, query in ((AL.TRENDING_TODAY_SQL, Q.trending_today), (AL.TREND_ALERT_RUN_SQL, None)):
+        sql = sql.replace("(SELECT max(time_fetched) AS as_of FROM buzz_history)", lit)
+        expected = con.execute(sql).fetchall()
+        if query is not None:
+            got = query(spark, d, as_of=dt.datetime.fromisoformat(as_of)).collect()
+        else:
+            ts = dt.datetime.fromisoformat(as_of)
+            h = read_named(spark, d, "buzz_history")
+            got = AL.trend_alerts(AL.velocity_today(h, ts), read_named(spark, d, "buzz_alerts_sent"),
+                                  ts).collect()
+        assert len(expected) > 0
+        assert _sorted(got) == _sorted(expected)

@@ -123,3 +123,15 @@ def test_trend_outbox_labels(spark):
     assert len(msg) == 1 and msg[0].alerts == 2 and msg[0].subject == "Buzz Alert"
     # Equal adds, so the higher rate (B) comes first.
     assert msg[0].body["0"].player == "B" and msg[0].body["1"].player == "A"
+
+
+def test_velocity_between_equals_full_velocity(spark):
+    from rankpulse.operators.velocity import velocity_between
+
+    h = _history(spark, [(1, 5, "D", 7, "2023-12-31 23:00:00")])
+    full = velocity(h)
+    for start, end in [("2024-01-02 00:00:00", "2024-01-02 23:59:59"),
+                       ("2024-01-01 10:05:00", "2024-01-02 05:00:00")]:
+        part = velocity_between(h, T(start), T(end))
+        want = full.where((full.time_fetched >= T(start)) & (full.time_fetched <= T(end)))
+        assert rows(part) == rows(want)
