@@ -161,3 +161,9 @@ SELECT board_id, player, CAST(time_fetched AS DATE) AS date, count(*) AS sends,
   min(time_fetched) AS first_sent, max(time_fetched) AS last_sent
 FROM buzz_alerts_sent WHERE player IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
+
+VELOCITY_TODAY_SQL = with_velocity(f"""
+, a AS {_AS_OF}
+SELECT velocity.* FROM velocity, a
+WHERE CAST(time_fetched AS DATE) = CAST(as_of AS DATE) AND time_fetched <= as_of
+""")

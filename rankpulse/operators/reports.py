@@ -307,3 +307,46 @@ SELECT player, count(*) AS appearances FROM buzz_history
 WHERE buzz_index <= 10 AND player IS NOT NULL GROUP BY player
 ORDER BY appearances DESC, player LIMIT 20
 """
+
+
+def board_health(page_reasons: DataFrame, history: DataFrame) -> DataFrame:
+    """Per board and day: fetched pages, pages that gave no snapshot by reason, and stored
+    snapshots, to tell outages and consent walls from quiet boards."""
+    p = page_reasons.withColumn("date", calendar_day("time_fetched"))
+    pages = p.groupBy("board_id", "date").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("reason").isNull()).alias("usable_pages"),
+        F.count_if(F.col("reason") == "status").alias("status_errors"),
+        F.count_if(F.col("reason") == "no_html").alias("no_html"),
+        F.count_if(F.col("reason") == "no_table").alias("no_table"),
+        F.count_if(F.col("reason") == "no_rows").alias("no_rows"))
+    stored = history.select("board_id", calendar_day("time_fetched").alias("date"), "time_fetched") \
+        .groupBy("board_id", "date").agg(F.count_distinct("time_fetched").alias("stored_snapshots"))
+    j = pages.join(stored, ["board_id", "date"], "full")
+    return j.select("board_id", "date",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in
+                      ("pages", "usable_pages", "status_errors", "no_html", "no_table", "no_rows",
+                       "stored_snapshots")])
+
+
+BOARD_HEALTH_SQL = r"""
+WITH p AS (
+  SELECT board_id, CAST(time_fetched AS DATE) AS date,
+    CASE WHEN status <> 200 THEN 'status' WHEN html IS NULL THEN 'no_html'
+         WHEN NOT regexp_matches(html, '(?i)<table[^>]*class\s*=\s*["'']?([^"''>]*\s)?bz-trends(\s|["''>])')
+           THEN 'no_table' END AS reason
+  FROM buzz_pages),
+pg AS (SELECT board_id, date, count(*) AS pages, count(*) FILTER (WHERE reason IS NULL) AS usable_pages,
+         count(*) FILTER (WHERE reason = 'status') AS status_errors,
+         count(*) FILTER (WHERE reason = 'no_html') AS no_html,
+         count(*) FILTER (WHERE reason = 'no_table') AS no_table, 0 AS no_rows
+       FROM p GROUP BY ALL),
+st AS (SELECT board_id, CAST(time_fetched AS DATE) AS date, count(DISTINCT time_fetched) AS stored_snapshots
+       FROM buzz_history GROUP BY ALL)
+SELECT coalesce(pg.board_id, st.board_id) AS board_id, coalesce(pg.date, st.date) AS date,
+  CAST(coalesce(pages, 0) AS BIGINT) AS pages, CAST(coalesce(usable_pages, 0) AS BIGINT) AS usable_pages,
+  CAST(coalesce(status_errors, 0) AS BIGINT) AS status_errors, CAST(coalesce(no_html, 0) AS BIGINT) AS no_html,
+  CAST(coalesce(no_table, 0) AS BIGINT) AS no_table, CAST(coalesce(no_rows, 0) AS BIGINT) AS no_rows,
+  CAST(coalesce(stored_snapshots, 0) AS BIGINT) AS stored_snapshots
+FROM pg FULL JOIN st ON pg.board_id = st.board_id AND pg.date = st.date
+"""

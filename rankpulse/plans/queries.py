@@ -56,6 +56,12 @@ def rank_movers(spark, tables_dir):
     return _rank_movers(_t(spark, tables_dir, "buzz_history"))
 
 
+def velocity_today(spark, tables_dir, as_of=None):
+    """Velocity rows of as_of's date up to as_of, sorting only that day's rows."""
+    as_of = as_of or trend_as_of(spark, tables_dir)
+    return AL.velocity_today(_t(spark, tables_dir, "buzz_history"), as_of)
+
+
 def trending_today(spark, tables_dir, as_of=None, max_rank=10, min_rate=10):
     as_of = as_of or trend_as_of(spark, tables_dir)
     today = AL.velocity_today(_t(spark, tables_dir, "buzz_history"), as_of)
@@ -171,6 +177,13 @@ def page_quarantine(spark, tables_dir):
     return buzz.unionByName(agent)
 
 
+def board_health(spark, tables_dir):
+    parsed = H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages"))
+    reasons = parsed.select("board_id", F.col("fetched_at").alias("time_fetched"),
+                            H.trend_quarantine_reason(parsed).alias("reason"))
+    return RP.board_health(reasons, _t(spark, tables_dir, "buzz_history"))
+
+
 def header_drift(spark, tables_dir):
     return RP.header_drift(H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages")))
 

@@ -162,3 +162,19 @@ def write_outbox(messages: DataFrame, location: str) -> None:
 
 def write_quarantine(quarantined: DataFrame, location: str) -> None:
     quarantined.write.mode("append").parquet(location)
+
+
+def read_sent_csv(spark: SparkSession, location: str) -> DataFrame:
+    """A last-sent list saved as CSV with a header (name, pct_rost, time_fetched, league_id);
+    a missing file means nothing was sent yet, so it reads as an empty typed frame."""
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], schemas.SENT_LISTS)
+    df = (spark.read.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+          .schema(schemas.SENT_LISTS).csv(location))
+    return df.select(*schemas.SENT_COLUMNS)
+
+
+def write_sent_csv(df: DataFrame, location: str) -> None:
+    """Save a last-sent list as CSV with a header, into a new folder (never over the old one)."""
+    (df.select(*schemas.SENT_COLUMNS).write.mode("errorifexists").option("header", True)
+       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(location))

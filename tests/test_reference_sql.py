@@ -44,9 +44,10 @@ CASES = {
     "free_agent_new_arrivals": FA.FREE_AGENT_NEW_ARRIVALS_SQL,
     "cross_league_availability": FA.CROSS_LEAGUE_AVAILABILITY_SQL,
     "trend_alert_run": AL.TREND_ALERT_RUN_SQL,
+    "velocity_today": AL.VELOCITY_TODAY_SQL, "board_health": RP.BOARD_HEALTH_SQL,
 }
 
-TABLES = ["buzz_history", "buzz_alerts_sent", "free_agent_polls", "sent_lists"]
+TABLES = ["buzz_history", "buzz_alerts_sent", "free_agent_polls", "sent_lists", "buzz_pages"]
 
 
 def _norm(v):
