@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rankpulse.functions.numeric import at_least
 from rankpulse.functions.text import trim_ws
 from rankpulse.functions.time import calendar_day, cooldown_cutoff, ts_literal
-from rankpulse.operators.sequence import distinct_times, poll_sequence, with_next, with_previous
+from rankpulse.operators.sequence import distinct_times, poll_sequence, with_neighbors
 from rankpulse.schemas import POLL_COLUMNS, SENT_COLUMNS
 
 ALERT_COLUMNS = ["league_id", "row_pos", "player", "name", "pct_rost", "time_fetched"]
@@ -143,22 +143,22 @@ def availability_spells(polls: DataFrame, min_pct: float = 30) -> DataFrame:
 def new_arrivals(polls: DataFrame, min_pct: float = 30) -> DataFrame:
     """Names over the threshold at a poll but not at the league's immediately preceding poll.
 
-    Each over name is tagged 'now' at its poll and 'before' at the league's next poll; one
-    aggregate per (league, poll, name) separates arrivals, with no poll-to-poll join.
+    Each over name yields two records from one row, 'now' at its poll and 'before' at the
+    league's next poll; one aggregate per (league, poll, name) separates arrivals, with no
+    poll-to-poll join.
     """
     times = distinct_times(polls.select("league_id", "time_fetched"), ["league_id"])
-    seq = with_next(with_previous(times, ["league_id"], ["time_fetched"], ["time_fetched"]),
-                    ["league_id"], ["time_fetched"], ["time_fetched"])
+    seq = with_neighbors(times, ["league_id"], ["time_fetched"], ["time_fetched"])
     over = over_names(polls, min_pct).join(seq, ["league_id", "time_fetched"])
-    now = over.select("league_id", "time_fetched", "name", "pct_rost", "prev_time_fetched",
-                      F.lit(0).alias("before"))
-    before = over.where(F.col("next_time_fetched").isNotNull()).select(
-        "league_id", F.col("next_time_fetched").alias("time_fetched"), "name",
-        F.lit(None).cast("double").alias("pct_rost"),
-        F.lit(None).cast("timestamp_ntz").alias("prev_time_fetched"), F.lit(1).alias("before"))
-    both = now.unionByName(before).groupBy("league_id", "time_fetched", "name").agg(
-        F.max("pct_rost").alias("pct_rost"), F.max("prev_time_fetched").alias("prev_time_fetched"),
-        F.max("before").alias("before"), F.count(F.col("pct_rost")).alias("now"))
+    rec = F.explode(F.array(
+        F.struct(F.col("time_fetched").alias("t"), F.col("pct_rost").alias("pct"),
+                 F.col("prev_time_fetched").alias("prev_t"), F.lit(0).alias("before")),
+        F.struct(F.col("next_time_fetched").alias("t"), F.lit(None).cast("double").alias("pct"),
+                 F.lit(None).cast("timestamp_ntz").alias("prev_t"), F.lit(1).alias("before"))))
+    both = over.select("league_id", "name", rec.alias("r")).where(F.col("r.t").isNotNull())
+    both = both.groupBy("league_id", F.col("r.t").alias("time_fetched"), "name").agg(
+        F.max("r.pct").alias("pct_rost"), F.max("r.prev_t").alias("prev_time_fetched"),
+        F.max("r.before").alias("before"), F.count("r.pct").alias("now"))
     return both.where((F.col("now") > 0) & (F.col("before") == 0) &
                       F.col("prev_time_fetched").isNotNull()).select(
         "league_id", "time_fetched", "name", "pct_rost", "prev_time_fetched")

@@ -57,20 +57,28 @@ def last_before(df: DataFrame, keys: list[str], order: list[str], carry: list[st
     return df.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_seq_seed"))
 
 
-def with_next(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-              prefix: str = "next_") -> DataFrame:
-    """Like ``with_previous`` but for the following row (``lead``)."""
+def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str]
+                   ) -> DataFrame:
+    """Both the previous (``prev_``) and the next (``next_``) row's carry columns, from one
+    sort per key-day: within a day by lag and lead, across days through each day's first and
+    last row and a lag and lead over the key's days."""
     d = df if _DAY in df.columns else df.withColumn(_DAY, F.to_date(F.col(order[0])))
     payload = F.struct(*[F.col(c) for c in carry])
     within = Window.partitionBy(*keys, _DAY).orderBy(*order)
-    rows = d.withColumn("_seq_next", F.lead(payload).over(within))
-    first = rows.groupBy(*keys, _DAY).agg(F.min_by(payload, F.struct(*order)).alias("_seq_first"))
+    rows = d.withColumn("_seq_prev", F.lag(payload).over(within)).withColumn(
+        "_seq_next", F.lead(payload).over(within))
+    ends = rows.groupBy(*keys, _DAY).agg(
+        F.min_by(payload, F.struct(*order)).alias("_first"),
+        F.max_by(payload, F.struct(*order)).alias("_last"))
     by_day = Window.partitionBy(*keys).orderBy(_DAY)
-    carry_in = first.select(*keys, _DAY, F.lead("_seq_first").over(by_day).alias("_seq_in"))
+    carry_in = ends.select(*keys, _DAY, F.lag("_last").over(by_day).alias("_in_prev"),
+                           F.lead("_first").over(by_day).alias("_in_next"))
     joined = rows.join(carry_in, [*keys, _DAY], "left")
-    nxt = F.coalesce(F.col("_seq_next"), F.col("_seq_in"))
+    prev = F.coalesce(F.col("_seq_prev"), F.col("_in_prev"))
+    nxt = F.coalesce(F.col("_seq_next"), F.col("_in_next"))
     return joined.select(*[F.col(c) for c in df.columns if c != _DAY],
-                         *[nxt[c].alias(prefix + c) for c in carry])
+                         *[prev[c].alias("prev_" + c) for c in carry],
+                         *[nxt[c].alias("next_" + c) for c in carry])
 
 
 def distinct_times(df: DataFrame, keys: list[str], time_col: str = "time_fetched") -> DataFrame:
