@@ -45,11 +45,17 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Pass the rows through a generator (``inline`` of a one-element array). Later filters on
+    the parsed columns cannot be pushed below a generator, so Catalyst does not copy the
+    parsing expressions into a pushed-down filter, and each page is cut once."""
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def page_tables(html) -> Column:
     """Array of table segments: attributes, '>', and content up to the closing tag."""
-    segs = F.split(html, _TABLE_SPLIT)
-    return F.transform(F.slice(segs, 2, F.greatest(F.size(segs) - 1, F.lit(0))),
-                       lambda s: F.regexp_extract(s, _TABLE_BODY, 1))
+    after_each_open_tag = F.filter(F.split(html, _TABLE_SPLIT), lambda seg, i: i > 0)
+    return F.transform(after_each_open_tag, lambda s: F.regexp_extract(s, _TABLE_BODY, 1))
 
 
 def table_class(seg) -> Column:
@@ -123,12 +129,12 @@ def parse_trend_pages(pages: DataFrame) -> DataFrame:
     p = p.select("*", table_rows(F.col("_table")).alias("_trs"))
     headers = F.transform(header_cells(F.get(only_header_rows(F.col("_trs")), 0)),
                           lambda h: normalize_header(strip_tags(h)))
-    return p.select(
+    return evaluated_once(p.select(
         "page_id", "board_id", "status", F.col("time_fetched").alias("fetched_at"),
         round_to_second("time_fetched").alias("time_fetched"), "has_html",
         F.col("_table").isNotNull().alias("has_table"),
         headers.alias("headers"),
-        F.transform(only_body_rows(F.col("_trs")), body_cells).alias("rows"))
+        F.transform(only_body_rows(F.col("_trs")), body_cells).alias("rows")))
 
 
 def usable_trend_pages(parsed: DataFrame) -> DataFrame:
@@ -212,11 +218,11 @@ def parse_agent_pages(pages: DataFrame) -> DataFrame:
         return F.transform(header_cells(F.element_at(only_header_rows(trs), -1)),
                            lambda x: trim_ws(strip_tags(x)))
 
-    return p.select(
+    return evaluated_once(p.select(
         "page_id", "league_id", "status", "time_fetched", "has_html", "n_tables",
         inner_headers(F.col("_trs1")).alias("headers1"), inner_headers(F.col("_trs2")).alias("headers2"),
         F.transform(only_body_rows(F.col("_trs1")), body_cells).alias("rows1"),
-        F.transform(only_body_rows(F.col("_trs2")), body_cells).alias("rows2"))
+        F.transform(only_body_rows(F.col("_trs2")), body_cells).alias("rows2")))
 
 
 def usable_agent_pages(parsed: DataFrame) -> DataFrame:
