@@ -37,7 +37,9 @@ def _lit(p: str) -> Column:
 def spread_pages(pages: DataFrame) -> DataFrame:
     """Parsing is CPU-bound per page. When the scan yields fewer partitions than the session
     has cores (a small table in one file), spread the pages round-robin first; a scan that is
-    already split (large tables) is left as it is, with no shuffle."""
+    already split (large tables) and a stream are left as they are, with no shuffle."""
+    if pages.isStreaming:
+        return pages
     spark = pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
