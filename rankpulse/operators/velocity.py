@@ -29,7 +29,10 @@ def clean_history(history: DataFrame) -> DataFrame:
     The one shuffle here also serves the predecessor window that follows; the day column it
     carries (``DAY_COLUMN``) is dropped by ``with_previous``.
     """
-    h = history.select(*HISTORY_COLUMNS).where(F.col("player").isNotNull())
+    # board_id is never NULL in stored history; stating it keeps every branch's scan identical
+    # (joins on the key would otherwise add it to one branch only), so the shuffle is reused.
+    h = history.select(*HISTORY_COLUMNS).where(
+        F.col("player").isNotNull() & F.col("board_id").isNotNull() & F.col("time_fetched").isNotNull())
     h = h.withColumn(DAY_COLUMN, calendar_day("time_fetched"))
     return distinct_rows(h, ["board_id", "player", DAY_COLUMN])
 
