@@ -16,10 +16,11 @@ def calendar_day(t) -> Column:
 
 
 def ts_literal(value) -> Column:
-    """A TIMESTAMP_NTZ literal from a datetime or an ISO string."""
+    """A TIMESTAMP_NTZ literal from a naive datetime or an ISO string. It is built from text:
+    a Python datetime literal would pass through the session time zone."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_start(as_of) -> dt.datetime:
@@ -35,10 +36,38 @@ def same_day_until(t, as_of: dt.datetime) -> Column:
     return (c >= ts_literal(day_start(as_of))) & (c <= ts_literal(as_of))
 
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def epoch_micros(t) -> Column:
+    """Microseconds since 1970-01-01 of a naive timestamp, with no time-zone conversion."""
+    return F.timestamp_diff("MICROSECOND", ts_literal(_EPOCH), _col(t))
+
+
+def as_instant(t) -> Column:
+    """A naive timestamp as a TIMESTAMP instant read in UTC, whatever the session zone, so
+    event-time windows of one day start at the naive midnight."""
+    return F.timestamp_micros(epoch_micros(t))
+
+
+def instant_date(t) -> Column:
+    """The UTC calendar date of a TIMESTAMP instant (inverse of ``as_instant`` for dates)."""
+    return F.date_from_unix_date(F.call_function("div", F.unix_seconds(_col(t)), F.lit(86400)).cast("int"))
+
+
+def date_instant(d) -> Column:
+    """Midnight of a DATE as a TIMESTAMP instant read in UTC."""
+    return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * 86400)
+
+
 def round_to_second(t) -> Column:
-    """Round a timestamp to the nearest whole second (half a second rounds up)."""
-    shifted = _col(t) + F.expr("INTERVAL 500 MILLISECONDS")
-    return F.date_trunc("second", shifted).cast("timestamp_ntz")
+    """Round a naive timestamp to the nearest whole second (half a second rounds up), with
+    interval arithmetic on the naive value, so no session time zone is involved."""
+    c = _col(t)
+    sec = F.extract(F.lit("SECOND"), c)
+    frac = sec - F.floor(sec)
+    base = c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), frac)
+    return F.when(frac >= 0.5, base + F.expr("INTERVAL 1 SECOND")).otherwise(base)
 
 
 def cooldown_cutoff(as_of: dt.datetime, days: int = 7) -> dt.datetime:

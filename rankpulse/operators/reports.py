@@ -268,6 +268,10 @@ QUALIFY row_number() OVER (PARTITION BY board_id, CAST(time_fetched AS DATE), pl
                            ORDER BY time_fetched, buzz_index) = 1
 """)
 
+TREND_ALERT_KEYS_SQL = f"""
+SELECT board_id, player, date FROM ({TREND_ALERT_BACKTEST_SQL})
+"""
+
 CROSS_BOARD_TRENDING_SQL = from_velocity("""
 SELECT CAST(time_fetched AS DATE) AS date, player, count(DISTINCT board_id) AS boards,
   max(adds_per_minute) AS peak_rate, min(time_fetched) AS first_time

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankpulse.functions.time import ts_literal
+
 from rankpulse.operators.free_agents import (
     free_agent_alerts, free_agent_outbox, latest_poll, merge_sent_lists,
 )
@@ -61,10 +63,10 @@ def run_free_agent_alerts(current: DataFrame, sent: VersionedTable, workspace: s
 def current_lists_from_pages(rows: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per league, the rows of its latest page with rows fetched up to as_of (equal times:
     the smallest page_id)."""
-    r = rows.where(F.col("time_fetched") <= F.lit(as_of).cast("timestamp_ntz"))
-    best = r.groupBy("league_id").agg(F.min(F.struct(
-        (-F.unix_micros(F.col("time_fetched").cast("timestamp"))).alias("t"), F.col("page_id"))
-    ).alias("b")).select("league_id", F.col("b.page_id").alias("page_id"))
+    r = rows.where(F.col("time_fetched") <= ts_literal(as_of))
+    best = r.groupBy("league_id").agg(F.max(F.struct(
+        F.col("time_fetched"), (-F.col("page_id")).alias("neg_page"))).alias("b")).select(
+        "league_id", (-F.col("b.neg_page")).alias("page_id"))
     return r.join(best, ["league_id", "page_id"], "left_semi")
 
 

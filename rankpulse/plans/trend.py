@@ -10,6 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankpulse.functions.time import ts_literal
+
 from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_today
 from rankpulse.operators.snapshots import compact_history, keep_changed_pages, repair_selection
 from rankpulse.schemas import HISTORY_COLUMNS
@@ -44,7 +46,7 @@ def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str
     stored snapshot is never stored again.
     """
     if as_of is not None:
-        pages = pages.where(F.col("time_fetched") <= F.lit(as_of).cast("timestamp_ntz"))
+        pages = pages.where(F.col("time_fetched") <= ts_literal(as_of))
     parsed = H.parse_trend_pages(pages)
     run = new_run_id(as_of)
     write_quarantine(trend_quarantine(parsed), f"{workspace}/quarantine/run={run}")

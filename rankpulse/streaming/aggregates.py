@@ -9,6 +9,7 @@ latest row of a key is final once its day is behind the watermark.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankpulse.functions.time import instant_date
 from rankpulse.operators.leaderboards import daily_rank, top_k_per_day
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.streaming.sources import event_time, latest_per_key
@@ -23,7 +24,7 @@ def stream_daily_max_adds(history_stream: DataFrame) -> DataFrame:
     """Running highest adds per board, day and player."""
     s = _with_day_window(history_stream).where(F.col("player").isNotNull())
     agg = s.groupBy("board_id", "_day", "player").agg(F.max("adds").alias("max_adds"))
-    return agg.select("board_id", F.to_date(F.col("_day.start")).alias("date"), "player", "max_adds")
+    return agg.select("board_id", instant_date(F.col("_day.start")).alias("date"), "player", "max_adds")
 
 
 def daily_top_adds_from_sink(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
@@ -46,7 +47,7 @@ def stream_board_daily_summary(history_stream: DataFrame) -> DataFrame:
         F.max("adds").alias("max_adds"),
         F.min("time_fetched").alias("first_fetch"),
         F.max("time_fetched").alias("last_fetch"))
-    return agg.select("board_id", F.to_date(F.col("_day.start")).alias("date"), "snapshots", "rows",
+    return agg.select("board_id", instant_date(F.col("_day.start")).alias("date"), "snapshots", "rows",
                       "players", "max_adds", "first_fetch", "last_fetch")
 
 

@@ -93,3 +93,20 @@ def test_entity_decoding_and_rounding_to_second(spark):
     assert got[0][0] == "D'Angelo & Co" and got[1][0] == "plain"
     assert got[0][1] == dt.datetime(2026, 11, 2, 17, 30, 33)
     assert got[1][1] == dt.datetime(2026, 11, 2, 17, 30, 32)
+
+
+def test_time_helpers_ignore_the_session_zone(spark):
+    from rankpulse.functions.time import as_instant, instant_date, ts_literal
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 8, 2, 30, 0, 600000),),
+                                    (dt.datetime(2026, 11, 2, 23, 59, 59, 700000),)], "t timestamp_ntz")
+        got = df.select(round_to_second("t"), instant_date(as_instant("t")),
+                        ts_literal(dt.datetime(2026, 11, 2, 5, 0))).collect()
+        assert [tuple(r) for r in got] == [
+            (dt.datetime(2026, 3, 8, 2, 30, 1), dt.date(2026, 3, 8), dt.datetime(2026, 11, 2, 5, 0)),
+            (dt.datetime(2026, 11, 3, 0, 0), dt.date(2026, 11, 2), dt.datetime(2026, 11, 2, 5, 0))]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
