@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions.time import ts_literal
 
-from rankpulse.operators.free_agents import (
-    free_agent_alerts, free_agent_outbox, latest_poll, merge_sent_lists,
-)
+from rankpulse.operators.free_agents import free_agent_alerts, free_agent_outbox, merge_sent_lists
 from rankpulse.schemas import POLL_COLUMNS
 from rankpulse.sources import html as H
 from rankpulse.sources.sinks import (
@@ -79,7 +77,3 @@ def free_agent_run(pages: DataFrame, sent: VersionedTable, workspace: str, as_of
     write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine/run={run}")
     current = current_lists_from_pages(rows, as_of)
     return run_free_agent_alerts(current.select(*POLL_COLUMNS), sent, workspace, as_of, min_pct, days)
-
-
-def current_lists(polls: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return latest_poll(polls, as_of)

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankpulse.functions.time import ts_literal
+from rankpulse.functions.time import day_start, ts_literal
 
 from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_today
 from rankpulse.operators.snapshots import compact_history, keep_changed_pages, repair_selection
@@ -100,7 +100,8 @@ def run_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: st
     in the ledger and sends nothing."""
     run = new_run_id(as_of)
     vel = velocity_today(history, as_of)
-    alerts = materialize(trend_alerts(vel, ledger.read(), as_of, max_rank, min_rate),
+    sent = ledger.read(since=day_start(as_of), until=as_of)
+    alerts = materialize(trend_alerts(vel, sent, as_of, max_rank, min_rate),
                          f"{workspace}/runs/{run}/alerts")
     write_outbox(trend_outbox(alerts), f"{workspace}/outbox/trend/run={run}")
     ledger.append(alerts)

@@ -51,6 +51,16 @@ def materialize(df: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+def _time_range(df: DataFrame, since, until) -> DataFrame:
+    from rankpulse.functions.time import ts_literal
+
+    if since is not None:
+        df = df.where(F.col("time_fetched") >= ts_literal(since))
+    if until is not None:
+        df = df.where(F.col("time_fetched") <= ts_literal(until))
+    return df
+
+
 def _with_fetch_date(df: DataFrame) -> DataFrame:
     return df.withColumn("fetch_date", calendar_day("time_fetched"))
 
@@ -71,16 +81,22 @@ class PartitionedStore:
     def _managed_schema(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField("fetch_date", T.DateType())])
 
-    def read_managed(self) -> DataFrame:
+    def read_managed(self, since=None, until=None) -> DataFrame:
+        """The managed part; a time range prunes ``fetch_date`` folders before any file is read."""
         if not path_exists(self.spark, self.location):
             return self.spark.createDataFrame([], self.schema)
         df = self.spark.read.schema(self._managed_schema()).parquet(self.location)
-        return df.select(*self.schema.fieldNames())
-
-    def read(self) -> DataFrame:
+        if since is not None:
+            df = df.where(F.col("fetch_date") >= F.lit(since.date()))
+        if until is not None:
+            df = df.where(F.col("fetch_date") <= F.lit(until.date()))
+        return _time_range(df, since, until).select(*self.schema.fieldNames())
+
+    def read(self, since=None, until=None) -> DataFrame:
+        """Base and managed rows, optionally only those with since <= time_fetched <= until."""
         base = read_or_empty(self.spark, self.base_locations, self.schema) if self.base_locations \
             else self.spark.createDataFrame([], self.schema)
-        return base.unionByName(self.read_managed())
+        return _time_range(base, since, until).unionByName(self.read_managed(since, until))
 
     def append(self, rows: DataFrame) -> None:
         """Append rows in new files; existing files are never rewritten."""
