@@ -43,9 +43,11 @@ def not_sent_today(candidates: DataFrame, ledger: DataFrame, as_of: dt.datetime)
     return candidates.join(sent_today(ledger, as_of), ["board_id", "player"], "left_anti")
 
 
-def velocity_today(history: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Velocity rows of as_of's date up to as_of, without computing the rest of history."""
-    return velocity_between(history, day_start(as_of), as_of)
+def velocity_today(history: DataFrame, as_of: dt.datetime, seeds: DataFrame | None = None
+                   ) -> DataFrame:
+    """Velocity rows of as_of's date up to as_of, without computing the rest of history;
+    ``seeds`` are the players' last observations before the day, when kept."""
+    return velocity_between(history, day_start(as_of), as_of, seeds)
 
 
 def trend_alerts(vel: DataFrame, ledger: DataFrame, as_of: dt.datetime, max_rank: int = 10,

@@ -53,18 +53,37 @@ def velocity(history: DataFrame) -> DataFrame:
     return derive_rates(previous_observation(clean_history(history)))
 
 
-def velocity_between(history: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def player_seeds(history: DataFrame, before: dt.datetime, since: dt.datetime | None = None
+                 ) -> DataFrame:
+    """Each (board, player)'s last observation before ``before`` (optionally only among rows
+    from ``since``), as keys and a ``_seq_seed`` struct; an aggregate combined map-side."""
+    t = F.col("time_fetched")
+    cond = (t < ts_literal(before)) & F.col("player").isNotNull()
+    if since is not None:
+        cond = cond & (t >= ts_literal(since))
+    rows = history.where(cond).select(*_KEYS, *_ORDER, "adds")
+    return last_before(rows, _KEYS, _ORDER, _CARRY)
+
+
+def advance_seeds(seeds: DataFrame, newer: DataFrame) -> DataFrame:
+    """Seeds moved forward: per key, the later of the old seed and the newer rows' last one."""
+    both = seeds.unionByName(newer)
+    order = F.struct(F.col("_seq_seed.time_fetched"), F.col("_seq_seed.buzz_index"))
+    return both.groupBy(*_KEYS).agg(F.max_by("_seq_seed", order).alias("_seq_seed"))
+
+
+def velocity_between(history: DataFrame, start: dt.datetime, end: dt.datetime,
+                     seeds: DataFrame | None = None) -> DataFrame:
     """Velocity rows with start <= time_fetched <= end, equal to those rows of ``velocity``.
 
     Only the rows of the range are shuffled and sorted; the predecessor of each player's first
-    row in the range is the last earlier row, found by an aggregate over the older history
-    (five columns, combined map-side). The range filter reaches the Parquet scan.
+    row in the range is the last earlier row: from ``seeds`` (``player_seeds`` at ``start``)
+    when given, else from an aggregate over the older history (five columns, combined
+    map-side). The range filter reaches the Parquet scan.
     """
     t = F.col("time_fetched")
     recent = clean_history(history.where((t >= ts_literal(start)) & (t <= ts_literal(end))))
-    older = history.where((t < ts_literal(start)) & F.col("player").isNotNull()).select(
-        *_KEYS, *_ORDER, "adds")
-    seed = last_before(older, _KEYS, _ORDER, _CARRY)
+    seed = seeds if seeds is not None else player_seeds(history, start)
     return derive_rates(previous_observation(recent, seed))
 
 

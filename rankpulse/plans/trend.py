@@ -16,8 +16,10 @@ from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_toda
 from rankpulse.operators.snapshots import compact_history, keep_changed_pages, repair_selection
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
+from rankpulse.operators.velocity import advance_seeds, player_seeds
 from rankpulse.sources.sinks import (
-    PartitionedStore, materialize, new_run_id, write_outbox, write_quarantine,
+    PartitionedStore, list_children, materialize, new_run_id, path_exists, write_outbox,
+    write_quarantine,
 )
 
 
@@ -93,13 +95,42 @@ def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str)
         days, ["board_id", "date"], "left_semi").drop("date")
 
 
+def day_seeds(history: DataFrame, location: str, day: dt.date) -> DataFrame:
+    """Each player's last observation before ``day``, kept under ``location/day=...``.
+
+    Written once per day and reused by every run of that day. A later day starts from the
+    newest earlier seed table and reads only the history rows in between, so the runs of a
+    day never scan the whole history. Rows stored late for a day before the newest seed table
+    are not folded in; rebuild the seeds after a repair of older days.
+    """
+    spark = history.sparkSession
+    start = dt.datetime.combine(day, dt.time())
+    target = f"{location}/day={day.isoformat()}"
+    if path_exists(spark, f"{target}/_SUCCESS"):
+        return spark.read.parquet(target)
+    earlier = sorted(n[4:] for n in list_children(spark, location)
+                     if n.startswith("day=") and n[4:] < day.isoformat()
+                     and path_exists(spark, f"{location}/{n}/_SUCCESS"))
+    if earlier:
+        base_day = dt.date.fromisoformat(earlier[-1])
+        base = spark.read.parquet(f"{location}/day={earlier[-1]}")
+        newer = player_seeds(history, start, since=dt.datetime.combine(base_day, dt.time()))
+        seeds = advance_seeds(base, newer)
+    else:
+        seeds = player_seeds(history, start)
+    seeds.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def run_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: str,
                      as_of: dt.datetime, max_rank: int = 10, min_rate: float = 10) -> DataFrame:
     """Alert trending players not yet alerted today: compute once, write one outbox message
     per board, then append to the ledger. A second run at the same as_of finds every alert
-    in the ledger and sends nothing."""
+    in the ledger and sends nothing. Players' last observations before today come from the
+    day's seed table, so a run sorts only today's rows."""
     run = new_run_id(as_of)
-    vel = velocity_today(history, as_of)
+    seeds = day_seeds(history, f"{workspace}/player_seeds", as_of.date())
+    vel = velocity_today(history, as_of, seeds)
     sent = ledger.read(since=day_start(as_of), until=as_of)
     alerts = materialize(trend_alerts(vel, sent, as_of, max_rank, min_rate),
                          f"{workspace}/runs/{run}/alerts")

@@ -135,3 +135,17 @@ def test_velocity_between_equals_full_velocity(spark):
         part = velocity_between(h, T(start), T(end))
         want = full.where((full.time_fetched >= T(start)) & (full.time_fetched <= T(end)))
         assert rows(part) == rows(want)
+
+
+def test_day_seeds_advance_incrementally(spark, workdir):
+    from rankpulse.operators.alerts import velocity_today
+    from rankpulse.plans.trend import day_seeds
+
+    h = _history(spark, [(1, 5, "D", 7, "2023-12-31 23:00:00")])
+    loc = f"{workdir}/seeds"
+    first = day_seeds(h, loc, dt.date(2024, 1, 1))
+    second = day_seeds(h, loc, dt.date(2024, 1, 2))  # advanced from the first table
+    fresh = day_seeds(h, f"{workdir}/other", dt.date(2024, 1, 2))
+    assert rows(second) == rows(fresh) and first.count() == 1
+    as_of = T("2024-01-02 23:00:00")
+    assert rows(velocity_today(h, as_of, second)) == rows(velocity_today(h, as_of))
