@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from rankpulse.functions.time import day_start, ts_literal
 
 from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_today
-from rankpulse.operators.snapshots import compact_history, keep_changed_pages, repair_selection
+from rankpulse.operators.snapshots import (
+    advance_latest, compact_history, keep_changed_pages, latest_vectors, repair_selection,
+)
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
 from rankpulse.operators.velocity import advance_seeds, player_seeds
@@ -31,14 +33,38 @@ def trend_quarantine(parsed: DataFrame) -> DataFrame:
                          ).where(F.col("reason").isNotNull())
 
 
-def changed_page_rows(parsed: DataFrame, history: DataFrame | None) -> DataFrame:
+def changed_page_rows(parsed: DataFrame, latest: DataFrame | None) -> DataFrame:
     """Rows of the page snapshots to store, in history columns. Each page is parsed once:
     change detection runs on page-level rows that carry their parsed cells, and only kept
     pages are exploded."""
-    kept = keep_changed_pages(H.with_adds_vector(parsed), history)
+    kept = keep_changed_pages(H.with_adds_vector(parsed), latest)
     return H.trend_page_rows(kept.drop("adds_vector")).select(*HISTORY_COLUMNS)
 
 
+def board_state(store: PartitionedStore, location: str) -> DataFrame:
+    """Each board's latest stored snapshot, without scanning all of history.
+
+    The newest saved state is brought up to date with the stored rows newer than its oldest
+    board time (a read that prunes day folders); with no saved state, the whole history is
+    read once. Being refreshed from the store itself, a state saved before a crash can only
+    be behind, never wrong.
+    """
+    spark = store.spark
+    versions = sorted(n for n in list_children(spark, location) if n.startswith("version=")
+                      and path_exists(spark, f"{location}/{n}/_SUCCESS"))
+    if not versions:
+        return latest_vectors(store.read())
+    saved = spark.read.parquet(f"{location}/{versions[-1]}")
+    oldest = saved.agg(F.min("time_fetched")).first()[0]
+    if oldest is None:
+        return latest_vectors(store.read())
+    return advance_latest(saved, latest_vectors(store.read(since=oldest)))
+
+
+def save_board_state(state: DataFrame, location: str, run: str) -> None:
+    state.write.mode("errorifexists").parquet(f"{location}/version={run}")
+
+
 def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str,
                        as_of: dt.datetime | None = None) -> DataFrame:
     """Parse fetched board pages (up to as_of), append changed snapshots to the history store
@@ -52,8 +78,11 @@ def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str
     parsed = H.parse_trend_pages(pages)
     run = new_run_id(as_of)
     write_quarantine(trend_quarantine(parsed), f"{workspace}/quarantine/run={run}")
-    rows = materialize(changed_page_rows(parsed, store.read()), f"{workspace}/runs/{run}/ingested")
+    state_loc = f"{workspace}/board_state"
+    latest = materialize(board_state(store, state_loc), f"{workspace}/runs/{run}/board_state_before")
+    rows = materialize(changed_page_rows(parsed, latest), f"{workspace}/runs/{run}/ingested")
     store.append(rows)
+    save_board_state(advance_latest(latest, latest_vectors(rows)), state_loc, run)
     return rows
 
 

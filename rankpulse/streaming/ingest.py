@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rankpulse.operators.snapshots import adds_vector, latest_snapshot
+from rankpulse.operators.snapshots import latest_vectors
 from rankpulse.plans.trend import trend_quarantine
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
@@ -21,9 +21,8 @@ BOARD_STATE_SCHEMA = "time_us long, page_id long, adds_vector string"
 
 def board_seeds(history: DataFrame) -> DataFrame:
     """Each board's latest stored snapshot: board_id, seed_time, seed_vector."""
-    latest = adds_vector(latest_snapshot(history.select(*HISTORY_COLUMNS)))
-    return latest.select("board_id", F.col("time_fetched").alias("seed_time"),
-                         F.col("adds_vector").alias("seed_vector"))
+    return latest_vectors(history).select("board_id", F.col("time_fetched").alias("seed_time"),
+                                          F.col("adds_vector").alias("seed_vector"))
 
 
 def _vector(values) -> list:

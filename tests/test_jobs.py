@@ -74,3 +74,20 @@ def test_late_repair_replaces_only_affected_days(spark, workdir):
     untouched_before = before.join(keys, ["board_id", "date"], "left_anti").select(*HISTORY_COLUMNS)
     assert untouched_after.exceptAll(untouched_before).count() == 0
     assert untouched_before.exceptAll(untouched_after).count() == 0
+
+
+def test_ingest_in_steps_equals_one_ingest(spark, workdir):
+    """Pages ingested in three time slices, each run seeded by the saved board state, store
+    the same rows as one run over all pages."""
+    d = tables("sf0.001")
+    pages = Q._t(spark, d, "buzz_pages")
+    cuts = sorted(r[0] for r in pages.select("time_fetched").distinct().collect())
+    marks = [cuts[len(cuts) // 3], cuts[2 * len(cuts) // 3], cuts[-1]]
+    store = sinks.history_store(spark, f"{workdir}/buzz_history", [f"{d}/buzz_history.parquet"])
+    from rankpulse.plans.trend import ingest_trend_pages
+
+    for m in marks:
+        ingest_trend_pages(pages, store, workdir, as_of=m)
+    once = Q.trend_page_ingest(spark, d)
+    stepped = store.read_managed()
+    assert sorted(map(tuple, stepped.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)

@@ -55,10 +55,10 @@ def test_page_snapshots_against_stored_history(spark):
     stored = h.where(F.col("time_fetched") <= _times()[3])
     pages = SN.adds_vector(h).select(
         F.monotonically_increasing_id().alias("page_id"), "board_id", "time_fetched", "adds_vector")
-    kept = {r.time_fetched for r in SN.keep_changed_pages(pages, stored).collect()}
+    kept = {r.time_fetched for r in SN.keep_changed_pages(pages, SN.latest_vectors(stored)).collect()}
     assert kept == {t for t, (_, want) in zip(_times(), SEQUENCE) if want and t > _times()[3]}
     # Replaying pages that are all stored already keeps nothing.
-    assert SN.keep_changed_pages(pages, h).count() == 0
+    assert SN.keep_changed_pages(pages, SN.latest_vectors(h)).count() == 0
     # Without history (a backfill) the first page is kept.
     first = {r.time_fetched for r in SN.keep_changed_pages(pages).collect()}
     assert first == {t for t, (_, want) in zip(_times(), SEQUENCE) if want}
