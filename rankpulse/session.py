@@ -36,6 +36,32 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return b.getOrCreate()
 
 
+def cluster_settings(total_cores: int, shuffle_mb: int = 128) -> dict:
+    """Settings for a large cluster: about three shuffle partitions per core to start from
+    (adaptive execution coalesces them towards ``shuffle_mb`` each and splits skewed ones),
+    128 MB input splits, and broadcasts only below a measured 64 MB."""
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{shuffle_mb}m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def page_scan_settings(spark: SparkSession, split_mb: int = 32) -> None:
+    """Parsing pages costs far more CPU per byte than the other scans; smaller input splits
+    give more parallel tasks (splits follow Parquet row groups, so write pages with row
+    groups of this size)."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", f"{split_mb}m")
+
+
 def apply_settings(spark: SparkSession) -> None:
     """Pin the settings the jobs depend on (time zone, overwrite mode) on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
