@@ -176,41 +176,49 @@ def cross_league_availability(polls: DataFrame, min_pct: float = 30) -> DataFram
 
 
 REPLAY_SCHEMA = "league_id long, time_fetched timestamp_ntz, row_pos int, name string, pct_rost double"
+SEND_SCHEMA = "league_id long, time_fetched timestamp_ntz"
 
 
-def replay_league(over, days: int = 7):
-    """Fold one league's over-threshold rows (a pandas frame) through the alert rule in poll
-    order. The saved list after an alert is exactly that poll's rows, so the state is one send
-    time and a set of names. Yields the alert rows."""
+def replay_sends(polls, days: int = 7):
+    """Fold one league's polls (a pandas frame: time_fetched and the sorted array of names
+    over the threshold there) through the alert rule in time order. The saved list after a
+    send is that poll's names stamped with its time, so the state is one time and one set.
+    Returns the polls that send."""
     import pandas as pd
 
-    if over.empty:
-        return over.iloc[0:0]
     cooldown = pd.Timedelta(days=days)
-    sent_at = None
-    sent_names: set = set()
-    out = []
-    for t, rows in over.sort_values(["time_fetched", "row_pos"]).groupby("time_fetched", sort=True):
-        names = set(rows["name"])
-        due = sent_at is None or sent_at <= t - cooldown or bool(names - sent_names)
-        if due:
-            out.append(rows)
+    sent_at, sent_names, out = None, set(), []
+    for t, names in zip(polls["time_fetched"], polls["names"]):
+        names = set(names)
+        if not names:
+            continue
+        if sent_at is None or sent_at <= t - cooldown or names - sent_names:
+            out.append(t)
             sent_at, sent_names = t, names
-    return pd.concat(out) if out else over.iloc[0:0]
+    return out
 
 
 def alert_replay(polls: DataFrame, min_pct: float = 30, days: int = 7) -> DataFrame:
     """Replay the alert rule over every poll of every league in time order, the cooldown state
     carried from each send. The rule is recursive (it depends on the last send, not the last
-    poll), so each league is folded in pandas; only over-threshold rows reach Python, and
-    leagues fold in parallel."""
+    poll), so each league's polls are folded in pandas, one row per poll holding its names;
+    the alert rows are then taken back from the over-threshold rows with a semi join."""
     over = over_rows(polls.select(*POLL_COLUMNS).dropDuplicates(), min_pct).select(
         "league_id", "time_fetched", "row_pos", "name", "pct_rost")
+    per_poll = over.groupBy("league_id", "time_fetched").agg(
+        F.array_sort(F.collect_set("name")).alias("names"))
 
     def fold(pdf):
-        return replay_league(pdf, days)[["league_id", "time_fetched", "row_pos", "name", "pct_rost"]]
+        import pandas as pd
 
-    return over.groupBy("league_id").applyInPandas(fold, REPLAY_SCHEMA)
+        pdf = pdf.sort_values("time_fetched")
+        sends = replay_sends(pdf, days)
+        return pd.DataFrame({"league_id": [pdf["league_id"].iloc[0]] * len(sends),
+                             "time_fetched": sends})
+
+    sends = per_poll.groupBy("league_id").applyInPandas(fold, SEND_SCHEMA)
+    return over.join(sends, ["league_id", "time_fetched"], "left_semi").select(
+        "league_id", "time_fetched", "row_pos", "name", "pct_rost")
 
 
 # Reference SQL (DuckDB) over views named after the tables; as_of is the latest stored poll
