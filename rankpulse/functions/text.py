@@ -46,6 +46,29 @@ def html_unescape(c) -> Column:
     return F.coalesce(_unescape(F.when(c.contains("&"), c)), c)
 
 
+# Entities that can stand for characters of a number: no-break space, comma, signs, point.
+_NUMBER_ENTITIES = [
+    (r"(?i)&nbsp;|&#0*160;|&#x0*a0;", " "),
+    (r"(?i)&comma;|&#0*44;|&#x0*2c;", ","),
+    (r"(?i)&plus;|&#0*43;|&#x0*2b;", "+"),
+    (r"(?i)&minus;|&#0*8722;|&#0*45;|&#x0*2d;", "-"),
+    (r"(?i)&period;|&#0*46;|&#x0*2e;", "."),
+]
+
+
+def decode_number_entities(c) -> Column:
+    """Native decoding of the entities that can sit in a number cell (no-break spaces,
+    commas, signs, points and digits). Used where Python cannot run (inside higher-order
+    functions) and for cells that must parse as numbers; cells without '&' skip it."""
+    c = _col(c)
+    d = c
+    for pattern, text in _NUMBER_ENTITIES:
+        d = F.regexp_replace(d, pattern, text)
+    for digit in range(10):
+        d = F.regexp_replace(d, rf"(?i)&#0*{48 + digit};|&#x0*3{digit};", str(digit))
+    return F.when(c.contains("&"), d).otherwise(c)
+
+
 def cell_text(c) -> Column:
     """Cell HTML to its text: tags removed, entities decoded, outer white space trimmed."""
     return trim_ws(html_unescape(strip_tags(c)))

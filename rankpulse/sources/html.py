@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions.numeric import share_of_total
 from rankpulse.functions.text import (
-    abbreviate_name, clean_player_name, html_unescape, normalize_header, parse_count,
+    abbreviate_name, clean_player_name, decode_number_entities, html_unescape, normalize_header, parse_count,
     parse_number, strip_tags, team_position, trim_ws,
 )
 from rankpulse.functions.time import round_to_second
@@ -100,8 +100,8 @@ def only_body_rows(trs) -> Column:
 
 
 def _native_text(c) -> Column:
-    """Cell text for numeric cells: tags removed and trimmed (numbers carry no entities)."""
-    return trim_ws(strip_tags(c))
+    """Cell text for numeric cells: tags removed, number entities decoded, trimmed."""
+    return trim_ws(decode_number_entities(strip_tags(c)))
 
 
 def _pos(headers, name: str) -> Column:
