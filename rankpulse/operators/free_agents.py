@@ -312,3 +312,30 @@ SELECT CAST(time_fetched AS DATE) AS date, regexp_replace(player, '^\s+|\s+$', '
   count(DISTINCT league_id) AS leagues, max(pct_rost) AS max_pct
 FROM free_agent_polls WHERE player IS NOT NULL AND {_OVER} GROUP BY ALL
 """
+
+# The replay as a recursive walk over each league's polls that have an over-threshold name:
+# the state carried from poll to poll is the last send time and the names sent then.
+FREE_AGENT_ALERT_REPLAY_SQL = f"""
+WITH RECURSIVE
+o AS (SELECT DISTINCT league_id, time_fetched, row_pos, name, pct_rost
+      FROM (SELECT DISTINCT * FROM free_agent_polls) WHERE {_OVER} AND name IS NOT NULL),
+p AS (SELECT league_id, time_fetched, list(DISTINCT name ORDER BY name) AS names,
+        row_number() OVER (PARTITION BY league_id ORDER BY time_fetched) AS rn
+      FROM o GROUP BY league_id, time_fetched),
+walk AS (
+  SELECT league_id, rn, time_fetched AS sent_at, names AS sent_names, TRUE AS sends
+  FROM p WHERE rn = 1
+  UNION ALL
+  SELECT q.league_id, q.rn,
+    CASE WHEN q.sends THEN q.time_fetched ELSE q.sent_at END,
+    CASE WHEN q.sends THEN q.names ELSE q.sent_names END,
+    q.sends
+  FROM (SELECT p.league_id, p.rn, p.time_fetched, p.names, w.sent_at, w.sent_names,
+          (w.sent_at <= p.time_fetched - INTERVAL 7 DAY
+           OR NOT list_has_all(w.sent_names, p.names)) AS sends
+        FROM walk w JOIN p ON p.league_id = w.league_id AND p.rn = w.rn + 1) q)
+SELECT o.league_id, o.time_fetched, o.row_pos, o.name, o.pct_rost
+FROM o JOIN p ON o.league_id = p.league_id AND o.time_fetched = p.time_fetched
+JOIN walk w ON w.league_id = p.league_id AND w.rn = p.rn
+WHERE w.sends
+"""

@@ -14,7 +14,7 @@ from rankpulse.operators.velocity import qualifying, with_velocity
 from rankpulse.schemas import HISTORY_COLUMNS, POLL_COLUMNS
 
 
-def _by_day(df: DataFrame, key: str) -> DataFrame:
+def _by_day(df: DataFrame) -> DataFrame:
     return df.withColumn("date", calendar_day("time_fetched"))
 
 
@@ -23,7 +23,7 @@ def board_daily_summary(history: DataFrame) -> DataFrame:
 
     Identical rows count once; the dedupe shuffle by (board, day) also serves the aggregate.
     """
-    h = distinct_rows(_by_day(history.select(*HISTORY_COLUMNS), "board_id"), ["board_id", "date"])
+    h = distinct_rows(_by_day(history.select(*HISTORY_COLUMNS)), ["board_id", "date"])
     return h.groupBy("board_id", "date").agg(
         F.count_distinct("time_fetched").alias("snapshots"),
         F.count(F.lit(1)).alias("rows"),
@@ -38,7 +38,7 @@ def player_daily_adds(history: DataFrame) -> DataFrame:
     """Per board, player and day: observations, first and last time, best index, highest adds
     and the adds at the last time (smallest index among namesakes)."""
     h = history.select(*HISTORY_COLUMNS).where(F.col("player").isNotNull())
-    h = distinct_rows(_by_day(h, "board_id"), ["board_id", "date", "player"])
+    h = distinct_rows(_by_day(h), ["board_id", "date", "player"])
     last = F.max(F.struct(F.col("time_fetched"), (-F.col("buzz_index")).alias("neg_index"),
                           F.col("adds")))
     return h.groupBy("board_id", "date", "player").agg(
@@ -57,7 +57,7 @@ def history_quality_report(history: DataFrame) -> DataFrame:
     One shuffle by (board, day); the distinct-row and namesake counts are nested aggregates on
     that same partitioning.
     """
-    h = _by_day(history.select(*HISTORY_COLUMNS), "board_id").repartition("board_id", "date")
+    h = _by_day(history.select(*HISTORY_COLUMNS)).repartition("board_id", "date")
     copies = h.groupBy(*HISTORY_COLUMNS, "date").agg(F.count(F.lit(1)).alias("copies"))
     namesake = copies.where(F.col("player").isNotNull()).groupBy(
         "board_id", "date", "player", "time_fetched").agg(F.count(F.lit(1)).alias("n"))
@@ -143,7 +143,7 @@ def frequent_top_ten_players(history: DataFrame, k: int = 20, max_index: int = 1
 
 def league_daily_summary(polls: DataFrame, min_pct: float = 30) -> DataFrame:
     """Per league and day: polls, rows, highly rostered rows and distinct names among them."""
-    p = distinct_rows(_by_day(polls.select(*POLL_COLUMNS), "league_id"), ["league_id", "date"])
+    p = distinct_rows(_by_day(polls.select(*POLL_COLUMNS)), ["league_id", "date"])
     over = at_least("pct_rost", min_pct)
     return p.groupBy("league_id", "date").agg(
         F.count_distinct("time_fetched").alias("polls"),
@@ -155,7 +155,7 @@ def league_daily_summary(polls: DataFrame, min_pct: float = 30) -> DataFrame:
 def polls_quality_report(polls: DataFrame) -> DataFrame:
     """Per league and day: rows, repeated rows (NaN equal to NaN), NULL and NaN percentages,
     NULL names and polls."""
-    p = _by_day(polls.select(*POLL_COLUMNS), "league_id").repartition("league_id", "date")
+    p = _by_day(polls.select(*POLL_COLUMNS)).repartition("league_id", "date")
     copies = p.groupBy(*POLL_COLUMNS, "date").agg(F.count(F.lit(1)).alias("copies"))
     return copies.groupBy("league_id", "date").agg(
         F.sum("copies").cast("long").alias("rows"),
@@ -205,8 +205,6 @@ def header_drift(parsed_pages: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over views named after the tables.
-from_velocity = with_velocity
-
 BOARD_DAILY_SUMMARY_SQL = """
 WITH h AS (SELECT DISTINCT * FROM buzz_history)
 SELECT board_id, CAST(time_fetched AS DATE) AS date, count(DISTINCT time_fetched) AS snapshots,
@@ -240,7 +238,7 @@ SELECT b.board_id, b.date, b.rows, b.rows - dc.distinct_rows AS duplicate_rows,
 FROM base b JOIN dc USING (board_id, date) LEFT JOIN ns USING (board_id, date)
 """
 
-COUNTER_RESETS_SQL = from_velocity("""
+COUNTER_RESETS_SQL = with_velocity("""
 SELECT board_id, CAST(time_fetched AS DATE) AS date, count(*) AS negative_deltas,
   count(DISTINCT player) AS players, min(adds_since_last_fetch) AS min_delta
 FROM velocity WHERE adds_since_last_fetch < 0 GROUP BY ALL
@@ -254,13 +252,13 @@ SELECT board_id, gap_start, gap_end, date_diff('second', gap_start, gap_end) AS
 FROM l WHERE date_diff('second', gap_start, gap_end) > 600
 """
 
-HOURLY_RATE_PROFILE_SQL = from_velocity("""
+HOURLY_RATE_PROFILE_SQL = with_velocity("""
 SELECT board_id, CAST(hour(time_fetched) AS INTEGER) AS hour, count(*) AS observations,
   CAST(sum(adds_per_minute) AS DOUBLE) / count(*) AS mean_rate, max(adds_per_minute) AS max_rate
 FROM velocity WHERE adds_per_minute IS NOT NULL GROUP BY ALL
 """)
 
-TREND_ALERT_BACKTEST_SQL = from_velocity("""
+TREND_ALERT_BACKTEST_SQL = with_velocity("""
 SELECT board_id, CAST(time_fetched AS DATE) AS date, player, time_fetched, buzz_index, adds,
   adds_per_minute
 FROM velocity WHERE buzz_index <= 10 AND adds_per_minute >= 10
@@ -272,13 +270,13 @@ TREND_ALERT_KEYS_SQL = f"""
 SELECT board_id, player, date FROM ({TREND_ALERT_BACKTEST_SQL})
 """
 
-CROSS_BOARD_TRENDING_SQL = from_velocity("""
+CROSS_BOARD_TRENDING_SQL = with_velocity("""
 SELECT CAST(time_fetched AS DATE) AS date, player, count(DISTINCT board_id) AS boards,
   max(adds_per_minute) AS peak_rate, min(time_fetched) AS first_time
 FROM velocity WHERE buzz_index <= 10 AND adds_per_minute >= 10 GROUP BY ALL
 """)
 
-PLAYER_TREND_DAYS_SQL = from_velocity("""
+PLAYER_TREND_DAYS_SQL = with_velocity("""
 SELECT player, count(DISTINCT CAST(time_fetched AS DATE)) AS trend_days,
   count(DISTINCT board_id) AS boards, min(CAST(time_fetched AS DATE)) AS first_date,
   max(CAST(time_fetched AS DATE)) AS last_date
@@ -354,3 +352,19 @@ SELECT coalesce(pg.board_id, st.board_id) AS board_id, coalesce(pg.date, st.date
   CAST(coalesce(stored_snapshots, 0) AS BIGINT) AS stored_snapshots
 FROM pg FULL JOIN st ON pg.board_id = st.board_id AND pg.date = st.date
 """
+
+HEADER_DRIFT_SQL = r"""WITH b AS (
+  SELECT board_id, time_fetched,
+    regexp_extract(list_filter(list_filter(string_split_regex(html, '(?i)<table'), lambda s, i: i > 1), lambda s: regexp_matches(regexp_extract(s, '^([^>]*)>', 1), '(?i)(^|\s)class\s*=\s*("([^"]*\s)?bz-trends(\s[^"]*)?"|''([^'']*\s)?bz-trends(\s[^'']*)?'')'))[1], '(?s)^(.*?)(</table\s*>|$)', 1) AS t
+  FROM buzz_pages WHERE status = 200 AND html IS NOT NULL),
+h AS (
+  SELECT board_id, time_fetched,
+    list_transform(regexp_extract_all(
+      list_filter(regexp_extract_all(t, '(?is)<tr[^>]*>(.*?)</tr>', 1),
+                  lambda r: r ILIKE '%<th%' AND r NOT ILIKE '%<td%')[1], '(?is)<th[^>]*>(.*?)</th>', 1),
+      lambda x: lower(trim(regexp_replace(regexp_replace(regexp_replace(x, '<[^>]*>', '', 'g'),
+                 '[\x{E000}-\x{F8FF}]', '', 'g'), '\s+', ' ', 'g')))) AS headers
+  FROM b WHERE t IS NOT NULL)
+SELECT board_id, CAST(time_fetched AS DATE) AS date, headers, count(*) AS pages, min(time_fetched) AS first_seen
+FROM h GROUP BY ALL
+"""

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions.numeric import share_of_total
 from rankpulse.functions.text import (
-    abbreviate_name, clean_player_name, decode_number_entities, html_unescape, normalize_header, parse_count,
-    parse_number, strip_tags, team_position, trim_ws,
+    abbreviate_name, clean_player_name, decode_number_entities, html_unescape, normalize_header,
+    parse_count, parse_number, strip_tags, team_position, trim_ws,
 )
 from rankpulse.functions.time import round_to_second
 
@@ -283,3 +283,87 @@ def table_inventory(pages: DataFrame, kind: str, source_col: str) -> DataFrame:
         F.col("table_index").cast("int").alias("table_index"),
         html_unescape(F.col("_class")).alias("class"),
         F.size(F.regexp_extract_all(F.col("_seg"), _lit(r"(?i)<tr\b"), F.lit(0))).cast("int").alias("rows"))
+
+
+# Reference SQL (DuckDB) for trend_page_rows over a view named buzz_pages. It assumes closed
+# <tr>/<th>/<td> tags and decodes only the entities the pages use (&#39; &quot; &amp;).
+TREND_SNAPSHOTS_SQL = r"""WITH pg AS (
+  SELECT page_id, board_id, time_fetched,
+    list_filter(string_split_regex(html, '(?i)<table'), lambda s, i: i > 1) AS segs
+  FROM buzz_pages WHERE status = 200 AND html IS NOT NULL),
+tb AS (
+  SELECT page_id, board_id, time_fetched,
+    regexp_extract(list_filter(segs, lambda s: regexp_matches(regexp_extract(s, '^([^>]*)>', 1),
+        '(?i)(^|\s)class\s*=\s*("([^"]*\s)?bz-trends(\s[^"]*)?"|''([^'']*\s)?bz-trends(\s[^'']*)?'')'))[1],
+      '(?s)^(.*?)(</table\s*>|$)', 1) AS t
+  FROM pg),
+rw AS (
+  SELECT page_id, board_id, time_fetched,
+    regexp_extract_all(t, '(?is)<tr[^>]*>(.*?)</tr>', 1) AS trs
+  FROM tb WHERE t IS NOT NULL),
+hd AS (
+  SELECT page_id, board_id, time_fetched,
+    list_transform(regexp_extract_all(list_filter(trs, lambda r: r ILIKE '%<th%' AND r NOT ILIKE '%<td%')[1],
+                   '(?is)<th[^>]*>(.*?)</th>', 1),
+      lambda h: lower(trim(regexp_replace(regexp_replace(regexp_replace(h, '<[^>]*>', '', 'g'),
+                 '[\x{E000}-\x{F8FF}]', '', 'g'), '\s+', ' ', 'g')))) AS headers,
+    list_transform(list_filter(trs, lambda r: r ILIKE '%<td%'),
+      lambda r: list_transform(regexp_extract_all(r, '(?is)<td[^>]*>(.*?)</td>', 1),
+             lambda c: trim(regexp_replace(replace(replace(replace(regexp_replace(c, '<[^>]*>', '', 'g'),
+                   '&#39;', ''''), '&quot;', '"'), '&amp;', '&'), '^\s+|\s+$', '', 'g')))) AS rows
+  FROM rw),
+ex AS (
+  SELECT page_id, board_id, time_fetched, headers, rows, unnest(range(1, len(rows) + 1)) AS i FROM hd),
+c AS (
+  SELECT page_id, board_id, time_fetched, i,
+    rows[i][list_position(headers, 'player')] AS raw,
+    TRY_CAST(replace(rows[i][list_position(headers, 'drops')], ',', '') AS BIGINT) AS drops,
+    TRY_CAST(replace(rows[i][list_position(headers, 'adds')], ',', '') AS BIGINT) AS adds,
+    TRY_CAST(replace(rows[i][list_position(headers, 'total')], ',', '') AS BIGINT) AS total,
+    list_sum(list_transform(rows, lambda r: coalesce(TRY_CAST(replace(r[list_position(headers, 'total')], ',', '') AS BIGINT), 0))) AS s
+  FROM ex)
+SELECT page_id, board_id, CAST(i AS BIGINT) AS buzz_index,
+  regexp_replace(regexp_replace(raw, '.+Notes?\s+', ''), '\s\w{2,3}\s-.+', '') AS player,
+  nullif(regexp_extract(raw, '\w{2,3}\s-\s[A-Z,]+', 0), '') AS team_position,
+  drops, adds,
+  CASE WHEN s <> 0 AND adds IS NOT NULL THEN round_even(adds / s * 1000, 0) / 1000 * 100 END AS pct_of_total_adds,
+  total,
+  CAST(date_trunc('second', time_fetched + INTERVAL 500 MILLISECOND) AS TIMESTAMP) AS time_fetched
+FROM c
+"""
+
+# Reference SQL (DuckDB) for the page reports, over views named buzz_pages and agent_pages.
+PAGE_TABLE_INVENTORY_SQL = r"""WITH pages AS (
+  SELECT 'buzz' AS kind, page_id, board_id AS source_id, html FROM buzz_pages WHERE html IS NOT NULL
+  UNION ALL
+  SELECT 'agent', page_id, league_id, html FROM agent_pages WHERE html IS NOT NULL),
+t AS (SELECT kind, page_id, source_id, list_filter(string_split_regex(html, '(?i)<table'), lambda s, i: i > 1) AS segs FROM pages),
+u AS (SELECT kind, page_id, source_id, unnest(range(1, len(segs) + 1)) AS i, segs FROM t),
+v AS (SELECT kind, page_id, source_id, i, regexp_extract(segs[i], '^([^>]*)>', 1) AS attrs,
+        regexp_extract(segs[i], '(?s)^(.*?)(</table\s*>|$)', 1) AS body FROM u)
+SELECT kind, page_id, source_id, CAST(i - 1 AS INTEGER) AS table_index,
+  CASE WHEN regexp_matches(attrs, '(?i)(^|\s)class\s*=') THEN
+    replace(replace(replace(replace(regexp_replace(
+      regexp_extract(attrs, '(?i)(^|\s)class\s*=\s*("[^"]*"|''[^'']*''|[^\s"''>]+)', 2),
+      '^["'']|["'']$', '', 'g'), '&quot;', '"'), '&#39;', ''''), '&lt;', '<'), '&amp;', '&') END AS class,
+  CAST(len(regexp_extract_all(body, '(?i)<tr\b', 0)) AS INTEGER) AS rows
+FROM v
+"""
+
+PAGE_QUARANTINE_SQL = r"""WITH b AS (
+  SELECT page_id, board_id, time_fetched, status, html,
+    list_filter(list_filter(string_split_regex(html, '(?i)<table'), lambda s, i: i > 1), lambda s: regexp_matches(regexp_extract(s, '^([^>]*)>', 1), '(?i)(^|\s)class\s*=\s*("([^"]*\s)?bz-trends(\s[^"]*)?"|''([^'']*\s)?bz-trends(\s[^'']*)?'')'))[1] AS t FROM buzz_pages),
+a AS (SELECT page_id, league_id, time_fetched, status, html, list_filter(string_split_regex(html, '(?i)<table'), lambda s, i: i > 1) AS segs FROM agent_pages)
+SELECT 'buzz' AS kind, page_id, board_id AS source_id, time_fetched,
+  CASE WHEN status <> 200 THEN 'status' WHEN html IS NULL THEN 'no_html' WHEN t IS NULL THEN 'no_table'
+       WHEN NOT regexp_matches(regexp_extract(t, '(?s)^(.*?)(</table\s*>|$)', 1), '(?i)<td') THEN 'no_rows' END AS reason
+FROM b WHERE status <> 200 OR html IS NULL OR t IS NULL
+  OR NOT regexp_matches(regexp_extract(t, '(?s)^(.*?)(</table\s*>|$)', 1), '(?i)<td')
+UNION ALL
+SELECT 'agent', page_id, league_id, time_fetched,
+  CASE WHEN status <> 200 THEN 'status' WHEN html IS NULL THEN 'no_html' WHEN len(segs) < 2 THEN 'no_table'
+       ELSE 'no_rows' END
+FROM a WHERE status <> 200 OR html IS NULL OR len(segs) < 2
+  OR NOT (regexp_matches(regexp_extract(segs[1], '(?s)^(.*?)(</table\s*>|$)', 1), '(?i)<td')
+          OR regexp_matches(regexp_extract(segs[2], '(?s)^(.*?)(</table\s*>|$)', 1), '(?i)<td'))
+"""

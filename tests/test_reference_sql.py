@@ -14,6 +14,7 @@ from rankpulse.operators import reports as RP
 from rankpulse.operators import snapshots as SN
 from rankpulse.operators import velocity as VE
 from rankpulse.plans import queries as Q
+from rankpulse.sources import html as H
 
 CASES = {
     "velocity": VE.VELOCITY_SQL, "rank_movers": VE.RANK_MOVERS_SQL,
@@ -45,9 +46,14 @@ CASES = {
     "cross_league_availability": FA.CROSS_LEAGUE_AVAILABILITY_SQL,
     "trend_alert_run": AL.TREND_ALERT_RUN_SQL,
     "velocity_today": AL.VELOCITY_TODAY_SQL, "board_health": RP.BOARD_HEALTH_SQL,
+    "free_agent_alert_replay": FA.FREE_AGENT_ALERT_REPLAY_SQL,
+    "trend_snapshots": H.TREND_SNAPSHOTS_SQL,
+    "page_table_inventory": H.PAGE_TABLE_INVENTORY_SQL, "page_quarantine": H.PAGE_QUARANTINE_SQL,
+    "header_drift": RP.HEADER_DRIFT_SQL,
 }
 
-TABLES = ["buzz_history", "buzz_alerts_sent", "free_agent_polls", "sent_lists", "buzz_pages"]
+TABLES = ["buzz_history", "buzz_alerts_sent", "free_agent_polls", "sent_lists", "buzz_pages",
+          "agent_pages"]
 
 
 def _norm(v):
