@@ -173,3 +173,27 @@ def trend_run(pages: DataFrame, store: PartitionedStore, ledger: PartitionedStor
     """The scheduled run: ingest pages fetched up to as_of, then alert on the updated history."""
     ingest_trend_pages(pages, store, workspace, as_of)
     return run_trend_alerts(store.read(), ledger, workspace, as_of, max_rank, min_rate)
+
+
+# Reference SQL (DuckDB) over views named buzz_pages and buzz_history. NULL adds are mapped to
+# a value no counter takes so that list comparison treats NULL as equal to NULL.
+TREND_HISTORY_BACKFILL_SQL = f"""WITH s AS ({H.TREND_SNAPSHOTS_SQL}),
+v AS (SELECT page_id, board_id, time_fetched, list(coalesce(adds, -4611686018427387904) ORDER BY buzz_index) AS vec
+      FROM s GROUP BY ALL),
+l AS (SELECT *, lag(vec) OVER (PARTITION BY board_id ORDER BY time_fetched, page_id) AS prev FROM v)
+SELECT s.board_id, s.buzz_index, s.player, s.team_position, s.drops, s.adds, s.pct_of_total_adds, s.total, s.time_fetched FROM s JOIN l USING (page_id) WHERE l.prev IS NULL OR l.vec <> l.prev
+"""
+
+TREND_PAGE_INGEST_SQL = f"""WITH s AS ({H.TREND_SNAPSHOTS_SQL}),
+v AS (SELECT page_id, board_id, time_fetched, list(coalesce(adds, -4611686018427387904) ORDER BY buzz_index) AS vec
+      FROM s GROUP BY ALL),
+h AS (SELECT DISTINCT * FROM buzz_history),
+lt AS (SELECT board_id, max(time_fetched) AS t FROM h GROUP BY 1),
+hv AS (SELECT h.board_id, h.time_fetched, list(coalesce(h.adds, -4611686018427387904) ORDER BY h.buzz_index) AS vec
+       FROM h JOIN lt ON h.board_id = lt.board_id AND h.time_fetched = lt.t GROUP BY ALL),
+cand AS (SELECT v.* FROM v LEFT JOIN lt USING (board_id) WHERE lt.t IS NULL OR v.time_fetched > lt.t),
+q AS (SELECT page_id, board_id, time_fetched, vec, FALSE AS seed FROM cand
+      UNION ALL SELECT -1, board_id, time_fetched, vec, TRUE FROM hv),
+l AS (SELECT *, lag(vec) OVER (PARTITION BY board_id ORDER BY time_fetched, page_id) AS prev FROM q)
+SELECT s.board_id, s.buzz_index, s.player, s.team_position, s.drops, s.adds, s.pct_of_total_adds, s.total, s.time_fetched FROM s JOIN l USING (page_id) WHERE NOT l.seed AND (l.prev IS NULL OR l.vec <> l.prev)
+"""

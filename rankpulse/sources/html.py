@@ -182,9 +182,10 @@ def trend_page_rows(parsed: DataFrame) -> DataFrame:
 
 
 def with_adds_vector(parsed: DataFrame) -> DataFrame:
-    """Usable pages, all parse columns kept, plus the adds vector in rank order taken straight
-    from the page row (no regrouping of exploded rows)."""
-    p = _with_column_positions(usable_trend_pages(parsed))
+    """Pages that give a snapshot (usable, with at least one body row), all parse columns
+    kept, plus the adds vector in rank order taken straight from the page row (no regrouping
+    of exploded rows)."""
+    p = _with_column_positions(usable_trend_pages(parsed).where(F.size("rows") > 0))
     txt = F.transform("rows", lambda r: _native_text(_at(r, F.col("_i_adds"))))
     p = p.select(*parsed.columns, txt.alias("_adds"))
     return p.select(*parsed.columns, F.transform("_adds", parse_count).alias("adds_vector"))

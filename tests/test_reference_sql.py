@@ -14,6 +14,7 @@ from rankpulse.operators import reports as RP
 from rankpulse.operators import snapshots as SN
 from rankpulse.operators import velocity as VE
 from rankpulse.plans import queries as Q
+from rankpulse.plans import trend as TJ
 from rankpulse.sources import html as H
 
 CASES = {
@@ -50,6 +51,8 @@ CASES = {
     "trend_snapshots": H.TREND_SNAPSHOTS_SQL,
     "page_table_inventory": H.PAGE_TABLE_INVENTORY_SQL, "page_quarantine": H.PAGE_QUARANTINE_SQL,
     "header_drift": RP.HEADER_DRIFT_SQL,
+    "trend_history_backfill": TJ.TREND_HISTORY_BACKFILL_SQL,
+    "trend_page_ingest": TJ.TREND_PAGE_INGEST_SQL,
 }
 
 TABLES = ["buzz_history", "buzz_alerts_sent", "free_agent_polls", "sent_lists", "buzz_pages",
