@@ -77,3 +77,23 @@ def free_agent_run(pages: DataFrame, sent: VersionedTable, workspace: str, as_of
     write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine/run={run}")
     current = current_lists_from_pages(rows, as_of)
     return run_free_agent_alerts(current.select(*POLL_COLUMNS), sent, workspace, as_of, min_pct, days)
+
+
+# Reference SQL (DuckDB) over views named agent_pages, free_agent_polls and sent_lists; the
+# scheduled run's as_of is the latest page fetch time, as in the runnable query.
+FREE_AGENT_PAGE_INGEST_SQL = f"""WITH r AS ({H.AGENT_PAGE_ROWS_SQL})
+SELECT r.* FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM free_agent_polls f WHERE f.league_id = r.league_id AND f.time_fetched = r.time_fetched)
+"""
+
+FREE_AGENT_RUN_SQL = f"""WITH r AS ({H.AGENT_PAGE_ROWS_SQL}), a AS (SELECT max(time_fetched) AS as_of FROM agent_pages),
+best AS (SELECT league_id, arg_max(page_id, (time_fetched, -page_id)) AS page_id
+         FROM r, a WHERE r.time_fetched <= a.as_of GROUP BY league_id),
+cur AS (SELECT r.* FROM r JOIN best USING (league_id, page_id)),
+o AS (SELECT * FROM cur WHERE pct_rost >= 30 AND NOT isnan(pct_rost) AND name IS NOT NULL),
+s AS (SELECT league_id, name, max(time_fetched) AS last_sent FROM sent_lists WHERE name IS NOT NULL GROUP BY ALL),
+due AS (SELECT DISTINCT o.league_id FROM o CROSS JOIN a LEFT JOIN s ON o.league_id = s.league_id AND o.name = s.name
+        WHERE s.last_sent IS NULL OR s.last_sent <= a.as_of - INTERVAL 7 DAY)
+SELECT o.league_id, o.row_pos, o.player, o.name, o.pct_rost, a.as_of AS time_fetched
+FROM o CROSS JOIN a WHERE o.league_id IN (SELECT league_id FROM due)
+"""

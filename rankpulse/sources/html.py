@@ -368,3 +368,41 @@ FROM a WHERE status <> 200 OR html IS NULL OR len(segs) < 2
   OR NOT (regexp_matches(regexp_extract(segs[1], '(?s)^(.*?)(</table\s*>|$)', 1), '(?i)<td')
           OR regexp_matches(regexp_extract(segs[2], '(?s)^(.*?)(</table\s*>|$)', 1), '(?i)<td'))
 """
+
+# Reference SQL (DuckDB) for agent_page_rows over a view named agent_pages (closed tags
+# assumed; only the entities the pages use are decoded).
+AGENT_PAGE_ROWS_SQL = r"""WITH pg AS (
+  SELECT page_id, league_id, time_fetched,
+    list_transform(list_filter(string_split_regex(html, '(?i)<table'), lambda s, i: i > 1),
+      lambda s: regexp_extract_all(regexp_extract(s, '(?s)^(.*?)(</table\s*>|$)', 1), '(?is)<tr[^>]*>(.*?)</tr>', 1)) AS tabs
+  FROM agent_pages WHERE status = 200 AND html IS NOT NULL),
+t2 AS (
+  SELECT page_id, league_id, time_fetched,
+    list_transform(tabs[1:2], lambda trs: list_transform(regexp_extract_all(
+        list_filter(trs, lambda r: r ILIKE '%<th%' AND r NOT ILIKE '%<td%')[-1], '(?is)<th[^>]*>(.*?)</th>', 1),
+        lambda h: trim(regexp_replace(h, '<[^>]*>', '', 'g'), ' ' || chr(9) || chr(10) || chr(13)))) AS heads,
+    list_transform(tabs[1:2], lambda trs: list_transform(list_filter(trs, lambda r: r ILIKE '%<td%'),
+        lambda r: list_transform(regexp_extract_all(r, '(?is)<td[^>]*>(.*?)</td>', 1),
+          lambda c: trim(replace(replace(replace(regexp_replace(c, '<[^>]*>', '', 'g'), '&#39;', ''''),
+                                   '&quot;', '"'), '&amp;', '&'), ' ' || chr(9) || chr(10) || chr(13))))) AS bodies
+  FROM pg WHERE len(tabs) >= 2),
+ex AS (
+  SELECT *, unnest(range(0, greatest(len(bodies[1]), len(bodies[2])))) AS i FROM t2
+  WHERE greatest(len(bodies[1]), len(bodies[2])) > 0),
+c AS (
+  SELECT page_id, league_id, time_fetched, i,
+    coalesce(CASE WHEN list_position(heads[1], 'Player') > 0 THEN bodies[1][i + 1][list_position(heads[1], 'Player')] END,
+             bodies[2][i + 1][list_position(heads[2], 'Player')]) AS player,
+    coalesce(CASE WHEN list_position(heads[1], 'type') > 0 THEN bodies[1][i + 1][list_position(heads[1], 'type')] END,
+             bodies[2][i + 1][list_position(heads[2], 'type')]) AS type,
+    coalesce(CASE WHEN list_position(heads[1], '%ROST') > 0 THEN bodies[1][i + 1][list_position(heads[1], '%ROST')] END,
+             bodies[2][i + 1][list_position(heads[2], '%ROST')]) AS pct
+  FROM ex)
+SELECT page_id, league_id, CAST(i AS INTEGER) AS row_pos, player,
+  CASE WHEN len(string_split(player, ' ')) > 1 AND string_split(player, ' ')[2] <> ''
+       THEN string_split(player, ' ')[1] || ' ' || left(string_split(player, ' ')[2], 1) || '.' END AS name,
+  type,
+  CASE WHEN regexp_full_match(pct, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(pct AS DOUBLE) END AS pct_rost,
+  time_fetched
+FROM c
+"""

@@ -13,6 +13,7 @@ from rankpulse.operators import leaderboards as LB
 from rankpulse.operators import reports as RP
 from rankpulse.operators import snapshots as SN
 from rankpulse.operators import velocity as VE
+from rankpulse.plans import free_agent as FAJ
 from rankpulse.plans import queries as Q
 from rankpulse.plans import trend as TJ
 from rankpulse.sources import html as H
@@ -53,6 +54,7 @@ CASES = {
     "header_drift": RP.HEADER_DRIFT_SQL,
     "trend_history_backfill": TJ.TREND_HISTORY_BACKFILL_SQL,
     "trend_page_ingest": TJ.TREND_PAGE_INGEST_SQL,
+    "free_agent_page_ingest": FAJ.FREE_AGENT_PAGE_INGEST_SQL, "free_agent_run": FAJ.FREE_AGENT_RUN_SQL,
 }
 
 TABLES = ["buzz_history", "buzz_alerts_sent", "free_agent_polls", "sent_lists", "buzz_pages",
