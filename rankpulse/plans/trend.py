@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankpulse.functions.time import day_start, ts_literal
 
 from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_today
+from rankpulse.operators.velocity import VELOCITY_SQL
 from rankpulse.operators.snapshots import (
     advance_latest, compact_history, keep_changed_pages, latest_vectors, repair_selection,
 )
@@ -197,3 +198,22 @@ q AS (SELECT page_id, board_id, time_fetched, vec, FALSE AS seed FROM cand
 l AS (SELECT *, lag(vec) OVER (PARTITION BY board_id ORDER BY time_fetched, page_id) AS prev FROM q)
 SELECT s.board_id, s.buzz_index, s.player, s.team_position, s.drops, s.adds, s.pct_of_total_adds, s.total, s.time_fetched FROM s JOIN l USING (page_id) WHERE NOT l.seed AND (l.prev IS NULL OR l.vec <> l.prev)
 """
+
+# The scheduled run: ingest every page up to as_of (the latest fetch), then the alert rule on
+# the extended history.
+TREND_RUN_SQL = f"""
+WITH a AS (SELECT max(time_fetched) AS as_of FROM buzz_pages),
+ing AS ({TREND_PAGE_INGEST_SQL}),
+hist_all AS (SELECT * FROM buzz_history UNION ALL SELECT * FROM ing),
+velocity AS ({VELOCITY_SQL.replace("FROM buzz_history", "FROM hist_all")}),
+t AS (SELECT board_id, player, max(buzz_index) AS max_buzz_index, max(adds) AS max_daily_adds,
+        max(adds_per_minute) AS max_daily_apm
+      FROM velocity, a
+      WHERE CAST(time_fetched AS DATE) = CAST(as_of AS DATE) AND time_fetched <= as_of
+        AND buzz_index <= 10 AND adds_per_minute >= 10
+      GROUP BY board_id, player),
+s AS (SELECT board_id, player FROM buzz_alerts_sent, a WHERE player IS NOT NULL
+        AND CAST(time_fetched AS DATE) = CAST(as_of AS DATE) AND time_fetched <= as_of)
+SELECT t.*, a.as_of AS time_fetched FROM t, a
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.board_id = t.board_id AND s.player = t.player)
+"""
