@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from rankpulse.functions.time import day_start, ts_literal
 
 from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_today
-from rankpulse.operators.velocity import VELOCITY_SQL
 from rankpulse.operators.snapshots import (
     advance_latest, compact_history, keep_changed_pages, latest_vectors, repair_selection,
 )
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
-from rankpulse.operators.velocity import advance_seeds, player_seeds
+from rankpulse.operators.velocity import VELOCITY_SQL, advance_seeds, player_seeds
 from rankpulse.sources.sinks import (
     PartitionedStore, list_children, materialize, new_run_id, path_exists, write_outbox,
     write_quarantine,
@@ -217,3 +216,29 @@ s AS (SELECT board_id, player FROM buzz_alerts_sent, a WHERE player IS NOT NULL
 SELECT t.*, a.as_of AS time_fetched FROM t, a
 WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.board_id = t.board_id AND s.player = t.player)
 """
+
+# Late-page repair: late snapshots merged with stored ones, kept when changed, on the affected
+# board-days only.
+HISTORY_LATE_REPAIR_SQL = f"""WITH s AS ({H.TREND_SNAPSHOTS_SQL}),
+pv AS (SELECT page_id, board_id, time_fetched, list(coalesce(adds, -4611686018427387904) ORDER BY buzz_index) AS vec
+       FROM s GROUP BY ALL),
+h AS (SELECT DISTINCT * FROM buzz_history),
+st AS (SELECT DISTINCT board_id, time_fetched FROM h),
+lt AS (SELECT board_id, max(time_fetched) AS t FROM st GROUP BY 1),
+late AS (SELECT pv.* FROM pv JOIN lt USING (board_id)
+         WHERE pv.time_fetched <= lt.t AND NOT EXISTS (
+           SELECT 1 FROM st WHERE st.board_id = pv.board_id AND st.time_fetched = pv.time_fetched)
+         QUALIFY row_number() OVER (PARTITION BY pv.board_id, pv.time_fetched ORDER BY pv.page_id) = 1),
+aff AS (SELECT DISTINCT board_id, CAST(time_fetched AS DATE) AS d FROM late),
+hv AS (SELECT board_id, time_fetched, list(coalesce(adds, -4611686018427387904) ORDER BY buzz_index) AS vec FROM h GROUP BY ALL),
+m AS (SELECT -1 AS page_id, board_id, time_fetched, vec FROM hv
+      UNION ALL SELECT page_id, board_id, time_fetched, vec FROM late),
+l AS (SELECT *, lag(vec) OVER (PARTITION BY board_id ORDER BY time_fetched, page_id) AS prev FROM m),
+k AS (SELECT l.* FROM l JOIN aff ON l.board_id = aff.board_id AND CAST(l.time_fetched AS DATE) = aff.d
+      WHERE l.prev IS NULL OR l.vec <> l.prev)
+SELECT h.* FROM h JOIN k ON h.board_id = k.board_id AND h.time_fetched = k.time_fetched AND k.page_id = -1
+UNION ALL
+SELECT s.board_id, s.buzz_index, s.player, s.team_position, s.drops, s.adds, s.pct_of_total_adds, s.total,
+  s.time_fetched
+FROM s JOIN k ON s.page_id = k.page_id AND k.page_id <> -1
+"""

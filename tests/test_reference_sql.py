@@ -55,7 +55,7 @@ CASES = {
     "trend_history_backfill": TJ.TREND_HISTORY_BACKFILL_SQL,
     "trend_page_ingest": TJ.TREND_PAGE_INGEST_SQL,
     "free_agent_page_ingest": FAJ.FREE_AGENT_PAGE_INGEST_SQL, "free_agent_run": FAJ.FREE_AGENT_RUN_SQL,
-    "trend_run": TJ.TREND_RUN_SQL,
+    "trend_run": TJ.TREND_RUN_SQL, "history_late_repair": TJ.HISTORY_LATE_REPAIR_SQL,
 }
 
 TABLES = ["buzz_history", "buzz_alerts_sent", "free_agent_polls", "sent_lists", "buzz_pages",
