@@ -70,7 +70,7 @@ def trend_outbox(alerts: DataFrame, subject: str = "Buzz Alert") -> DataFrame:
     return labelled.groupBy("board_id").agg(
         F.lit(subject).alias("subject"),
         F.count(F.lit(1)).cast("int").alias("alerts"),
-        F.map_from_entries(F.collect_list(entry)).alias("body"))
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("body"))
 
 
 def clean_ledger(ledger: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def free_agent_outbox(alerts: DataFrame, subject: str = "Free Agent Alert") -> D
     return alerts.groupBy("league_id").agg(
         F.lit(subject).alias("subject"),
         F.count(F.lit(1)).cast("int").alias("players"),
-        F.map_from_entries(F.collect_list(entry)).alias("body"))
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("body"))
 
 
 def merge_sent_lists(alerts: DataFrame, sent: DataFrame) -> DataFrame:

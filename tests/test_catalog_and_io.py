@@ -1,4 +1,7 @@
-"""SQL views over the derived relations, report ordering, CSV sent lists and pruned reads."""
+"""SQL views over the derived relations, report ordering, CSV sent lists and pruned reads.
+
+Rows built here are made up for the tests.
+"""
 
 import datetime as dt
 import os

@@ -1,4 +1,7 @@
-"""Free-agent rules: threshold, cooldown boundary, whole-list send and the replayed fold."""
+"""Free-agent rules: threshold, cooldown boundary, whole-list send and the replayed fold.
+
+Leagues, player cells and send times built here are made up for the tests.
+"""
 
 import datetime as dt
 import random

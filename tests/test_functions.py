@@ -1,4 +1,7 @@
-"""Scalar functions: exact rounding, page-cell cleaning and short names."""
+"""Scalar functions: exact rounding, page-cell cleaning and short names.
+
+Cells and names below are made up for the tests.
+"""
 
 import datetime as dt
 import decimal

@@ -1,5 +1,8 @@
 """Page parsing: rendered boards round-trip to their rows, and the regex parser agrees with a
-plain html.parser walk over every fetched page of the small tables."""
+plain html.parser walk over every fetched page of the small tables.
+
+Boards, pages and player names built here are made up for the tests.
+"""
 
 import datetime as dt
 import html as htmllib

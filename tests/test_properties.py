@@ -1,5 +1,8 @@
 """Properties: velocity equals a plain per-key loop on random histories, whatever the
-partitioning; deltas of a player sum to last minus first."""
+partitioning; deltas of a player sum to last minus first.
+
+Random histories are generated here; every name and count is made up.
+"""
 
 import datetime as dt
 import decimal

@@ -1,4 +1,7 @@
-"""Change detection: adds vectors compared with the immediate predecessor."""
+"""Change detection: adds vectors compared with the immediate predecessor.
+
+The snapshots below are made up for the tests.
+"""
 
 import datetime as dt
 

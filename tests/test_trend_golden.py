@@ -1,4 +1,7 @@
-"""Hand-worked history: velocity, leaderboards, trending today and the ledger exclusion."""
+"""Hand-worked history: velocity, leaderboards, trending today and the ledger exclusion.
+
+The history below (players A, B, C, D) is made up for the tests.
+"""
 
 import datetime as dt
 import decimal
