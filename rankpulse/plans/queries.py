@@ -49,10 +49,14 @@ def pages_as_of(spark: SparkSession, tables_dir: str, table: str) -> dt.datetime
 # ------------------------------------------------------------------ velocity and reports
 
 def velocity(spark, tables_dir):
+    """Every stored row with the change in adds since the player's previous observation on
+    the board, elapsed seconds and minutes, and adds per minute."""
     return _velocity(_t(spark, tables_dir, "buzz_history"))
 
 
 def rank_movers(spark, tables_dir):
+    """Every stored row with the player's previous position on the board and how far they
+    climbed (positive) or fell."""
     return _rank_movers(_t(spark, tables_dir, "buzz_history"))
 
 
@@ -63,121 +67,162 @@ def velocity_today(spark, tables_dir, as_of=None):
 
 
 def trending_today(spark, tables_dir, as_of=None, max_rank=10, min_rate=10):
+    """Players near the top of a board who reached a high adds-per-minute rate on the as_of
+    day, with their maxima."""
     as_of = as_of or trend_as_of(spark, tables_dir)
     today = AL.velocity_today(_t(spark, tables_dir, "buzz_history"), as_of)
     return AL.trending_today(today, as_of, max_rank, min_rate)
 
 
 def daily_top_adds(spark, tables_dir, k=10):
+    """Daily leaderboard per board by each player's highest adds, ranks up to k (ties share
+    a rank)."""
     return LB.daily_top_adds(_t(spark, tables_dir, "buzz_history"), k)
 
 
 def daily_adds_standings(spark, tables_dir):
+    """Full daily standings per board: every listed player ranked by highest adds."""
     return LB.daily_adds_standings(_t(spark, tables_dir, "buzz_history"))
 
 
 def daily_peak_rate(spark, tables_dir, k=10):
+    """Daily leaderboard per board by peak adds per minute, with every time that peak value
+    was seen (on any day)."""
     return LB.daily_peak_rate(velocity(spark, tables_dir), k)
 
 
 def daily_peak_rate_same_day(spark, tables_dir, k=10):
+    """The daily peak-rate leaderboard with peak times matched only on the same day."""
     return LB.daily_peak_rate(velocity(spark, tables_dir), k, same_day=True)
 
 
 def global_daily_peak_rate(spark, tables_dir, k=10):
+    """Cross-board daily leaderboard by each player's highest rate on any board, with the
+    number of boards."""
     return LB.global_daily_peak_rate(velocity(spark, tables_dir), k)
 
 
 def latest_snapshot(spark, tables_dir):
+    """The most recent stored snapshot of every board."""
     return SN.latest_snapshot(_t(spark, tables_dir, "buzz_history"))
 
 
 def player_daily_adds(spark, tables_dir):
+    """Per board, player and day: observations, first and last time, best position, highest
+    and last adds."""
     return RP.player_daily_adds(_t(spark, tables_dir, "buzz_history"))
 
 
 def board_daily_summary(spark, tables_dir):
+    """Per board and day: snapshots, distinct rows and players, highest adds, first and last
+    fetch."""
     return RP.board_daily_summary(_t(spark, tables_dir, "buzz_history"))
 
 
 def history_quality_report(spark, tables_dir):
+    """Per board and day: repeated rows, missing adds and players, and namesake rows in
+    stored history."""
     return RP.history_quality_report(_t(spark, tables_dir, "buzz_history"))
 
 
 def counter_resets(spark, tables_dir):
+    """Board-days on which add counters went backwards (the daily reset), with how far."""
     return RP.counter_resets(velocity(spark, tables_dir))
 
 
 def polling_gaps(spark, tables_dir, min_gap_seconds=600):
+    """Stretches longer than min_gap_seconds without a stored snapshot: nights and outages."""
     return RP.polling_gaps(_t(spark, tables_dir, "buzz_history"), min_gap_seconds)
 
 
 def hourly_rate_profile(spark, tables_dir):
+    """Per board and hour of day: how many rates were observed, their mean and maximum."""
     return RP.hourly_rate_profile(velocity(spark, tables_dir))
 
 
 def daily_rate_quantiles_approx(spark, tables_dir):
+    """Per board and day: approximate median, 90th and 99th percentile rate, to tune alert
+    thresholds."""
     return RP.daily_rate_quantiles_approx(velocity(spark, tables_dir))
 
 
 def daily_distinct_players_approx(spark, tables_dir):
+    """Per day: rows and the approximate number of distinct players over all boards."""
     return RP.daily_distinct_players_approx(_t(spark, tables_dir, "buzz_history"))
 
 
 def frequent_top_ten_players(spark, tables_dir, k=20):
+    """The k players most often listed in the top ten positions over all boards and history."""
     return RP.frequent_top_ten_players(_t(spark, tables_dir, "buzz_history"), k)
 
 
 def trend_alert_backtest(spark, tables_dir):
+    """The alert rule replayed over all history: each board, player and day's first
+    qualifying row."""
     return RP.trend_backtest(velocity(spark, tables_dir))
 
 
 def cross_board_trending(spark, tables_dir):
+    """Players trending on several boards the same day: boards, peak rate, first time."""
     return RP.cross_board_trending(velocity(spark, tables_dir))
 
 
 def player_trend_days(spark, tables_dir):
+    """Per player: on how many days and boards they trended, first and last date."""
     return RP.player_trend_days(velocity(spark, tables_dir))
 
 
 def ledger_audit(spark, tables_dir):
+    """Sent alerts that no qualifying observation of the same day (at or before the send)
+    supports."""
     return AL.ledger_audit(velocity(spark, tables_dir), _t(spark, tables_dir, "buzz_alerts_sent"))
 
 
 def alert_latency(spark, tables_dir):
+    """For each sent alert, when the player first qualified that day and the delay until the
+    send."""
     return AL.alert_latency(velocity(spark, tables_dir), _t(spark, tables_dir, "buzz_alerts_sent"))
 
 
 def repeat_alerts(spark, tables_dir):
+    """Players alerted more than once for the same board and day."""
     return AL.repeat_alerts(_t(spark, tables_dir, "buzz_alerts_sent"))
 
 
 def board_entries(spark, tables_dir):
+    """Players entering or leaving each board between consecutive stored snapshots."""
     return SN.board_entries(_t(spark, tables_dir, "buzz_history"))
 
 
 def snapshot_change_flags(spark, tables_dir):
+    """Every stored snapshot with whether its adds differ from the board's previous snapshot."""
     return SN.snapshot_change_flags(_t(spark, tables_dir, "buzz_history"))
 
 
 # ------------------------------------------------------------------ pages
 
 def trend_snapshots(spark, tables_dir):
+    """Fetched board pages as cleaned, ranked, time-stamped snapshot rows."""
     return H.trend_page_rows(H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages")))
 
 
 def page_table_inventory(spark, tables_dir):
+    """Every table of every fetched page with its class and row count, to locate boards and
+    spot layout changes."""
     return H.table_inventory(_t(spark, tables_dir, "buzz_pages"), "buzz", "board_id").unionByName(
         H.table_inventory(_t(spark, tables_dir, "agent_pages"), "agent", "league_id"))
 
 
 def page_quarantine(spark, tables_dir):
+    """Fetched pages that yield no rows, with the reason, for refetching or inspection."""
     buzz = TJ.trend_quarantine(H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages")))
     agent = FAJ.agent_quarantine(H.parse_agent_pages(_t(spark, tables_dir, "agent_pages")))
     return buzz.unionByName(agent)
 
 
 def board_health(spark, tables_dir):
+    """Per board and day: fetched pages, pages without a snapshot by reason, and stored
+    snapshots."""
     parsed = H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages"))
     reasons = parsed.select("board_id", F.col("fetched_at").alias("time_fetched"),
                             H.trend_quarantine_reason(parsed).alias("reason"))
@@ -185,6 +230,7 @@ def board_health(spark, tables_dir):
 
 
 def header_drift(spark, tables_dir):
+    """Per board and day, the distinct header layouts of the trend table."""
     return RP.header_drift(H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages")))
 
 
@@ -205,17 +251,22 @@ def _sent_table(spark, tables_dir, ws):
 
 
 def trend_page_ingest(spark, tables_dir, workspace=None):
+    """Ingest fetched board pages: keep changed snapshots, append them to history,
+    quarantine the rest; returns the appended rows."""
     ws = workspace or new_workspace(spark, "trend-ingest")
     return TJ.ingest_trend_pages(_t(spark, tables_dir, "buzz_pages"),
                                  _history_store(spark, tables_dir, ws), ws)
 
 
 def trend_history_backfill(spark, tables_dir, workspace=None):
+    """Build a history table from scratch out of fetched pages, keeping only changed
+    snapshots."""
     ws = workspace or new_workspace(spark, "trend-backfill")
     return TJ.backfill_history(_t(spark, tables_dir, "buzz_pages"), f"{ws}/buzz_history")
 
 
 def history_compaction(spark, tables_dir, workspace=None):
+    """Rewrite history as a new table without repeated rows and unchanged snapshots."""
     ws = workspace or new_workspace(spark, "history-compaction")
     return TJ.compact_history_table(_t(spark, tables_dir, "buzz_history"), f"{ws}/buzz_history")
 
@@ -230,6 +281,8 @@ def history_late_repair(spark, tables_dir, workspace=None):
 
 
 def trend_alert_run(spark, tables_dir, as_of=None, workspace=None):
+    """Alert trending players not yet alerted today: outbox per board, ledger append;
+    returns the alerts."""
     as_of = as_of or trend_as_of(spark, tables_dir)
     ws = workspace or new_workspace(spark, "trend-alerts")
     return TJ.run_trend_alerts(_t(spark, tables_dir, "buzz_history"),
@@ -237,10 +290,13 @@ def trend_alert_run(spark, tables_dir, as_of=None, workspace=None):
 
 
 def trend_alert_outbox(spark, tables_dir, as_of=None, workspace=None):
+    """One alert message per board for the alerts of a trend alert run."""
     return AL.trend_outbox(trend_alert_run(spark, tables_dir, as_of, workspace))
 
 
 def trend_run(spark, tables_dir, as_of=None, workspace=None):
+    """The scheduled trend run: ingest pages fetched up to as_of, then alert on the updated
+    history."""
     as_of = as_of or pages_as_of(spark, tables_dir, "buzz_pages")
     ws = workspace or new_workspace(spark, "trend-run")
     return TJ.trend_run(_t(spark, tables_dir, "buzz_pages"), _history_store(spark, tables_dir, ws),
@@ -248,6 +304,8 @@ def trend_run(spark, tables_dir, as_of=None, workspace=None):
 
 
 def free_agent_page_ingest(spark, tables_dir, workspace=None):
+    """Parse fetched free-agent pages not yet stored and append them to the poll table;
+    returns the new rows."""
     ws = workspace or new_workspace(spark, "agent-ingest")
     polls = sinks.polls_store(spark, f"{ws}/free_agent_polls",
                               [table_location(tables_dir, "free_agent_polls")])
@@ -255,6 +313,8 @@ def free_agent_page_ingest(spark, tables_dir, workspace=None):
 
 
 def free_agent_alert_run(spark, tables_dir, as_of=None, workspace=None):
+    """Alert each league's highly rostered list when someone is new or past the cooldown;
+    returns the alerts."""
     as_of = as_of or polls_as_of(spark, tables_dir)
     ws = workspace or new_workspace(spark, "agent-alerts")
     current = FA.latest_poll(_t(spark, tables_dir, "free_agent_polls"), as_of)
@@ -262,16 +322,20 @@ def free_agent_alert_run(spark, tables_dir, as_of=None, workspace=None):
 
 
 def free_agent_alert_outbox(spark, tables_dir, as_of=None, workspace=None):
+    """One alert message per league for the alerts of a free-agent alert run."""
     return FA.free_agent_outbox(free_agent_alert_run(spark, tables_dir, as_of, workspace))
 
 
 def sent_list_merge(spark, tables_dir, as_of=None, workspace=None):
+    """The saved last-sent list after an alert run: alerting leagues replaced, others kept."""
     ws = workspace or new_workspace(spark, "agent-alerts")
     free_agent_alert_run(spark, tables_dir, as_of, ws)
     return _sent_table(spark, tables_dir, ws).read()
 
 
 def free_agent_run(spark, tables_dir, as_of=None, workspace=None):
+    """The scheduled free-agent run: each league's latest fetched list at as_of, alerted
+    when anyone is due."""
     as_of = as_of or pages_as_of(spark, tables_dir, "agent_pages")
     ws = workspace or new_workspace(spark, "agent-run")
     return FAJ.free_agent_run(_t(spark, tables_dir, "agent_pages"),
@@ -281,43 +345,54 @@ def free_agent_run(spark, tables_dir, as_of=None, workspace=None):
 # ------------------------------------------------------------------ free-agent reports
 
 def highly_rostered_free_agents(spark, tables_dir, min_pct=30):
+    """Every polled free agent rostered in at least min_pct percent of leagues."""
     return FA.highly_rostered(_t(spark, tables_dir, "free_agent_polls"), min_pct)
 
 
 def free_agents_due(spark, tables_dir, as_of=None):
+    """Each highly rostered free agent of the current lists with its last send and status
+    (new, due, cooling)."""
     as_of = as_of or polls_as_of(spark, tables_dir)
     current = FA.latest_poll(_t(spark, tables_dir, "free_agent_polls"), as_of)
     return FA.free_agents_due(current, _t(spark, tables_dir, "sent_lists"), as_of)
 
 
 def free_agent_latest_poll(spark, tables_dir, as_of=None):
+    """Each league's most recent free-agent list at as_of."""
     as_of = as_of or polls_as_of(spark, tables_dir)
     return FA.latest_poll(_t(spark, tables_dir, "free_agent_polls"), as_of)
 
 
 def short_name_collisions(spark, tables_dir):
+    """Short names that stand for more than one player within a league."""
     return FA.short_name_collisions(_t(spark, tables_dir, "free_agent_polls"))
 
 
 def free_agent_alert_replay(spark, tables_dir):
+    """The free-agent alert rule replayed over every poll, the cooldown carried from each send."""
     return FA.alert_replay(_t(spark, tables_dir, "free_agent_polls"))
 
 
 def free_agent_availability_spells(spark, tables_dir):
+    """Runs of consecutive polls during which a highly rostered player stayed available."""
     return FA.availability_spells(_t(spark, tables_dir, "free_agent_polls"))
 
 
 def free_agent_new_arrivals(spark, tables_dir):
+    """Highly rostered players newly available in a league from one poll to the next."""
     return FA.new_arrivals(_t(spark, tables_dir, "free_agent_polls"))
 
 
 def league_daily_summary(spark, tables_dir):
+    """Per league and day: polls, rows and highly rostered players available."""
     return RP.league_daily_summary(_t(spark, tables_dir, "free_agent_polls"))
 
 
 def polls_quality_report(spark, tables_dir):
+    """Per league and day: repeated rows and missing or invalid values in the polls."""
     return RP.polls_quality_report(_t(spark, tables_dir, "free_agent_polls"))
 
 
 def cross_league_availability(spark, tables_dir):
+    """Per day, highly rostered players available in many leagues at once."""
     return FA.cross_league_availability(_t(spark, tables_dir, "free_agent_polls"))
