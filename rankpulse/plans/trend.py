@@ -112,8 +112,8 @@ def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str)
     parsed = H.parse_trend_pages(pages)
     history = store.read()
     affected, kept_stored, kept_late = repair_selection(H.trend_page_vectors(parsed), history)
-    stored_rows = history.select(*HISTORY_COLUMNS).dropDuplicates().join(
-        kept_stored, ["board_id", "time_fetched"], "left_semi")
+    stored_rows = history.select(*HISTORY_COLUMNS).join(
+        kept_stored, ["board_id", "time_fetched"], "left_semi").dropDuplicates()
     late_rows = H.trend_page_rows(parsed).join(kept_late, ["page_id"], "left_semi").select(
         *HISTORY_COLUMNS)
     run = new_run_id()
