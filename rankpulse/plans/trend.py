@@ -6,6 +6,7 @@ trending today → not yet alerted → outbox and ledger is the second (they sha
 """
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,7 +63,8 @@ def board_state(store: PartitionedStore, location: str) -> DataFrame:
 
 
 def save_board_state(state: DataFrame, location: str, run: str) -> None:
-    state.write.mode("errorifexists").parquet(f"{location}/version={run}")
+    """Save a new version, named by write time first so the newest sorts last."""
+    state.write.mode("errorifexists").parquet(f"{location}/version={time.time_ns():020d}-{run}")
 
 
 def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str,
