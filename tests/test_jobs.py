@@ -91,3 +91,17 @@ def test_ingest_in_steps_equals_one_ingest(spark, workdir):
     once = Q.trend_page_ingest(spark, d)
     stepped = store.read_managed()
     assert sorted(map(tuple, stepped.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+def test_late_repair_twice_changes_nothing(spark, workdir):
+    d = tables("sf0.001")
+    from rankpulse.plans.trend import repair_late_pages
+
+    store = sinks.history_store(spark, f"{workdir}/buzz_history")
+    store.append(Q._t(spark, d, "buzz_history"))
+    pages = Q._t(spark, d, "buzz_pages")
+    first = sorted(map(tuple, repair_late_pages(pages, store, workdir).collect()), key=repr)
+    table_after_first = sorted(map(tuple, store.read_managed().collect()), key=repr)
+    second = sorted(map(tuple, repair_late_pages(pages, store, workdir).collect()), key=repr)
+    assert sorted(map(tuple, store.read_managed().collect()), key=repr) == table_after_first
+    assert set(second) <= set(first)
