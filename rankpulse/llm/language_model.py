@@ -183,20 +183,20 @@ def build_levels(counts: DataFrame, nodes: int) -> list[Level]:
     return out
 
 
-def score_documents(docs: DataFrame, training: DataFrame, nodes: int = 1 << 20, common_words: int = 200_000) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame, nodes: int = 1 << 20) -> DataFrame:
     """One row per document: doc_id, n_tokens (words and one end), n_known of them seen in
     training, train_tokens, base_score (a word model with add-one smoothing) and score (the
     partial-matching model), both log10 probabilities of the lower-cased (A-Z) text.
 
-    The ``common_words`` most frequent words are looked up in the tasks; all others are joined
-    with the full counts. Null text counts as empty; repeated rows are scored alike; without
+    Words that make up at least one part in ``nodes`` of the training text are looked up in the
+    tasks; all others are joined with the full counts. Null text counts as empty; repeated rows are scored alike; without
     training documents every byte has probability 1/256; other columns are ignored."""
     spark = docs.sparkSession
     folder = new_workspace(spark, "language-model")
     counts = learn_counts(training, f"{folder}/counts")
     words = counts.where("word is not null").select("word", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
+    common = words.where(F.col("n") * nodes >= n_all).toArrow()
     sent = spark.sparkContext.broadcast({
         "common": dict(zip(common.column("word").to_pylist(), np.log10(common.column("n").to_numpy() + 1.0).tolist())),
         "levels": [(x.codes, x.counts, x.contexts, x.totals) for x in build_levels(counts, nodes)]})
