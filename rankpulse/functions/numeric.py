@@ -8,6 +8,8 @@ rounding boundary. A zero or NULL divisor gives NULL instead of an ANSI error.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rankpulse.functions.time import seconds_between
+
 from rankpulse.schemas import RATE
 
 
@@ -46,7 +48,7 @@ def pct_change(delta, cur) -> Column:
 
 def elapsed_seconds(prev_t, t) -> Column:
     """Whole seconds between two timestamps."""
-    return F.timestamp_diff("SECOND", _col(prev_t), _col(t))
+    return seconds_between(prev_t, t)
 
 
 def minutes_hundredths(seconds) -> Column:

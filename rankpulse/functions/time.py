@@ -36,12 +36,18 @@ def same_day_until(t, as_of: dt.datetime) -> Column:
     return (c >= ts_literal(day_start(as_of))) & (c <= ts_literal(as_of))
 
 
-_EPOCH = dt.datetime(1970, 1, 1)
+def epoch_micros(t) -> Column:
+    """Microseconds since 1970-01-01 of a naive timestamp, read from its own date and clock, so
+    the session time zone and its clock changes play no part."""
+    c = _col(t)
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * 1_000_000
+    return (F.unix_date(F.to_date(c)).cast("long") * 86_400_000_000 + clock
+            + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long"))
 
 
-def epoch_micros(t) -> Column:
-    """Microseconds since 1970-01-01 of a naive timestamp, with no time-zone conversion."""
-    return F.timestamp_diff("MICROSECOND", ts_literal(_EPOCH), _col(t))
+def seconds_between(start, end) -> Column:
+    """Whole seconds from one naive timestamp to another."""
+    return F.call_function("div", epoch_micros(end) - epoch_micros(start), F.lit(1_000_000).cast("long"))
 
 
 def as_instant(t) -> Column:

@@ -9,7 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankpulse.functions.time import calendar_day, day_start, same_day_until, ts_literal
+from rankpulse.functions.time import calendar_day, day_start, same_day_until, seconds_between, ts_literal
 from rankpulse.operators.reports import trend_backtest
 from rankpulse.operators.velocity import qualifying, velocity_between, with_velocity
 from rankpulse.schemas import LEDGER_COLUMNS
@@ -102,7 +102,7 @@ def alert_latency(vel: DataFrame, ledger: DataFrame, max_rank: int = 10,
     fq = F.when(F.col("first_time") <= F.col("time_fetched"), F.col("first_time"))
     return j.select("board_id", "player", F.col("time_fetched").alias("sent_at"),
                     fq.alias("first_qualified"),
-                    F.timestamp_diff("SECOND", fq, F.col("time_fetched")).alias("latency_seconds"))
+                    seconds_between(fq, "time_fetched").alias("latency_seconds"))
 
 
 def repeat_alerts(ledger: DataFrame) -> DataFrame:
@@ -114,6 +114,37 @@ def repeat_alerts(ledger: DataFrame) -> DataFrame:
     return agg.where(F.col("sends") > 1)
 
 
+def alert_outcomes(ledger: DataFrame, history: DataFrame, hours: int = 6) -> DataFrame:
+    """For each alert and each h up to ``hours``: the adds the player gained on the board within h
+    hours of the send, to tune the alert's limits.
+
+    Counters restart at midnight, so a window over midnight adds up the last count of each of its
+    dates, and the count at the send is taken off the first. The gain is NULL when the window has
+    no count, or when the count at the send is needed and there is none."""
+    t, sent = F.col("t"), F.col("sent_at")
+    counts = (history.where("player is not null and adds is not null")
+              .groupBy("board_id", "player", F.col("time_fetched").alias("t")).agg(F.max("adds").alias("count"))
+              .withColumn("date", calendar_day("t")))
+    alerts = clean_ledger(ledger).withColumnRenamed("time_fetched", "sent_at")
+    keys = alerts.columns
+
+    def later(h):
+        return sent + F.make_dt_interval(F.lit(0), F.lit(h))
+
+    dates = F.explode(F.sequence(calendar_day(sent), calendar_day(later(hours))))
+    last = [F.max_by("count", F.when((t > sent) & (t <= later(h)), t)).alias(f"last_{h}") for h in range(1, hours + 1)]
+    daily = (alerts.select("*", dates.alias("date")).join(counts, ["board_id", "player", "date"], "left")
+             .groupBy(*keys, "date").agg(F.max_by("count", F.when(t <= sent, t)).alias("base"), *last))
+    first_day = F.col("date") == calendar_day(sent)
+    totals = daily.groupBy(*keys).agg(F.max("base").alias("base_adds"), *[
+        F.struct(F.lit(h).alias("h"), F.sum(f"last_{h}").alias("total"),
+                 F.coalesce(F.max(first_day & F.col(f"last_{h}").isNotNull()), F.lit(False)).alias("from_base")).alias(f"h_{h}")
+        for h in range(1, hours + 1)])
+    gained = F.col("w.total") - F.when(F.col("w.from_base"), F.col("base_adds")).otherwise(0)
+    return totals.select(*keys, "base_adds", F.explode(F.array(*[f"h_{h}" for h in range(1, hours + 1)])).alias("w")).select(
+        "board_id", "player", "sent_at", "max_buzz_index", "max_daily_apm", "w.h", "base_adds", gained.alias("adds_gained"))
+
+
 # Reference SQL (DuckDB) over views named after the tables; as_of is the latest stored
 # snapshot time, as in the default of the runnable queries.
 _AS_OF = "(SELECT max(time_fetched) AS as_of FROM buzz_history)"

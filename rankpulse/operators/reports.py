@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankpulse.functions.numeric import at_least
-from rankpulse.functions.time import calendar_day
+from rankpulse.functions.time import calendar_day, seconds_between
 from rankpulse.operators.sequence import distinct_rows, distinct_times, with_previous
 from rankpulse.operators.velocity import qualifying, with_velocity
 from rankpulse.schemas import HISTORY_COLUMNS, POLL_COLUMNS
@@ -92,7 +92,7 @@ def polling_gaps(history: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
     """Intervals longer than ``min_gap_seconds`` between consecutive stored snapshots of a board."""
     times = distinct_times(history.select("board_id", "time_fetched"), ["board_id"])
     lagged = with_previous(times, ["board_id"], ["time_fetched"], ["time_fetched"])
-    gap = F.timestamp_diff("SECOND", F.col("prev_time_fetched"), F.col("time_fetched"))
+    gap = seconds_between("prev_time_fetched", "time_fetched")
     return lagged.where(gap > min_gap_seconds).select(
         "board_id", F.col("prev_time_fetched").alias("gap_start"),
         F.col("time_fetched").alias("gap_end"), gap.alias("gap_seconds"))
@@ -331,6 +331,18 @@ def board_health(page_reasons: DataFrame, history: DataFrame) -> DataFrame:
                        "stored_snapshots")])
 
 
+def league_health(page_reasons: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per league and day: fetched free-agent pages, pages without rows by reason, and stored
+    polls, to tell outages and login walls from quiet leagues. Polls written twice count once."""
+    pages = page_reasons.groupBy("league_id", calendar_day("time_fetched").alias("date")).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("reason") == "status").alias("bad_status"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in ("no_html", "no_table", "no_rows")])
+    stored = polls.groupBy("league_id", calendar_day("time_fetched").alias("date")).agg(
+        F.count_distinct("time_fetched").alias("polls"))
+    return pages.join(stored, ["league_id", "date"], "full").na.fill(0)
+
+
 BOARD_HEALTH_SQL = r"""
 WITH p AS (
   SELECT board_id, CAST(time_fetched AS DATE) AS date,

@@ -35,7 +35,7 @@ def ingest_agent_pages(pages: DataFrame, polls: PartitionedStore, workspace: str
     Returns the new rows with their page_id."""
     parsed, rows = page_rows(pages)
     run = new_run_id()
-    write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine/run={run}")
+    write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine", run)
     stored = polls.read().select("league_id", "time_fetched").distinct()
     new = rows.join(stored, ["league_id", "time_fetched"], "left_anti").select(*PAGE_ROW_COLUMNS)
     out = materialize(new, f"{workspace}/runs/{run}/ingested")
@@ -74,7 +74,7 @@ def free_agent_run(pages: DataFrame, sent: VersionedTable, workspace: str, as_of
     alert it when anyone is due."""
     parsed, rows = page_rows(pages)
     run = new_run_id(as_of)
-    write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine/run={run}")
+    write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine", run)
     current = current_lists_from_pages(rows, as_of)
     return run_free_agent_alerts(current.select(*POLL_COLUMNS), sent, workspace, as_of, min_pct, days)
 

@@ -229,6 +229,18 @@ def board_health(spark, tables_dir):
     return RP.board_health(reasons, _t(spark, tables_dir, "buzz_history"))
 
 
+def league_health(spark, tables_dir):
+    """Per league and day: fetched free-agent pages, pages without rows by reason, and polls."""
+    parsed = H.parse_agent_pages(_t(spark, tables_dir, "agent_pages"))
+    reasons = parsed.select("league_id", "time_fetched", H.agent_quarantine_reason(parsed).alias("reason"))
+    return RP.league_health(reasons, _t(spark, tables_dir, "free_agent_polls"))
+
+
+def alert_outcomes(spark, tables_dir, hours=6):
+    """For each trend alert sent, the adds the player gained over the following hours."""
+    return AL.alert_outcomes(_t(spark, tables_dir, "buzz_alerts_sent"), _t(spark, tables_dir, "buzz_history"), hours)
+
+
 def header_drift(spark, tables_dir):
     """Per board and day, the distinct header layouts of the trend table."""
     return RP.header_drift(H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages")))

@@ -79,11 +79,12 @@ def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str
         pages = pages.where(F.col("time_fetched") <= ts_literal(as_of))
     parsed = H.parse_trend_pages(pages)
     run = new_run_id(as_of)
-    write_quarantine(trend_quarantine(parsed), f"{workspace}/quarantine/run={run}")
+    write_quarantine(trend_quarantine(parsed), f"{workspace}/quarantine", run)
     state_loc = f"{workspace}/board_state"
     latest = materialize(board_state(store, state_loc), f"{workspace}/runs/{run}/board_state_before")
     rows = materialize(changed_page_rows(parsed, latest), f"{workspace}/runs/{run}/ingested")
     store.append(rows)
+    fold_into_seeds(rows, f"{workspace}/player_seeds")
     save_board_state(advance_latest(latest, latest_vectors(rows)), state_loc, run)
     return rows
 
@@ -126,31 +127,48 @@ def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str)
         days, ["board_id", "date"], "left_semi").drop("date")
 
 
+def _seed_tables(spark, location: str) -> dict[str, str]:
+    """The newest complete version of each day's seed table, by day."""
+    out = {}
+    for day in sorted(n for n in list_children(spark, location) if n.startswith("day=")):
+        done = [v for v in sorted(list_children(spark, f"{location}/{day}"))
+                if path_exists(spark, f"{location}/{day}/{v}/_SUCCESS")]
+        if done:
+            out[day[4:]] = f"{location}/{day}/{done[-1]}"
+    return out
+
+
+def _write_seeds(seeds: DataFrame, location: str, day: str) -> DataFrame:
+    target = f"{location}/day={day}/version={time.time_ns():020d}"
+    return materialize(seeds, target)
+
+
 def day_seeds(history: DataFrame, location: str, day: dt.date) -> DataFrame:
     """Each player's last observation before ``day``, kept under ``location/day=...``.
 
-    Written once per day and reused by every run of that day. A later day starts from the
+    Written by the first run of a day and reused by the others. A later day starts from the
     newest earlier seed table and reads only the history rows in between, so the runs of a
-    day never scan the whole history. Rows stored late for a day before the newest seed table
-    are not folded in; rebuild the seeds after a repair of older days.
+    day never scan the whole history. Rows stored afterwards for earlier days are folded in by
+    ``fold_into_seeds``.
     """
-    spark = history.sparkSession
-    start = dt.datetime.combine(day, dt.time())
-    target = f"{location}/day={day.isoformat()}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return spark.read.parquet(target)
-    earlier = sorted(n[4:] for n in list_children(spark, location)
-                     if n.startswith("day=") and n[4:] < day.isoformat()
-                     and path_exists(spark, f"{location}/{n}/_SUCCESS"))
-    if earlier:
-        base_day = dt.date.fromisoformat(earlier[-1])
-        base = spark.read.parquet(f"{location}/day={earlier[-1]}")
-        newer = player_seeds(history, start, since=dt.datetime.combine(base_day, dt.time()))
-        seeds = advance_seeds(base, newer)
-    else:
-        seeds = player_seeds(history, start)
-    seeds.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    spark, start = history.sparkSession, dt.datetime.combine(day, dt.time())
+    tables = _seed_tables(spark, location)
+    if day.isoformat() in tables:
+        return spark.read.parquet(tables[day.isoformat()])
+    earlier = [d for d in tables if d < day.isoformat()]
+    if not earlier:
+        return _write_seeds(player_seeds(history, start), location, day.isoformat())
+    newer = player_seeds(history, start, since=dt.datetime.combine(dt.date.fromisoformat(earlier[-1]), dt.time()))
+    return _write_seeds(advance_seeds(spark.read.parquet(tables[earlier[-1]]), newer), location, day.isoformat())
+
+
+def fold_into_seeds(rows: DataFrame, location: str) -> None:
+    """Bring the seed tables of later days up to date with newly stored rows, as new versions."""
+    oldest = rows.agg(F.min("time_fetched")).first()[0]
+    for day, table in _seed_tables(rows.sparkSession, location).items() if oldest else ():
+        if day > oldest.date().isoformat():
+            newer = player_seeds(rows, dt.datetime.combine(dt.date.fromisoformat(day), dt.time()))
+            _write_seeds(advance_seeds(rows.sparkSession.read.parquet(table), newer), location, day)
 
 
 def run_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: str,
@@ -165,8 +183,9 @@ def run_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: st
     sent = ledger.read(since=day_start(as_of), until=as_of)
     alerts = materialize(trend_alerts(vel, sent, as_of, max_rank, min_rate),
                          f"{workspace}/runs/{run}/alerts")
-    write_outbox(trend_outbox(alerts), f"{workspace}/outbox/trend/run={run}")
-    ledger.append(alerts)
+    if not alerts.isEmpty():
+        write_outbox(trend_outbox(alerts), f"{workspace}/outbox/trend/run={run}")
+        ledger.append(alerts)
     return alerts
 
 

@@ -6,7 +6,6 @@ which a cluster points at shared storage; ``ensure_checkpoint_dir`` only fills i
 (local runs and tests).
 """
 
-import os
 import tempfile
 import uuid
 
@@ -94,6 +93,6 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one run's tables and stream state."""
     root = ensure_checkpoint_dir(spark)
     path = f"{root}/rankpulse/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path

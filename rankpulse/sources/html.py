@@ -34,19 +34,6 @@ def _lit(p: str) -> Column:
     return F.lit(p)
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-bound per page. When the scan yields fewer partitions than the session
-    has cores (a small table in one file), spread the pages round-robin first; a scan that is
-    already split (large tables) and a stream are left as they are, with no shuffle."""
-    if pages.isStreaming:
-        return pages
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def evaluated_once(df: DataFrame) -> DataFrame:
     """Pass the rows through a generator (``inline`` of a one-element array). Later filters on
     the parsed columns cannot be pushed below a generator, so Catalyst does not copy the
@@ -126,7 +113,7 @@ def parse_trend_pages(pages: DataFrame) -> DataFrame:
     """
     tables = page_tables(F.col("html"))
     trend = F.get(F.filter(tables, lambda s: has_class_token(s, TREND_TABLE_CLASS)), 0)
-    p = spread_pages(pages).select("page_id", "board_id", "status", "time_fetched",
+    p = pages.select("page_id", "board_id", "status", "time_fetched",
                      F.col("html").isNotNull().alias("has_html"), trend.alias("_table"))
     p = p.select("*", table_rows(F.col("_table")).alias("_trs"))
     headers = F.transform(header_cells(F.get(only_header_rows(F.col("_trs")), 0)),
@@ -210,7 +197,7 @@ def parse_agent_pages(pages: DataFrame) -> DataFrame:
     """Page-level parse of free-agent pages: the first two tables, each with a two-row header
     whose outer row is discarded; body rows are paired by position."""
     tables = page_tables(F.col("html"))
-    p = spread_pages(pages).select("page_id", "league_id", "status", "time_fetched",
+    p = pages.select("page_id", "league_id", "status", "time_fetched",
                      F.col("html").isNotNull().alias("has_html"), tables.alias("_tables"))
     p = p.select("page_id", "league_id", "status", "time_fetched", "has_html",
                  F.coalesce(F.size("_tables"), F.lit(0)).alias("n_tables"),
@@ -275,7 +262,7 @@ def agent_quarantine_reason(parsed: DataFrame) -> Column:
 
 def table_inventory(pages: DataFrame, kind: str, source_col: str) -> DataFrame:
     """Every <table> of every page with HTML: 0-based index, decoded class, number of <tr>."""
-    p = spread_pages(pages).where(F.col("html").isNotNull()).select(
+    p = pages.where(F.col("html").isNotNull()).select(
         "page_id", F.col(source_col).alias("source_id"),
         F.posexplode(page_tables(F.col("html"))).alias("table_index", "_seg"))
     p = p.select("*", table_class(F.col("_seg")).alias("_class"))

@@ -176,8 +176,13 @@ def write_outbox(messages: DataFrame, location: str) -> None:
     messages.select(*cols, F.to_json("body").alias("body")).write.mode("errorifexists").json(location)
 
 
-def write_quarantine(quarantined: DataFrame, location: str) -> None:
-    quarantined.write.mode("append").parquet(location)
+def write_quarantine(quarantined: DataFrame, location: str, run: str) -> None:
+    """Add the pages that are not in the quarantine yet, each kind by its page ids."""
+    spark = quarantined.sparkSession
+    if path_exists(spark, location):
+        known = spark.read.schema(quarantined.schema).parquet(location).select("kind", "page_id")
+        quarantined = quarantined.join(known, ["kind", "page_id"], "left_anti").select(*quarantined.columns)
+    quarantined.write.mode("errorifexists").parquet(f"{location}/run={run}")
 
 
 def read_sent_csv(spark: SparkSession, location: str) -> DataFrame:

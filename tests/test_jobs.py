@@ -27,8 +27,10 @@ def test_trend_alert_run_is_once_per_day(spark, workdir):
     d = tables("sf0.01")
     first = Q.trend_alert_run(spark, d, workspace=workdir)
     n = first.count()
-    assert n == Q.trending_today(spark, d).count() or n > 0
+    assert n > 0
+    outboxes = os.listdir(f"{workdir}/outbox/trend")
     assert Q.trend_alert_run(spark, d, workspace=workdir).count() == 0
+    assert os.listdir(f"{workdir}/outbox/trend") == outboxes
     ledger = sinks.ledger_store(spark, f"{workdir}/buzz_alerts_sent").read_managed()
     assert ledger.count() == n
     assert os.listdir(f"{workdir}/outbox/trend")
@@ -37,8 +39,11 @@ def test_trend_alert_run_is_once_per_day(spark, workdir):
 def test_trend_run_then_rerun(spark, workdir):
     d = tables("sf0.001")
     first = Q.trend_run(spark, d, workspace=workdir)
-    assert first.count() >= 0
+    ledger = sinks.ledger_store(spark, f"{workdir}/buzz_alerts_sent").read_managed()
+    assert ledger.count() == first.count()
+    quarantined = spark.read.parquet(f"{workdir}/quarantine").count()
     assert Q.trend_run(spark, d, workspace=workdir).count() == 0
+    assert spark.read.parquet(f"{workdir}/quarantine").count() == quarantined > 0
 
 
 def test_free_agent_alerts_version_the_sent_list(spark, workdir):
@@ -50,7 +55,8 @@ def test_free_agent_alerts_version_the_sent_list(spark, workdir):
         assert table.versions() == [1]
         assert table.read(0).count() == spark.read.parquet(f"{d}/sent_lists.parquet").count()
     assert Q.free_agent_alert_run(spark, d, workspace=workdir).count() == 0
-    assert Q.free_agent_run(spark, d, workspace=workdir).count() >= 0
+    Q.free_agent_run(spark, d, workspace=workdir)
+    assert Q.free_agent_run(spark, d, workspace=workdir).count() == 0
 
 
 def test_compaction_writes_a_new_partitioned_table(spark, workdir):
