@@ -11,7 +11,8 @@ from rankpulse.operators.free_agents import free_agent_alerts, free_agent_outbox
 from rankpulse.schemas import POLL_COLUMNS
 from rankpulse.sources import html as H
 from rankpulse.sources.sinks import (
-    PartitionedStore, VersionedTable, materialize, new_run_id, write_outbox, write_quarantine,
+    PartitionedStore, VersionedTable, mark_processed, materialize, new_run_id, unprocessed_pages,
+    write_outbox, write_quarantine,
 )
 
 PAGE_ROW_COLUMNS = ["page_id", *POLL_COLUMNS]
@@ -33,13 +34,15 @@ def ingest_agent_pages(pages: DataFrame, polls: PartitionedStore, workspace: str
     """Parse free-agent pages, skip pages whose league and fetch time are already stored,
     append the rest (without page_id) to the poll table and quarantine pages without rows.
     Returns the new rows with their page_id."""
-    parsed, rows = page_rows(pages)
-    run = new_run_id()
+    run, processed = new_run_id(), f"{workspace}/processed/agent"
+    parsed = materialize(H.parse_agent_pages(unprocessed_pages(pages, processed)), f"{workspace}/runs/{run}/parsed")
+    rows = H.agent_page_rows(parsed).select(*PAGE_ROW_COLUMNS)
     write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine", run)
     stored = polls.read().select("league_id", "time_fetched").distinct()
     new = rows.join(stored, ["league_id", "time_fetched"], "left_anti").select(*PAGE_ROW_COLUMNS)
     out = materialize(new, f"{workspace}/runs/{run}/ingested")
     polls.append(out)
+    mark_processed(parsed, processed, run)
     return out
 
 

@@ -21,8 +21,8 @@ from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
 from rankpulse.operators.velocity import VELOCITY_SQL, advance_seeds, player_seeds
 from rankpulse.sources.sinks import (
-    PartitionedStore, list_children, materialize, new_run_id, path_exists, write_outbox,
-    write_quarantine,
+    PartitionedStore, list_children, mark_processed, materialize, new_run_id, path_exists,
+    unprocessed_pages, write_outbox, write_quarantine,
 )
 
 
@@ -72,13 +72,14 @@ def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str
     """Parse fetched board pages (up to as_of), append changed snapshots to the history store
     and quarantine pages without a snapshot. Returns the appended rows.
 
-    Re-running on the same pages appends nothing: a page no newer than its board's latest
-    stored snapshot is never stored again.
+    Each page is parsed once, by the first run that finds it. Should a run break off, the next one
+    takes its pages again, and nothing is stored twice: a page no newer than its board's latest
+    stored snapshot is never stored.
     """
     if as_of is not None:
         pages = pages.where(F.col("time_fetched") <= ts_literal(as_of))
-    parsed = H.parse_trend_pages(pages)
-    run = new_run_id(as_of)
+    run, processed = new_run_id(as_of), f"{workspace}/processed/buzz"
+    parsed = materialize(H.parse_trend_pages(unprocessed_pages(pages, processed)), f"{workspace}/runs/{run}/parsed")
     write_quarantine(trend_quarantine(parsed), f"{workspace}/quarantine", run)
     state_loc = f"{workspace}/board_state"
     latest = materialize(board_state(store, state_loc), f"{workspace}/runs/{run}/board_state_before")
@@ -86,6 +87,7 @@ def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str
     store.append(rows)
     fold_into_seeds(rows, f"{workspace}/player_seeds")
     save_board_state(advance_latest(latest, latest_vectors(rows)), state_loc, run)
+    mark_processed(parsed, processed, run)
     return rows
 
 

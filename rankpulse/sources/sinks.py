@@ -176,6 +176,24 @@ def write_outbox(messages: DataFrame, location: str) -> None:
     messages.select(*cols, F.to_json("body").alias("body")).write.mode("errorifexists").json(location)
 
 
+def unprocessed_pages(pages: DataFrame, location: str) -> DataFrame:
+    """The pages that no finished run has taken in, however late they arrive. Their ids are found
+    from narrow columns, and the oldest of their times limits what is read of the wide ones."""
+    spark = pages.sparkSession
+    if not path_exists(spark, location):
+        return pages
+    done = spark.read.parquet(location).select("page_id")
+    oldest = pages.select("page_id", "time_fetched").join(done, "page_id", "left_anti").agg(F.min("time_fetched")).first()[0]
+    if oldest is None:
+        return pages.where(F.lit(False))
+    return _time_range(pages, oldest, None).join(done, "page_id", "left_anti").select(*pages.columns)
+
+
+def mark_processed(parsed: DataFrame, location: str, run: str) -> None:
+    """Record the pages of a run, once everything else of it is written."""
+    parsed.select("page_id").write.mode("errorifexists").parquet(f"{location}/run={run}")
+
+
 def write_quarantine(quarantined: DataFrame, location: str, run: str) -> None:
     """Add the pages that are not in the quarantine yet, each kind by its page ids."""
     spark = quarantined.sparkSession

@@ -21,6 +21,8 @@ def test_trend_ingest_rerun_appends_nothing(spark, workdir):
     assert store.read_managed().count() == first.count()
     assert any(n.startswith("fetch_date=") for n in os.listdir(f"{workdir}/buzz_history"))
     assert os.listdir(f"{workdir}/quarantine")
+    parsed = [spark.read.parquet(f"{workdir}/runs/{run}/parsed").count() for run in os.listdir(f"{workdir}/runs")]
+    assert sorted(parsed) == [0, spark.read.parquet(f"{d}/buzz_pages.parquet").count()]  # each page once
 
 
 def test_trend_alert_run_is_once_per_day(spark, workdir):
