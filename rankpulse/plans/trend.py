@@ -125,6 +125,7 @@ def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str)
     out = materialize(stored_rows.unionByName(late_rows), f"{workspace}/runs/{run}/repaired")
     days = materialize(affected, f"{workspace}/runs/{run}/affected_days")
     store.replace_partitions(out)
+    fold_into_seeds(out, f"{workspace}/player_seeds")
     return store.read_managed().withColumn("date", F.to_date("time_fetched")).join(
         days, ["board_id", "date"], "left_semi").drop("date")
 
