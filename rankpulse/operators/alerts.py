@@ -9,12 +9,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankpulse.functions.time import calendar_day, day_start, same_day_until, seconds_between, ts_literal
+from rankpulse.functions.time import calendar_day, day_start, epoch_micros, same_day_until, seconds_between, ts_literal
 from rankpulse.operators.reports import trend_backtest
 from rankpulse.operators.velocity import qualifying, velocity_between, with_velocity
 from rankpulse.schemas import LEDGER_COLUMNS
 
 TREND_ALERT_COLUMNS = ["board_id", "player", "max_buzz_index", "max_daily_adds", "max_daily_apm"]
+SWEEP_RANKS, SWEEP_RATES = (5, 10, 20), (5, 10, 25, 50)  # alert limits worth comparing
 
 
 def trending_today(vel: DataFrame, as_of: dt.datetime, max_rank: int = 10,
@@ -145,6 +146,55 @@ def alert_outcomes(ledger: DataFrame, history: DataFrame, hours: int = 6) -> Dat
         "board_id", "player", "sent_at", "max_buzz_index", "max_daily_apm", "w.h", "base_adds", gained.alias("adds_gained"))
 
 
+def missed_alerts(vel: DataFrame, ledger: DataFrame, as_of: dt.datetime, last_sent: dt.datetime | None,
+                  max_rank: int = 10, min_rate: float = 10) -> DataFrame:
+    """The alerts that the scheduled runs after ``last_sent`` and up to as_of would have sent.
+
+    Runs start every five minutes from 05:00 to 23:55. A row is first seen by the run at or after
+    its time; a player is alerted by the first run of the day that sees a qualifying row, with
+    the maxima known then. ``vel`` must hold the rows from last_sent's date on.
+    """
+    every, first, last = 300, 5 * 3600, 23 * 3600 + 55 * 60
+    midnight = calendar_day("time_fetched").cast("timestamp_ntz")
+    clock = (epoch_micros("time_fetched") - epoch_micros(midnight)) / 1_000_000
+    seen = F.greatest(F.ceil(clock / every) * every, F.lit(first).cast("long"))
+    if last_sent is not None:
+        missed = (last_sent - day_start(last_sent)).seconds // every * every + every
+        seen = F.when(calendar_day("time_fetched") == F.lit(last_sent.date()), F.greatest(seen, F.lit(missed).cast("long"))).otherwise(seen)
+        vel = vel.where(F.col("time_fetched") >= ts_literal(day_start(last_sent)))
+    rows = qualifying(vel, max_rank, min_rate).withColumn("seen", seen).where(F.col("seen") <= last)
+    run = midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.col("seen"))
+    maxima = {"max_buzz_index": "buzz_index", "max_daily_adds": "adds", "max_daily_apm": "adds_per_minute"}
+    per_run = rows.groupBy("board_id", "player", run.alias("run")).agg(*[F.max(c).alias(name) for name, c in maxima.items()])
+    firsts = per_run.where(F.col("run") <= ts_literal(as_of)).groupBy("board_id", "player", calendar_day("run").alias("date")).agg(
+        F.min_by(F.struct("run", *maxima), "run").alias("a"))
+    sent = ledger.where(F.col("player").isNotNull()).select("board_id", "player", calendar_day("time_fetched").alias("date"))
+    return firsts.join(sent, ["board_id", "player", "date"], "left_anti").select(
+        "board_id", "player", *[f"a.{name}" for name in maxima], F.col("a.run").alias("time_fetched"))
+
+
+def threshold_alerts(vel: DataFrame, ranks=SWEEP_RANKS, rates=SWEEP_RATES) -> DataFrame:
+    """The alerts that each pair of limits would have sent, from one pass over the rates."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("max_rank"), F.lit(r).alias("min_rate")) for k in ranks for r in rates]))
+    rows = qualifying(vel, max(ranks), min(rates)).select(
+        "board_id", "player", "buzz_index", "adds_per_minute", "time_fetched", pairs.alias("p"))
+    met = (F.col("buzz_index") <= F.col("p.max_rank")) & (F.col("adds_per_minute") >= F.col("p.min_rate"))
+    return rows.where(met).groupBy("p.max_rank", "p.min_rate", "board_id", "player", calendar_day("time_fetched").alias("date")).agg(
+        F.min("time_fetched").alias("sent_at"))
+
+
+def threshold_sweep(alerts: DataFrame, history: DataFrame, hours: int = 6, ranks=SWEEP_RANKS, rates=SWEEP_RATES) -> DataFrame:
+    """Per pair of limits: its alerts (see ``threshold_alerts``), the board-days that have any, and
+    the mean number of adds that the alerted players gained over the following hours."""
+    sends = alerts.select("board_id", "player", F.col("sent_at").alias("time_fetched")).distinct()
+    sends = sends.withColumns({c: F.lit(None).cast("long") for c in ("max_buzz_index", "max_daily_adds", "max_daily_apm")})
+    gains = alert_outcomes(sends, history, hours).where(F.col("h") == hours).select("board_id", "player", "sent_at", "adds_gained")
+    found = alerts.join(gains, ["board_id", "player", "sent_at"], "left").groupBy("max_rank", "min_rate").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_distinct("board_id", "date").alias("board_days"), F.avg("adds_gained").alias("mean_gain"))
+    pairs = alerts.sparkSession.createDataFrame([(k, r) for k in ranks for r in rates], "max_rank int, min_rate int")
+    return pairs.join(found, ["max_rank", "min_rate"], "left").fillna(0, ["alerts", "board_days"])
+
+
 # Reference SQL (DuckDB) over views named after the tables; as_of is the latest stored
 # snapshot time, as in the default of the runnable queries.
 _AS_OF = "(SELECT max(time_fetched) AS as_of FROM buzz_history)"

@@ -4,6 +4,8 @@ Ranks are SQL RANK(): 1 + the number of strictly greater values, NULL after ever
 sharing a rank. ``rank() <= k`` plans as a WindowGroupLimit, which also trims map-side.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from rankpulse.functions.time import calendar_day
 from rankpulse.operators.velocity import with_velocity
 
 
+PEAK_COLUMNS = ["board_id", "player", "daily_max_adds_per_minute", "date", "daily_rank", "time_fetched"]
+
+
 def daily_max(df: DataFrame, measure: str, out: str, keys=("board_id",)) -> DataFrame:
     """Largest ``measure`` per source key, player and calendar day (NULLs ignored)."""
     return (df.withColumn("date", calendar_day("time_fetched"))
@@ -40,33 +45,32 @@ def daily_top_adds(history: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_day(daily_adds_standings(history), k)
 
 
-def peak_time_join(ranked: DataFrame, vel: DataFrame, same_day: bool = False) -> DataFrame:
-    """Recover when each kept peak rate was observed: every velocity row of the same board and
-    player whose rate equals the peak, on any day (or only that day with ``same_day``).
+def daily_peak_rate(vel: DataFrame, k: int = 10) -> DataFrame:
+    """Daily leaderboard per board by peak adds-per-minute, with every time that rate was observed:
+    a peak seen on another day also matches. Entries whose maximum is NULL match nothing.
 
-    The ranked side is at most k rows per board-day; adaptive execution broadcasts it when its
-    measured size allows and shuffles both sides otherwise.
+    ``vel`` is read twice, so pass rates that are already stored. The ranked side is at most k
+    rows per board-day; adaptive execution broadcasts it when its measured size allows.
     """
-    v = vel.select("board_id", "player", F.col("adds_per_minute").alias("daily_max_adds_per_minute"),
-                   "time_fetched")
-    keys = ["board_id", "player", "daily_max_adds_per_minute"]
-    if same_day:
-        v = v.withColumn("date", calendar_day("time_fetched"))
-        keys.append("date")
-    return ranked.join(v, keys, "inner")
+    peaks = daily_max(vel, "adds_per_minute", "daily_max_adds_per_minute")
+    ranked = top_k_per_day(daily_rank(peaks, "daily_max_adds_per_minute"), k)
+    seen = vel.select("board_id", "player", F.col("adds_per_minute").alias("daily_max_adds_per_minute"), "time_fetched")
+    return ranked.join(seen, ["board_id", "player", "daily_max_adds_per_minute"]).select(*PEAK_COLUMNS)
 
 
-def daily_peak_rate(vel: DataFrame, k: int = 10, same_day: bool = False) -> DataFrame:
-    """Daily leaderboard per board by peak adds-per-minute, with every time the peak occurred.
+def daily_peak_rate_same_day(vel: DataFrame, k: int = 10) -> DataFrame:
+    """The leaderboard by peak adds-per-minute with the times of the peak on its own day.
 
-    Without ``same_day`` a peak value seen on another day also matches, as in the original
-    report; entries whose maximum is NULL match nothing.
+    A player's peak carries its times along, so nothing is joined; they are at most the player's
+    rows of that day.
     """
-    peaks = daily_max(vel, "adds_per_minute", "daily_max_adds_per_minute")
+    rates = vel.select("board_id", "player", calendar_day("time_fetched").alias("date"), "adds_per_minute", "time_fetched")
+    keys = ["board_id", "date", "player"]
+    times = rates.repartition(*keys).groupBy(*keys, "adds_per_minute").agg(F.collect_list("time_fetched").alias("times"))
+    peaks = times.groupBy(*keys).agg(F.max("adds_per_minute").alias("daily_max_adds_per_minute"),
+                                     F.max_by("times", "adds_per_minute").alias("times"))
     ranked = top_k_per_day(daily_rank(peaks, "daily_max_adds_per_minute"), k)
-    joined = peak_time_join(ranked, vel, same_day)
-    return joined.select("board_id", "player", "daily_max_adds_per_minute", "date", "daily_rank",
-                         "time_fetched")
+    return ranked.where(F.col("daily_max_adds_per_minute").isNotNull()).withColumn("time_fetched", F.explode("times")).select(*PEAK_COLUMNS)
 
 
 def global_daily_peak_rate(vel: DataFrame, k: int = 10) -> DataFrame:
@@ -90,6 +94,32 @@ def report_order(df: DataFrame, *cols: str) -> DataFrame:
     return df.orderBy(*[F.col(c).desc_nulls_last() for c in cols], F.col("player").asc())
 
 
+def report_lines(today: DataFrame, top_adds: DataFrame, peak_rate: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The three reports of every board as numbered lines in reading order: players trending today
+    by adds, then rate; the adds leaderboard by date, then adds; the rate leaderboard by rate."""
+    none, long, rate = F.lit(None), "long", "decimal(18,2)"
+
+    def lines(df, report, date, position, adds, per_minute, time, *order):
+        return df.select("board_id", F.lit(report).alias("report"), date.cast("date").alias("date"), "player",
+                         F.col(position).cast(long).alias("position"), adds.cast(long).alias("adds"),
+                         per_minute.cast(rate).alias("adds_per_minute"), time.cast("timestamp_ntz").alias("time_fetched"),
+                         F.struct(*[c.cast("decimal(38,2)").alias(f"by_{i}") for i, c in enumerate(order)]).alias("order"))
+
+    c = F.col
+    parts = [
+        lines(today, "today", F.lit(as_of.date() if as_of else None), "max_buzz_index", c("max_daily_adds"), c("max_daily_apm"), none,
+              c("max_daily_adds"), c("max_daily_apm")),
+        lines(top_adds, "top_adds", c("date"), "daily_rank", c("max_adds"), none, none, F.unix_date("date"), c("max_adds")),
+        lines(peak_rate, "peak_rate", c("date"), "daily_rank", none, c("daily_max_adds_per_minute"), c("time_fetched"),
+              c("daily_max_adds_per_minute"), F.lit(0)),
+    ]
+    w = Window.partitionBy("board_id", "report").orderBy(
+        F.desc_nulls_last("order.by_0"), F.desc_nulls_last("order.by_1"), F.desc("date"), "player", "time_fetched")
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(
+        "board_id", "report", F.row_number().over(w).cast(long).alias("line"), "date", "player", "position", "adds",
+        "adds_per_minute", "time_fetched")
+
+
 # Reference SQL (DuckDB) over a view named buzz_history.
 DAILY_ADDS_STANDINGS_SQL = """
 WITH m AS (SELECT board_id, CAST(time_fetched AS DATE) AS date, player, max(adds) AS max_adds

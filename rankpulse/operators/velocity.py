@@ -14,7 +14,6 @@ import datetime as dt
 
 from rankpulse.functions.time import ts_literal
 from rankpulse.operators.sequence import DAY_COLUMN, distinct_rows, last_before, with_previous
-from rankpulse.schemas import HISTORY_COLUMNS
 
 VELOCITY_COLUMNS = [
     "board_id", "player", "buzz_index", "adds", "prev_adds", "adds_since_last_fetch",
@@ -31,7 +30,8 @@ def clean_history(history: DataFrame) -> DataFrame:
     """
     # board_id is never NULL in stored history; stating it keeps every branch's scan identical
     # (joins on the key would otherwise add it to one branch only), so the shuffle is reused.
-    h = history.select(*HISTORY_COLUMNS).where(
+    # Rows equal in board, position and time are copies, so no other column is shuffled.
+    h = history.select("board_id", "buzz_index", "player", "adds", "time_fetched").where(
         F.col("player").isNotNull() & F.col("board_id").isNotNull() & F.col("time_fetched").isNotNull())
     h = h.withColumn(DAY_COLUMN, calendar_day("time_fetched"))
     return distinct_rows(h, ["board_id", "player", DAY_COLUMN])
@@ -114,12 +114,13 @@ def qualifying(vel: DataFrame, max_rank: int = 10, min_rate: float = 10) -> Data
 def rank_movers(history: DataFrame) -> DataFrame:
     """How far each stored row's player moved since their previous observation on the board;
     climbing is positive."""
-    lagged = previous_observation(clean_history(history))
-    return lagged.select(
-        "board_id", "player", "time_fetched", "buzz_index", "prev_buzz_index",
-        "prev_time_fetched",
-        (F.col("prev_buzz_index") - F.col("buzz_index")).alias("rank_change"),
-    )
+    return moves(previous_observation(clean_history(history)))
+
+
+def moves(lagged: DataFrame) -> DataFrame:
+    """The rank_movers columns from rows carrying their predecessor (batch or stream)."""
+    return lagged.select("board_id", "player", "time_fetched", "buzz_index", "prev_buzz_index", "prev_time_fetched",
+                         (F.col("prev_buzz_index") - F.col("buzz_index")).alias("rank_change"))
 
 
 # Reference SQL (DuckDB) over a view named buzz_history. Rounding uses integers: n / d to two

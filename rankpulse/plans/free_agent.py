@@ -11,7 +11,7 @@ from rankpulse.operators.free_agents import free_agent_alerts, free_agent_outbox
 from rankpulse.schemas import POLL_COLUMNS
 from rankpulse.sources import html as H
 from rankpulse.sources.sinks import (
-    PartitionedStore, VersionedTable, mark_processed, materialize, new_run_id, unprocessed_pages,
+    PartitionedStore, VersionedTable, mark_processed, materialize, new_run_id, read_sent_lists, unprocessed_pages,
     write_outbox, write_quarantine,
 )
 
@@ -30,9 +30,10 @@ def page_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, H.agent_page_rows(parsed).select(*PAGE_ROW_COLUMNS)
 
 
-def ingest_agent_pages(pages: DataFrame, polls: PartitionedStore, workspace: str) -> DataFrame:
+def ingest_agent_pages(pages: DataFrame, polls: PartitionedStore, workspace: str, one_per_time: bool = False) -> DataFrame:
     """Parse free-agent pages, skip pages whose league and fetch time are already stored,
     append the rest (without page_id) to the poll table and quarantine pages without rows.
+    Of several new pages of one league and time, ``one_per_time`` takes only the first by page_id.
     Returns the new rows with their page_id."""
     run, processed = new_run_id(), f"{workspace}/processed/agent"
     parsed = materialize(H.parse_agent_pages(unprocessed_pages(pages, processed)), f"{workspace}/runs/{run}/parsed")
@@ -40,12 +41,23 @@ def ingest_agent_pages(pages: DataFrame, polls: PartitionedStore, workspace: str
     write_quarantine(agent_quarantine(parsed), f"{workspace}/quarantine", run)
     stored = polls.read().select("league_id", "time_fetched").distinct()
     new = rows.join(stored, ["league_id", "time_fetched"], "left_anti").select(*PAGE_ROW_COLUMNS)
+    if one_per_time:
+        first = new.groupBy("league_id", "time_fetched").agg(F.min("page_id").alias("page_id")).select("page_id")
+        new = new.join(first, "page_id", "left_semi")
     out = materialize(new, f"{workspace}/runs/{run}/ingested")
     polls.append(out)
     mark_processed(parsed, processed, run)
     return out
 
 
+def import_sent_lists(location: str, sent: VersionedTable) -> DataFrame:
+    """Take over CSV lists of sent free agents as the first version of the sent list, so that the
+    next alert run repeats no recent alert. A league without a list counts as never sent."""
+    if sent.versions():
+        raise ValueError(f"a sent list is already saved under {sent.location}")
+    return sent.read(sent.write_new_version(read_sent_lists(sent.spark, location)))
+
+
 def run_free_agent_alerts(current: DataFrame, sent: VersionedTable, workspace: str,
                           as_of: dt.datetime, min_pct: float = 30, days: int = 7) -> DataFrame:
     """Alert each league's full over-threshold list when someone is due; write one outbox

@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankpulse.operators import alerts as AL
+from rankpulse.operators import forecast as FC
 from rankpulse.operators import free_agents as FA
 from rankpulse.operators import leaderboards as LB
+from rankpulse.operators import pickups as PU
 from rankpulse.operators import reports as RP
 from rankpulse.operators import snapshots as SN
+from rankpulse.operators.velocity import qualifying
 from rankpulse.operators.velocity import rank_movers as _rank_movers
 from rankpulse.operators.velocity import velocity as _velocity
+from rankpulse.plans import catalog as CAT
 from rankpulse.plans import free_agent as FAJ
+from rankpulse.plans import pickups as PJ
 from rankpulse.plans import trend as TJ
 from rankpulse.session import new_workspace
 from rankpulse.sources import html as H
@@ -85,15 +90,47 @@ def daily_adds_standings(spark, tables_dir):
     return LB.daily_adds_standings(_t(spark, tables_dir, "buzz_history"))
 
 
-def daily_peak_rate(spark, tables_dir, k=10):
+def _saved_rates(spark, tables_dir, workspace) -> DataFrame:
+    """The rates that leaderboards need, computed once and written, since they are read twice."""
+    rates = velocity(spark, tables_dir).select("board_id", "player", "adds_per_minute", "time_fetched")
+    return sinks.materialize(rates, f"{workspace or new_workspace(spark, 'rates')}/rates")
+
+
+def daily_peak_rate(spark, tables_dir, k=10, workspace=None):
     """Daily leaderboard per board by peak adds per minute, with every time that peak value
     was seen (on any day)."""
-    return LB.daily_peak_rate(velocity(spark, tables_dir), k)
+    return LB.daily_peak_rate(_saved_rates(spark, tables_dir, workspace), k)
 
 
 def daily_peak_rate_same_day(spark, tables_dir, k=10):
     """The daily peak-rate leaderboard with peak times matched only on the same day."""
-    return LB.daily_peak_rate(velocity(spark, tables_dir), k, same_day=True)
+    return LB.daily_peak_rate_same_day(velocity(spark, tables_dir), k)
+
+
+def trend_report(spark, tables_dir, as_of=None, k=10, workspace=None):
+    """The printable report of every board: players trending today and both daily leaderboards, as
+    numbered lines. They are also written as text, one file per board and report."""
+    as_of = as_of or trend_as_of(spark, tables_dir)
+    ws = workspace or new_workspace(spark, "trend-report")
+    today = trending_today(spark, tables_dir, as_of) if as_of else AL.trending_today(velocity(spark, tables_dir), dt.datetime.min)
+    lines = LB.report_lines(today, daily_top_adds(spark, tables_dir, k), daily_peak_rate(spark, tables_dir, k, ws), as_of)
+    lines = sinks.materialize(lines, f"{ws}/lines")
+    sinks.write_report(lines, f"{ws}/report")
+    return lines
+
+
+def report_sql(spark, tables_dir, statement=CAT.BOTH_LEADERBOARDS_SQL, as_of=None):
+    """A user's own SQL over the stored tables and the views velocity, trending_today,
+    daily_top_adds and daily_peak_rate. By default: who is on both daily leaderboards."""
+    CAT.register_tables(spark, tables_dir)
+    history = spark.table("buzz_history")
+    CAT.register_views(history, as_of or latest_time(history))
+    return spark.sql(statement)
+
+
+def end_of_day_forecast(spark, tables_dir):
+    """At noon of each day, how many adds each listed player will have by its end."""
+    return FC.end_of_day_forecast(_t(spark, tables_dir, "buzz_history"))
 
 
 def global_daily_peak_rate(spark, tables_dir, k=10):
@@ -162,6 +199,21 @@ def trend_alert_backtest(spark, tables_dir):
     return RP.trend_backtest(velocity(spark, tables_dir))
 
 
+def trend_threshold_sweep(spark, tables_dir, workspace=None):
+    """How many trend alerts each choice of limits would have sent, and how many adds the alerted
+    players gained in the six hours after."""
+    loosest = qualifying(velocity(spark, tables_dir), max(AL.SWEEP_RANKS), min(AL.SWEEP_RATES))
+    rates = sinks.materialize(loosest, f"{workspace or new_workspace(spark, 'threshold-sweep')}/rates")
+    return AL.threshold_sweep(AL.threshold_alerts(rates), _t(spark, tables_dir, "buzz_history"))
+
+
+def trending_pickups(spark, tables_dir):
+    """For every player who started trending, the leagues in which they were a free agent then."""
+    history = _t(spark, tables_dir, "buzz_history")
+    cells = PU.trending_cells(trend_alert_backtest(spark, tables_dir), history)
+    return PU.trending_pickups(cells, _t(spark, tables_dir, "free_agent_polls"), latest_time(history))
+
+
 def cross_board_trending(spark, tables_dir):
     """Players trending on several boards the same day: boards, peak rate, first time."""
     return RP.cross_board_trending(velocity(spark, tables_dir))
@@ -253,6 +305,10 @@ def _history_store(spark, tables_dir, ws):
                                [table_location(tables_dir, "buzz_history")])
 
 
+def _polls_store(spark, tables_dir, ws):
+    return sinks.polls_store(spark, f"{ws}/free_agent_polls", [table_location(tables_dir, "free_agent_polls")])
+
+
 def _ledger_store(spark, tables_dir, ws):
     return sinks.ledger_store(spark, f"{ws}/buzz_alerts_sent",
                               [table_location(tables_dir, "buzz_alerts_sent")])
@@ -284,12 +340,9 @@ def history_compaction(spark, tables_dir, workspace=None):
 
 
 def history_late_repair(spark, tables_dir, workspace=None):
-    """Imports the stored history into a managed table partitioned by day and board, then
-    replaces the board-days that receive late pages."""
+    """Fold late pages into the stored history; only the days they belong to are rewritten."""
     ws = workspace or new_workspace(spark, "history-repair")
-    store = sinks.history_store(spark, f"{ws}/buzz_history")
-    store.append(_t(spark, tables_dir, "buzz_history"))
-    return TJ.repair_late_pages(_t(spark, tables_dir, "buzz_pages"), store, ws)
+    return TJ.repair_late_pages(_t(spark, tables_dir, "buzz_pages"), _history_store(spark, tables_dir, ws), ws)
 
 
 def trend_alert_run(spark, tables_dir, as_of=None, workspace=None):
@@ -306,6 +359,22 @@ def trend_alert_outbox(spark, tables_dir, as_of=None, workspace=None):
     return AL.trend_outbox(trend_alert_run(spark, tables_dir, as_of, workspace))
 
 
+def trend_alert_catch_up(spark, tables_dir, as_of=None, workspace=None):
+    """The alerts that every scheduled run missed since the ledger's latest send, recorded and sent."""
+    as_of = as_of or trend_as_of(spark, tables_dir) or dt.datetime.min
+    ws = workspace or new_workspace(spark, "trend-catch-up")
+    return TJ.catch_up_trend_alerts(_t(spark, tables_dir, "buzz_history"), _ledger_store(spark, tables_dir, ws), ws, as_of)
+
+
+def pickup_run(spark, tables_dir, as_of=None, workspace=None):
+    """The scheduled pickup run: take in new pages, then tell each league which players trending
+    today are free agents there."""
+    as_of = as_of or pages_as_of(spark, tables_dir, "buzz_pages")
+    ws = workspace or new_workspace(spark, "pickup-run")
+    return PJ.pickup_run(_t(spark, tables_dir, "buzz_pages"), _t(spark, tables_dir, "agent_pages"),
+                         _history_store(spark, tables_dir, ws), _polls_store(spark, tables_dir, ws), ws, as_of)
+
+
 def trend_run(spark, tables_dir, as_of=None, workspace=None):
     """The scheduled trend run: ingest pages fetched up to as_of, then alert on the updated
     history."""
@@ -319,9 +388,7 @@ def free_agent_page_ingest(spark, tables_dir, workspace=None):
     """Parse fetched free-agent pages not yet stored and append them to the poll table;
     returns the new rows."""
     ws = workspace or new_workspace(spark, "agent-ingest")
-    polls = sinks.polls_store(spark, f"{ws}/free_agent_polls",
-                              [table_location(tables_dir, "free_agent_polls")])
-    return FAJ.ingest_agent_pages(_t(spark, tables_dir, "agent_pages"), polls, ws)
+    return FAJ.ingest_agent_pages(_t(spark, tables_dir, "agent_pages"), _polls_store(spark, tables_dir, ws), ws)
 
 
 def free_agent_alert_run(spark, tables_dir, as_of=None, workspace=None):

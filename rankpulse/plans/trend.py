@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions.time import day_start, ts_literal
 
-from rankpulse.operators.alerts import trend_alerts, trend_outbox, velocity_today
+from rankpulse.operators.alerts import missed_alerts, trend_alerts, trend_outbox, velocity_today
 from rankpulse.operators.snapshots import (
     advance_latest, compact_history, keep_changed_pages, latest_vectors, repair_selection,
 )
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
-from rankpulse.operators.velocity import VELOCITY_SQL, advance_seeds, player_seeds
+from rankpulse.operators.velocity import VELOCITY_SQL, advance_seeds, player_seeds, velocity, velocity_between
+from rankpulse.sources.tables import latest_time
 from rankpulse.sources.sinks import (
     PartitionedStore, list_children, mark_processed, materialize, new_run_id, path_exists,
-    unprocessed_pages, write_outbox, write_quarantine,
+    unprocessed_pages, write_days, write_outbox, write_quarantine, written_at,
 )
 
 
+FILES_PER_DAY = 8  # when a job writes whole days of history
+
+
 def trend_quarantine(parsed: DataFrame) -> DataFrame:
     """Board pages that yield no snapshot, with the first reason that applies."""
     reason = H.trend_quarantine_reason(parsed)
@@ -45,21 +49,18 @@ def changed_page_rows(parsed: DataFrame, latest: DataFrame | None) -> DataFrame:
 def board_state(store: PartitionedStore, location: str) -> DataFrame:
     """Each board's latest stored snapshot, without scanning all of history.
 
-    The newest saved state is brought up to date with the stored rows newer than its oldest
-    board time (a read that prunes day folders); with no saved state, the whole history is
-    read once. Being refreshed from the store itself, a state saved before a crash can only
-    be behind, never wrong.
+    The newest saved state is brought up to date with the files of the store that were written
+    since, so a board that stopped long ago adds nothing to read, and a state saved before a crash
+    can only be behind, never wrong. With no saved state, the whole history is read once.
     """
     spark = store.spark
     versions = sorted(n for n in list_children(spark, location) if n.startswith("version=")
                       and path_exists(spark, f"{location}/{n}/_SUCCESS"))
     if not versions:
         return latest_vectors(store.read())
-    saved = spark.read.parquet(f"{location}/{versions[-1]}")
-    oldest = saved.agg(F.min("time_fetched")).first()[0]
-    if oldest is None:
-        return latest_vectors(store.read())
-    return advance_latest(saved, latest_vectors(store.read(since=oldest)))
+    saved = f"{location}/{versions[-1]}"
+    newer = store.read(written_since=written_at(spark, f"{saved}/_SUCCESS"))
+    return advance_latest(spark.read.parquet(saved), latest_vectors(newer))
 
 
 def save_board_state(state: DataFrame, location: str, run: str) -> None:
@@ -94,40 +95,39 @@ def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str
 def backfill_history(pages: DataFrame, location: str) -> DataFrame:
     """Build a history table from scratch out of fetched pages: each board's first snapshot
     and every snapshot whose adds vector differs from the one before. Returns what it wrote."""
-    parsed = H.parse_trend_pages(pages)
-    rows = changed_page_rows(parsed, None)
-    (rows.withColumn("fetch_date", F.to_date("time_fetched"))
-         .write.mode("errorifexists").partitionBy("fetch_date").parquet(location))
-    return rows.sparkSession.read.parquet(location).select(*HISTORY_COLUMNS)
+    write_days(changed_page_rows(H.parse_trend_pages(pages), None), location, FILES_PER_DAY)
+    return pages.sparkSession.read.parquet(location).select(*HISTORY_COLUMNS)
 
 
 def compact_history_table(history: DataFrame, location: str) -> DataFrame:
     """Write history without repeated rows and unchanged snapshots as a new table, partitioned
     by fetch date; the input is untouched. Returns what it wrote."""
-    rows = compact_history(history)
-    (rows.withColumn("fetch_date", F.to_date("time_fetched"))
-         .write.mode("errorifexists").partitionBy("fetch_date").parquet(location))
+    write_days(compact_history(history), location, FILES_PER_DAY)
     return history.sparkSession.read.parquet(location).select(*HISTORY_COLUMNS)
 
 
 def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str) -> DataFrame:
-    """Fold late page snapshots into the board-days they belong to: on every affected day,
-    keep the stored and late snapshots that differ from their predecessor in the merged order,
-    and replace just those board-day partitions. Returns the rows of the affected days."""
-    parsed = H.parse_trend_pages(pages)
-    history = store.read()
-    affected, kept_stored, kept_late = repair_selection(H.trend_page_vectors(parsed), history)
-    stored_rows = history.select(*HISTORY_COLUMNS).join(
-        kept_stored, ["board_id", "time_fetched"], "left_semi").dropDuplicates()
-    late_rows = H.trend_page_rows(parsed).join(kept_late, ["page_id"], "left_semi").select(
-        *HISTORY_COLUMNS)
-    run = new_run_id()
-    out = materialize(stored_rows.unionByName(late_rows), f"{workspace}/runs/{run}/repaired")
-    days = materialize(affected, f"{workspace}/runs/{run}/affected_days")
-    store.replace_partitions(out)
+    """Fold late page snapshots into the board-days they belong to: on every affected day, keep
+    the stored and late snapshots that differ from their predecessor in the merged order. Only
+    the days with late snapshots are rewritten, other boards' rows unchanged. Returns the rows of
+    the affected board-days."""
+    run = f"{workspace}/runs/{new_run_id()}"
+    parsed = materialize(H.with_adds_vector(H.parse_trend_pages(pages)), f"{run}/parsed")
+    affected, kept_stored, kept_late = repair_selection(
+        parsed.select("page_id", "board_id", "time_fetched", "adds_vector"), store.read())
+    days = materialize(affected, f"{run}/affected_days")
+    span = days.agg(F.min("date"), F.max("date")).first()
+    if span[0] is None:
+        return days.sparkSession.createDataFrame([], store.schema)
+    stored = store.read(dt.datetime.combine(span[0], dt.time()), dt.datetime.combine(span[1], dt.time.max))
+    stored = stored.withColumn("date", F.to_date("time_fetched")).join(days.select("date").distinct(), "date", "left_semi")
+    others = stored.join(days, ["board_id", "date"], "left_anti").select(*HISTORY_COLUMNS)
+    kept = stored.join(kept_stored, ["board_id", "time_fetched"], "left_semi").select(*HISTORY_COLUMNS).dropDuplicates()
+    late = H.trend_page_rows(parsed.join(kept_late, "page_id", "left_semi").drop("adds_vector")).select(*HISTORY_COLUMNS)
+    out = materialize(kept.unionByName(late), f"{run}/repaired")
+    store.replace_days(out.unionByName(materialize(others, f"{run}/other_boards")), days, FILES_PER_DAY)
     fold_into_seeds(out, f"{workspace}/player_seeds")
-    return store.read_managed().withColumn("date", F.to_date("time_fetched")).join(
-        days, ["board_id", "date"], "left_semi").drop("date")
+    return out
 
 
 def _seed_tables(spark, location: str) -> dict[str, str]:
@@ -192,6 +192,22 @@ def run_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: st
     return alerts
 
 
+def catch_up_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: str, as_of: dt.datetime,
+                          max_rank: int = 10, min_rate: float = 10) -> DataFrame:
+    """After an outage: the alerts of every scheduled run between the ledger's latest send and
+    as_of, written as those runs would have written them. A second catch-up finds them in the
+    ledger and sends nothing."""
+    run, last = new_run_id(as_of), latest_time(ledger.read())
+    vel = (velocity(history.where(F.col("time_fetched") <= ts_literal(as_of))) if last is None
+           else velocity_between(history, day_start(last), as_of))
+    sent = ledger.read(since=day_start(last) if last else None)
+    alerts = materialize(missed_alerts(vel, sent, as_of, last, max_rank, min_rate), f"{workspace}/runs/{run}/alerts")
+    if not alerts.isEmpty():
+        write_outbox(trend_outbox(alerts), f"{workspace}/outbox/trend/run={run}")
+        ledger.append(alerts)
+    return alerts
+
+
 def trend_run(pages: DataFrame, store: PartitionedStore, ledger: PartitionedStore, workspace: str,
               as_of: dt.datetime, max_rank: int = 10, min_rate: float = 10) -> DataFrame:
     """The scheduled run: ingest pages fetched up to as_of, then alert on the updated history."""

@@ -60,6 +60,13 @@ SENT_LISTS = T.StructType([
     T.StructField("time_fetched", _TS),
 ])
 
+PICKUPS_SENT = T.StructType([
+    T.StructField("league_id", T.LongType()),
+    T.StructField("board_id", T.LongType()),
+    T.StructField("player", T.StringType()),
+    T.StructField("time_fetched", _TS),
+])
+
 TABLES = {
     "buzz_pages": BUZZ_PAGES,
     "agent_pages": AGENT_PAGES,

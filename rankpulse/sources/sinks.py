@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rankpulse import schemas
 from rankpulse.functions.time import calendar_day
-from rankpulse.sources.tables import read_or_empty
+from rankpulse.sources.tables import read_or_empty, written_later
 
 
 def _fs(spark: SparkSession, location: str):
@@ -38,6 +38,12 @@ def list_children(spark: SparkSession, location: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(path)]
 
 
+def written_at(spark: SparkSession, location: str) -> int:
+    """When a file or folder was last written, in epoch milliseconds of its file system's clock."""
+    fs, path = _fs(spark, location)
+    return fs.getFileStatus(path).getModificationTime()
+
+
 def new_run_id(as_of=None) -> str:
     stamp = as_of.strftime("%Y%m%dT%H%M%S") if as_of is not None else "run"
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -67,52 +73,78 @@ def _with_fetch_date(df: DataFrame) -> DataFrame:
 
 class PartitionedStore:
     """A table read as the union of read-only base locations and one managed location that
-    this package appends to, partitioned by the date of ``time_fetched`` (and by extra keys).
+    this package appends to, partitioned by the date of ``time_fetched``.
+
+    In a ``repairable`` store whole days can be replaced. A replaced day holds one row without a
+    source id, which reads leave out: it tells that the day's base rows no longer count, and it
+    lets a day be emptied without deleting files.
     """
 
-    def __init__(self, spark: SparkSession, schema: T.StructType, location: str,
-                 base_locations=(), partition_keys=()):
+    def __init__(self, spark: SparkSession, schema: T.StructType, location: str, base_locations=(), repairable=False):
         self.spark = spark
         self.schema = schema
         self.location = location.rstrip("/")
         self.base_locations = list(base_locations)
-        self.partition_keys = ["fetch_date", *partition_keys]
+        self.repairable = repairable
+        self.source = schema.fieldNames()[0]
 
-    def _managed_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField("fetch_date", T.DateType())])
-
-    def read_managed(self, since=None, until=None) -> DataFrame:
-        """The managed part; a time range prunes ``fetch_date`` folders before any file is read."""
+    def _managed(self, since=None, until=None) -> DataFrame:
+        """The managed part with its ``fetch_date``; a time range prunes day folders before any
+        file is read."""
+        schema = T.StructType([*self.schema.fields, T.StructField("fetch_date", T.DateType())])
         if not path_exists(self.spark, self.location):
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self._managed_schema()).parquet(self.location)
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.location)
         if since is not None:
             df = df.where(F.col("fetch_date") >= F.lit(since.date()))
         if until is not None:
             df = df.where(F.col("fetch_date") <= F.lit(until.date()))
-        return _time_range(df, since, until).select(*self.schema.fieldNames())
-
-    def read(self, since=None, until=None) -> DataFrame:
-        """Base and managed rows, optionally only those with since <= time_fetched <= until."""
-        base = read_or_empty(self.spark, self.base_locations, self.schema) if self.base_locations \
-            else self.spark.createDataFrame([], self.schema)
-        return _time_range(base, since, until).unionByName(self.read_managed(since, until))
+        return df
 
-    def append(self, rows: DataFrame) -> None:
-        """Append rows in new files; existing files are never rewritten."""
-        (_with_fetch_date(rows.select(*self.schema.fieldNames()))
-         .write.mode("append").partitionBy(*self.partition_keys).parquet(self.location))
+    def read_managed(self, since=None, until=None) -> DataFrame:
+        """Only the rows that were appended or replaced here, without the base locations."""
+        df = self._managed(since, until).where(F.col(self.source).isNotNull())
+        return _time_range(df, since, until).select(*self.schema.fieldNames())
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions that ``rows`` touch; every other partition stays."""
-        (_with_fetch_date(rows.select(*self.schema.fieldNames()))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_keys).parquet(self.location))
+    def read(self, since=None, until=None, written_since: int | None = None) -> DataFrame:
+        """Base and managed rows, optionally only those with since <= time_fetched <= until, or
+        only those in files written at ``written_since`` (epoch milliseconds) or later."""
+        managed, names = self._managed(since, until), self.schema.fieldNames()
+        base = read_or_empty(self.spark, self.base_locations, self.schema, written_since)
+        if self.repairable and self.base_locations and path_exists(self.spark, self.location):
+            replaced = managed.where(F.col(self.source).isNull()).select("fetch_date")
+            base = _with_fetch_date(base).join(replaced, "fetch_date", "left_anti").select(*names)
+        if self.repairable:
+            managed = managed.where(F.col(self.source).isNotNull())
+        if written_since is not None and path_exists(self.spark, self.location):
+            managed = written_later(managed, written_since)
+        return _time_range(base.unionByName(managed.select(*names)), since, until)
+
+    def append(self, rows: DataFrame, files_per_day: int = 1) -> None:
+        """Append rows in new files, at most ``files_per_day`` for each day; existing files are
+        never rewritten."""
+        write_days(rows.select(*self.schema.fieldNames()), self.location, files_per_day)
+
+    def replace_days(self, rows: DataFrame, days: DataFrame, files_per_day: int = 1) -> None:
+        """Make ``rows`` the whole content of the given days (a ``date`` column), none of them
+        included; every other day stays as it is."""
+        marks = days.select(F.col("date").cast("timestamp_ntz").alias("time_fetched")).distinct()
+        marks = marks.select(*[F.col(f.name) if f.name == "time_fetched" else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in self.schema.fields])
+        write_days(rows.select(*self.schema.fieldNames()).unionByName(marks), self.location, files_per_day, replace=True)
+
+
+def write_days(rows: DataFrame, location: str, files_per_day: int, replace: bool = False) -> None:
+    """Write rows under a folder per day of ``time_fetched``. Rows are brought together first, by
+    day and a hash of their source, so the number of files doesn't grow with the number of tasks."""
+    source = F.pmod(F.hash(rows.columns[0]), F.lit(files_per_day))
+    writer = _with_fetch_date(rows).repartition("fetch_date", source).write.partitionBy("fetch_date")
+    writer.mode("overwrite" if replace else "append").option("partitionOverwriteMode", "dynamic").parquet(location)
 
 
 def history_store(spark: SparkSession, location: str, base_locations=()) -> PartitionedStore:
-    """Board history partitioned by fetch date and board, so one board-day can be replaced."""
-    return PartitionedStore(spark, schemas.BUZZ_HISTORY, location, base_locations, ["board_id"])
+    """Board history, whose days can be replaced when pages arrive late."""
+    return PartitionedStore(spark, schemas.BUZZ_HISTORY, location, base_locations, repairable=True)
 
 
 def ledger_store(spark: SparkSession, location: str, base_locations=()) -> PartitionedStore:
@@ -123,6 +155,10 @@ def polls_store(spark: SparkSession, location: str, base_locations=()) -> Partit
     return PartitionedStore(spark, schemas.FREE_AGENT_POLLS, location, base_locations)
 
 
+def pickups_sent_store(spark: SparkSession, location: str) -> PartitionedStore:
+    return PartitionedStore(spark, schemas.PICKUPS_SENT, location)
+
+
 class VersionedTable:
     """A table saved as numbered versions (``version=000001``, ...); reading takes the newest.
 
@@ -176,6 +212,16 @@ def write_outbox(messages: DataFrame, location: str) -> None:
     messages.select(*cols, F.to_json("body").alias("body")).write.mode("errorifexists").json(location)
 
 
+def write_report(lines: DataFrame, location: str) -> None:
+    """Numbered report lines as readable text, one file per board and report, in order."""
+    fields = [F.lpad(F.col("line").cast("string"), 5, " "), "date", F.rpad(F.coalesce("player", F.lit("-")), 32, " "),
+              *[F.lpad(F.coalesce(F.col(c).cast("string"), F.lit("-")), 10, " ") for c in ("position", "adds", "adds_per_minute")],
+              "time_fetched"]
+    text = F.concat_ws("  ", *fields).alias("value")
+    (lines.repartition("board_id", "report").sortWithinPartitions("board_id", "report", "line")
+     .select("board_id", "report", text).write.partitionBy("board_id", "report").mode("errorifexists").text(location))
+
+
 def unprocessed_pages(pages: DataFrame, location: str) -> DataFrame:
     """The pages that no finished run has taken in, however late they arrive. Their ids are found
     from narrow columns, and the oldest of their times limits what is read of the wide ones."""
@@ -203,17 +249,23 @@ def write_quarantine(quarantined: DataFrame, location: str, run: str) -> None:
     quarantined.write.mode("errorifexists").parquet(f"{location}/run={run}")
 
 
-def read_sent_csv(spark: SparkSession, location: str) -> DataFrame:
-    """A last-sent list saved as CSV with a header (name, pct_rost, time_fetched, league_id);
-    a missing file means nothing was sent yet, so it reads as an empty typed frame."""
+def read_sent_lists(spark: SparkSession, location: str) -> DataFrame:
+    """Last-sent lists saved as CSV files, one folder ``league_id=...`` per league, each file with
+    the header name,%rost,time_fetched. An empty field is NULL, and so is an empty name. Without
+    any list nothing was sent yet, so an empty typed frame is returned."""
     if not path_exists(spark, location):
         return spark.createDataFrame([], schemas.SENT_LISTS)
-    df = (spark.read.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-          .schema(schemas.SENT_LISTS).csv(location))
-    return df.select(*schemas.SENT_COLUMNS)
-
-
-def write_sent_csv(df: DataFrame, location: str) -> None:
-    """Save a last-sent list as CSV with a header, into a new folder (never over the old one)."""
-    (df.select(*schemas.SENT_COLUMNS).write.mode("errorifexists").option("header", True)
-       .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(location))
+    lines = (spark.read.options(header=True, multiLine=True, quote='"', escape='"', lineSep="\n")
+             .schema("name string, `%rost` double, time_fetched string, league_id long").csv(location))
+    return lines.select("league_id", F.nullif("name", F.lit("")).alias("name"), F.col("%rost").alias("pct_rost"),
+                        F.col("time_fetched").cast("timestamp_ntz").alias("time_fetched"))
+
+
+def write_sent_lists(lists: DataFrame, location: str) -> None:
+    """Save last-sent lists as CSV, one file per league as ``read_sent_lists`` takes them, into a
+    new folder."""
+    rows = lists.select("league_id", "name", F.nanvl("pct_rost", F.lit(None).cast("double")).alias("%rost"),
+                        F.col("time_fetched").cast("string").alias("time_fetched"))
+    (rows.repartition("league_id").write.partitionBy("league_id").mode("errorifexists")
+     .options(header=True, quote='"', escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+     .csv(location))

@@ -22,12 +22,19 @@ def read_named(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_location(tables_dir, name), schemas.TABLES[name])
 
 
-def read_or_empty(spark: SparkSession, locations: list[str], schema) -> DataFrame:
+def written_later(df: DataFrame, since: int) -> DataFrame:
+    """Only the rows in files written at ``since`` (epoch milliseconds) or later; other files are
+    not opened."""
+    return df.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since)))
+
+
+def read_or_empty(spark: SparkSession, locations: list[str], schema, written_since: int | None = None) -> DataFrame:
     """Union of the locations that exist; a missing table reads as an empty typed frame."""
     frames = []
     for loc in locations:
         try:
-            frames.append(read_table(spark, loc, schema))
+            df = read_table(spark, loc, schema)
+            frames.append(df if written_since is None else written_later(df, written_since))
         except Exception as exc:  # missing path: the table was never written
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise

@@ -10,14 +10,18 @@ from conftest import tables
 from rankpulse.operators import alerts as AL
 from rankpulse.operators import free_agents as FA
 from rankpulse.operators import leaderboards as LB
+from rankpulse.operators import pickups as PU
 from rankpulse.operators import reports as RP
 from rankpulse.operators import snapshots as SN
 from rankpulse.operators import velocity as VE
 from rankpulse.plans import free_agent as FAJ
 from rankpulse.plans import queries as Q
 from rankpulse.plans import trend as TJ
+from rankpulse.plans.catalog import BOTH_LEADERBOARDS_SQL
 from rankpulse.sources import html as H
 
+REPORT_SQL = f"WITH daily_top_adds AS ({LB.DAILY_TOP_ADDS_SQL}), daily_peak_rate AS ({LB.DAILY_PEAK_RATE_SQL}) {BOTH_LEADERBOARDS_SQL}"
+
 CASES = {
     "velocity": VE.VELOCITY_SQL, "rank_movers": VE.RANK_MOVERS_SQL,
     "trending_today": AL.TRENDING_TODAY_SQL, "ledger_audit": AL.LEDGER_AUDIT_SQL,
@@ -55,6 +59,7 @@ CASES = {
     "trend_history_backfill": TJ.TREND_HISTORY_BACKFILL_SQL,
     "trend_page_ingest": TJ.TREND_PAGE_INGEST_SQL,
     "free_agent_page_ingest": FAJ.FREE_AGENT_PAGE_INGEST_SQL, "free_agent_run": FAJ.FREE_AGENT_RUN_SQL,
+    "trending_pickups": PU.TRENDING_PICKUPS_SQL, "report_sql": REPORT_SQL,
     "trend_run": TJ.TREND_RUN_SQL, "history_late_repair": TJ.HISTORY_LATE_REPAIR_SQL,
 }
 
