@@ -10,7 +10,9 @@ from conftest import history_frame, tables
 
 from rankpulse import schemas
 from rankpulse.operators.leaderboards import report_order
+from rankpulse.plans import queries as Q
 from rankpulse.plans.catalog import register_views
+from rankpulse.plans.free_agent import import_sent_lists
 from rankpulse.sources import sinks
 from rankpulse.sources.tables import read_named
 
@@ -33,13 +35,22 @@ def test_report_order(spark):
     assert [r.player for r in report_order(df, "adds", "rate").collect()] == ["C", "A", "B", "D"]
 
 
-def test_sent_list_csv_round_trip(spark, workdir):
-    rows = [(7, "Ann L.", 45.0, T("2024-01-08 07:00:00.123456")), (7, None, None, T("2024-01-08 07:00:00"))]
-    df = spark.createDataFrame(rows, schemas.SENT_LISTS)
-    assert sinks.read_sent_csv(spark, f"{workdir}/missing").count() == 0
-    sinks.write_sent_csv(df, f"{workdir}/sent")
-    back = sorted(map(tuple, sinks.read_sent_csv(spark, f"{workdir}/sent").collect()), key=repr)
-    assert back == sorted(rows, key=repr)
+def test_sent_lists_survive_csv(spark, workdir):
+    at = T("2024-01-08 07:00:00.123456")
+    names = ["Ann L.", " Zo\u00eb, \"Z\" ", "back\\slash", "back\\", "two\nlines", "win\r\nlines", "NA", "null", "#1", "'", '"', None]
+    data = [(7, n, 45.123456789012345, at) for n in names] + [(8, "Bob", 0.1 + 0.2, at), (9, None, None, T("2024-01-08 07:00:00"))]
+    made_odd = data + [(8, "", float("nan"), at)]
+    assert sinks.read_sent_lists(spark, f"{workdir}/missing").count() == 0
+    sinks.write_sent_lists(spark.createDataFrame(made_odd, schemas.SENT_LISTS), f"{workdir}/csv")
+    table = sinks.sent_lists_table(spark, f"{workdir}/sent")
+    back = sorted(map(tuple, import_sent_lists(f"{workdir}/csv", table).collect()), key=repr)
+    assert back == sorted([*data, (8, None, None, at)], key=repr)
+    assert table.versions() == [1]
+
+
+def test_default_sql_over_a_folder_without_tables(spark, workdir):
+    assert Q.report_sql(spark, workdir).columns == ["board_id", "date", "player", "max_adds", "adds_rank", "peak_rate", "rate_rank"]
+    assert Q.report_sql(spark, workdir, "SELECT count(*) AS n FROM sent_lists").first()["n"] == 0
 
 
 def test_store_reads_prune_days(spark, workdir):

@@ -74,8 +74,8 @@ def test_late_repair_replaces_only_affected_days(spark, workdir):
     affected = {(r.board_id, r.date) for r in
                 out.select("board_id", F.to_date("time_fetched").alias("date")).distinct().collect()}
     assert affected
-    store = sinks.history_store(spark, f"{workdir}/buzz_history")
-    after = store.read_managed().withColumn("date", F.to_date("time_fetched"))
+    store = sinks.history_store(spark, f"{workdir}/buzz_history", [f"{d}/buzz_history.parquet"])
+    after = store.read().withColumn("date", F.to_date("time_fetched"))
     before = Q._t(spark, d, "buzz_history").withColumn("date", F.to_date("time_fetched"))
     keys = spark.createDataFrame(sorted(affected), "board_id long, date date")
     untouched_after = after.join(keys, ["board_id", "date"], "left_anti").select(*HISTORY_COLUMNS)
