@@ -1,10 +1,12 @@
 """Run one query from the command line.
 
     python -m rankpulse QUERY TABLES_DIR [--out PATH] [--show N] [--master local[8]]
+                        [--workspace PATH] [--statement SQL]
 
 QUERY is a function of ``rankpulse.plans.queries`` or ``rankpulse.plans.streams`` (for example
 ``velocity``, ``trending_today``, ``trend_run``, ``stream_velocity``). The result is written as
-Parquet to --out, or its first rows are printed.
+Parquet to --out, or its first rows are printed. Jobs keep their tables under --workspace, so
+that later runs go on from there; --statement is the SQL of ``report_sql``.
 """
 
 import argparse
@@ -20,13 +22,16 @@ def main() -> None:
     ap.add_argument("--out")
     ap.add_argument("--show", type=int, default=20)
     ap.add_argument("--master", default="local[*]")
+    ap.add_argument("--workspace")
+    ap.add_argument("--statement")
     args = ap.parse_args()
     fn = getattr(queries, args.query, None) or getattr(streams, args.query, None)
     if fn is None or not callable(fn):
         raise SystemExit(f"unknown query: {args.query}")
     spark = build_session(args.master)
     ensure_checkpoint_dir(spark)
-    df = fn(spark, args.tables_dir)
+    given = {name: getattr(args, name) for name in ("workspace", "statement") if getattr(args, name)}
+    df = fn(spark, args.tables_dir, **given)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

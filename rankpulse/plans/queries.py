@@ -405,6 +405,13 @@ def free_agent_alert_outbox(spark, tables_dir, as_of=None, workspace=None):
     return FA.free_agent_outbox(free_agent_alert_run(spark, tables_dir, as_of, workspace))
 
 
+def sent_list_import(spark, lists_dir, workspace=None):
+    """CSV lists of sent free agents (a folder ``league_id=...`` per league) taken over as the first
+    version of the sent list; alert runs in the same workspace go on from it."""
+    ws = workspace or new_workspace(spark, "sent-list-import")
+    return FAJ.import_sent_lists(lists_dir, sinks.sent_lists_table(spark, f"{ws}/sent_lists"))
+
+
 def sent_list_merge(spark, tables_dir, as_of=None, workspace=None):
     """The saved last-sent list after an alert run: alerting leagues replaced, others kept."""
     ws = workspace or new_workspace(spark, "agent-alerts")

@@ -85,7 +85,7 @@ def test_daily_top_adds_ties(spark):
 def test_daily_peak_rate_fans_out_across_days(spark):
     v = velocity(_history(spark))
     assert LB.daily_peak_rate(v).count() == 7
-    assert LB.daily_peak_rate(v, same_day=True).count() == 5
+    assert LB.daily_peak_rate_same_day(v).count() == 5
     ranks = {(r.date, r.player): (r.daily_max_adds_per_minute, r.daily_rank)
              for r in LB.daily_peak_rate(v).collect()}
     assert ranks[(dt.date(2024, 1, 1), "B")] == (D("16.83"), 1)
