@@ -12,6 +12,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import AddedToken, Tokenizer
 
@@ -56,16 +57,18 @@ def loss_mask(offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     return (at >= 0) & (offsets[:, 1] <= ends[at]) & (offsets[:, 0] < ends[at])
 
 
-FORMATTED = "conv_id long, part int, formatted string, ids array<int>, in_loss array<boolean>"
+FORMATTED = "conv_id long, part long, whole boolean, formatted string, ids array<int>, in_loss array<boolean>"
 
 
 def format_conversations(conversations: DataFrame, vocabulary: bytes, part_chars: int = 1 << 20) -> DataFrame:
-    """One row per conversation: the formatted text, its token ids, and which of them are learned.
+    """The formatted text of all conversations, its token ids, and which of them are learned.
 
     Turns are ordered by turn, then role, then text, nulls first; a null role or text is empty,
-    and repeated rows are repeated turns. A conversation longer than ``part_chars`` characters
-    comes in several rows, cut between turns and numbered by ``part``, so a task never holds a
-    whole one however long it is. Rows with a null conv_id form one conversation."""
+    and repeated rows are repeated turns. Rows with a null conv_id form one conversation.
+
+    Ranges of turns go to the tasks, so many tasks share a conversation that holds a large part of
+    all turns. It comes in several rows, cut between turns and in the order of ``part``; so does
+    one longer than ``part_chars`` characters. ``whole`` marks rows known to hold all of theirs."""
     sent = conversations.sparkSession.sparkContext.broadcast(vocabulary)
 
     def scan(batches):
@@ -73,77 +76,97 @@ def format_conversations(conversations: DataFrame, vocabulary: bytes, part_chars
 
         def rows(parts):
             done = []
-            for conv, part, turns in parts:
+            for conv, part, whole, turns in parts:
                 text, spans = render(turns)
                 encoded = tokenizer.encode(text, add_special_tokens=False)
                 mask = loss_mask(np.array(encoded.offsets).reshape(-1, 2), spans)
-                done.append((conv, part, text, encoded.ids, mask.tolist()))
-            kinds = (pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.bool_()))
-            return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*done), kinds)],
-                                              names=[x.split()[0] for x in FORMATTED.split(", ")])
+                done.append((conv, part, whole, text, encoded.ids, mask.tolist()))
+            return _batch(done, FORMATTED)
 
-        ready, waiting, held, current, part, turns, size = [], 0, False, None, 0, [], 0
+        #: begun: the part's conversation began in this task, and with this part.
+        part, begun, current, turns, size, ready, waiting = TaskContext.get().partitionId() << 32, False, None, [], 0, [], 0
         for batch in batches:
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
-                if held and (conv != current or size >= part_chars):
-                    ready.append((current, part, turns))
+                if turns and (conv != current or size >= part_chars):
+                    ready.append((current, part, begun and conv != current, turns))
                     waiting += size
-                    part, turns, size = (part + 1 if conv == current else 0), [], 0
+                    part, begun, turns, size = part + 1, conv != current, [], 0
                     if waiting >= part_chars:
                         yield rows(ready)
                         ready, waiting = [], 0
-                held, current = True, conv
+                current = conv
                 turns.append((role or "", text or ""))
                 size += len(text or "") + len(role or "")
-        if held:
-            yield rows([*ready, (current, part, turns)])
+        if turns:
+            yield rows([*ready, (current, part, False, turns)])
 
-    ordered = (conversations.select("conv_id", "turn", "role", "text").repartition("conv_id")
+    ordered = (conversations.select("conv_id", "turn", "role", "text").repartitionByRange("conv_id", "turn")
                .sortWithinPartitions("conv_id", "turn", "role", "text"))
     return ordered.mapInArrow(scan, FORMATTED)
 
 
-READ = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, n_tokens long, n_loss_tokens long")
+_COUNTS = "n_turns long, loss_chars long, formatted_chars long, n_tokens long, n_loss_tokens long"
+_PARTS = f"conv_id long, part long, whole boolean, turns binary, loss binary, {_COUNTS}"
+_READ = f"conv_id long, turns_sha256 string, loss_sha256 string, {_COUNTS}"
+
+
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    """Rows as a record batch with the columns of a Spark schema."""
+    kinds = {"long": pa.int64(), "boolean": pa.bool_(), "string": pa.string(), "binary": pa.binary(),
+             "array<int>": pa.list_(pa.int32()), "array<boolean>": pa.list_(pa.bool_())}
+    fields = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in schema.split(", "))])
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), fields)], schema=fields)
 
 
 def read_back(formatted: DataFrame, vocabulary: bytes) -> DataFrame:
     """What formatted conversations hold, read from their text and tokens: one row each, with the
     number of turns, a digest of all roles and texts (each followed by a line break), and length
-    and digest of the texts under the mask. Takes the rows as ``format_conversations`` leaves
-    them, the parts of a conversation one after another."""
-    sent = formatted.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def scan(batches):
-        tokenizer, current, state = load(sent.value), None, None
+    and digest of the texts under the mask.
 
-        def row():
-            n, turns, chars, loss, size, tokens, learned = state
-            return pa.RecordBatch.from_pylist([dict(zip((x.split()[0] for x in READ.split(", ")), (
-                current, n, turns.hexdigest(), chars, loss.hexdigest(), size, tokens, learned)))], schema=kinds)
+    Parts are read where they are. Of a whole conversation only digests go on; the texts of the
+    others meet in the order of their parts, where a digest takes one part at a time."""
+    sent = formatted.sparkSession.sparkContext.broadcast(vocabulary)
 
-        kinds = pa.schema([(name, pa.string() if kind == "string" else pa.int64())
-                           for name, kind in (x.split() for x in READ.split(", "))])
+    def read(batches):
+        tokenizer = load(sent.value)
         for batch in batches:
+            done = []
             for r in batch.to_pylist():
-                if state is None or r["part"] == 0:
-                    if state is not None:
-                        yield row()
-                    current, state = r["conv_id"], [0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0, 0]
-                for turn in r["formatted"].split(START)[1:]:
-                    role, text = turn.removesuffix(END).split(ROLE_END)
-                    state[0] += 1
-                    state[1].update(f"{unescape(role)}\n{unescape(text)}\n".encode())
+                turns = [x.removesuffix(END).split(ROLE_END) for x in r["formatted"].split(START)[1:]]
+                said = "".join(f"{unescape(role)}\n{unescape(text)}\n" for role, text in turns).encode()
                 ids, mask = np.array(r["ids"], np.int64), np.array(r["in_loss"], np.int8)
                 edges = np.flatnonzero(np.diff(mask, prepend=0, append=0)).reshape(-1, 2)
-                for a, b in edges.tolist():  # each run of learned tokens is one text
-                    text = unescape(tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False))
-                    state[2] += len(text)
-                    state[3].update(text.encode())
-                state[4] += len(r["formatted"])
-                state[5] += len(ids)
-                state[6] += int(mask.sum())
-        if state is not None:
-            yield row()
-
-    return formatted.mapInArrow(scan, READ)
+                #: Each run of learned tokens is one text.
+                loss = "".join(unescape(tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False)) for a, b in edges.tolist())
+                texts = said, loss.encode()
+                if r["whole"]:
+                    texts = [hashlib.sha256(x).digest() for x in texts]
+                done.append((r["conv_id"], r["part"], r["whole"], *texts, len(turns), len(loss), len(r["formatted"]), len(ids),
+                             int(mask.sum())))
+            if done:
+                yield _batch(done, _PARTS)
+
+    def join(batches):
+        current, hashes, counts = None, None, None
+        for batch in batches:
+            done = []
+            for conv, _, whole, turns, loss, *more in zip(*(c.to_pylist() for c in batch.columns)):
+                if hashes and (whole or conv != current):
+                    done.append((current, *(h.hexdigest() for h in hashes), *counts))
+                    hashes = None
+                if whole:
+                    done.append((conv, turns.hex(), loss.hex(), *more))
+                    continue
+                if not hashes:
+                    current, hashes, counts = conv, (hashlib.sha256(), hashlib.sha256()), [0] * len(more)
+                for h, text in zip(hashes, (turns, loss)):
+                    h.update(text)
+                counts = [a + b for a, b in zip(counts, more)]
+            if done:
+                yield _batch(done, _READ)
+        if hashes:
+            yield _batch([(current, *(h.hexdigest() for h in hashes), *counts)], _READ)
+
+    parts = formatted.mapInArrow(read, _PARTS).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return parts.mapInArrow(join, _READ).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars",
+                                                "n_tokens", "n_loss_tokens")
