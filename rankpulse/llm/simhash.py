@@ -3,7 +3,7 @@
 Candidates come from the generalised pigeonhole principle. The 64 bits are dealt into m groups,
 correlated bits together. If the groups' thresholds add up to d - m + 1, any two fingerprints
 within d bits agree to within the threshold in at least one group. Groups may have unequal
-thresholds; dynamic programming picks the ones with the lowest estimated cost. Each fingerprint
+thresholds; dynamic programming picks the ones with the lowest estimated cost, and m as well. Each fingerprint
 probes all keys within the threshold of its own key in a group, and full fingerprints decide.
 
 Only distinct fingerprints take part, so exact copies cost nothing. Links of one bit are found
@@ -95,9 +95,10 @@ def group_bits(together: np.ndarray, n: int, groups: int) -> list[list[int]]:
 
 
 def allocate(groups: list[list[int]], set_share: np.ndarray, n: int, distance: int,
-             compare_cost: float = 0.02) -> list[int]:
+             compare_cost: float = 0.02) -> tuple[float, list[int]]:
     """A threshold per group (-1: unused), adding up to distance - groups + 1, at the lowest
-    estimated cost: keys probed, plus ``compare_cost`` for each pair expected to share a key."""
+    estimated cost, and that cost: keys probed, plus ``compare_cost`` for each pair expected to
+    share a key."""
     differ = 2 * set_share * (1 - set_share)
     best = {0: (0.0, [])}  # by the thresholds' sum so far
     for group in groups:
@@ -114,7 +115,18 @@ def allocate(groups: list[list[int]], set_share: np.ndarray, n: int, distance: i
                 if now < step.get(total + t, (np.inf,))[0]:
                     step[total + t] = now, [*chosen, t]
         best = step
-    return best[distance - len(groups) + 1][1]
+    return best[distance - len(groups) + 1]
+
+
+def plan_groups(together: np.ndarray, n: int, distance: int) -> list[tuple[list[int], int]]:
+    """Groups of bits with their thresholds, in as many groups as cost least. Few wide groups need
+    more probes, and many narrow ones more comparisons, which grow faster with n."""
+    options, n = [], max(n, 1)
+    for k in range(2, distance + 2):
+        groups = group_bits(together, n, k)
+        cost, thresholds = allocate(groups, np.diag(together) / n, n, distance)
+        options.append((cost, [*zip(groups, thresholds)]))
+    return min(options, key=lambda x: x[0])[1]
 
 
 def _signed(x: int) -> int:
@@ -124,10 +136,8 @@ def _signed(x: int) -> int:
 def links(prints: DataFrame, together: np.ndarray, n: int, distance: int) -> DataFrame:
     """Pairs of differing ``label``s of which some two fingerprints are within ``distance`` bits.
     prints: distinct ``fingerprint``s with their ``label``."""
-    groups = group_bits(together, n, max(2, distance // 2 + 1))
-    thresholds = allocate(groups, np.diag(together) / max(n, 1), n, distance)
     index, probe = [], []
-    for g, (bits, t) in enumerate(zip(groups, thresholds)):
+    for g, (bits, t) in enumerate(plan_groups(together, n, distance)):
         mask = _signed(sum(1 << b for b in bits))
         if t >= 0:
             index.append((g, mask, 0))
