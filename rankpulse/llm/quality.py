@@ -144,10 +144,6 @@ def repeated_words(hashes: np.ndarray, words: list[bytes], size: int = 8) -> int
     return int((np.cumsum(edges) > 0).sum())
 
 
-JUDGED = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "class_distance double, word_distance double, base_failed boolean, kept boolean")
-
-
 @dataclass(frozen=True)
 class Limits:
     """Largest distances from the nearest reference, and the text lengths from which they count."""
