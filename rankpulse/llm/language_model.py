@@ -1,21 +1,20 @@
 """Language-model scores by partial matching (PPM), beside a plain word model.
 
-The model is a trie of byte contexts up to five bytes long, learned from all training documents
-and sent to the tasks. A byte is coded in the longest context that the trie holds. If the byte
-was not seen there, an escape is paid for and the next shorter context tried, without the bytes
-already ruled out. With a fixed model these exclusions depend on the context alone, so they are
-worked out once per context, and whole batches of text are scored by table look-ups.
-
-A context's byte is kept if it makes up at least one part in ``nodes`` of all training bytes.
-This bounds the trie whatever the size of the corpus; rarer ones add to the context's escapes.
+The model knows every byte context up to five bytes long of all training documents. A byte is coded
+in the longest context that occurred. If the byte was not seen there, an escape is paid for and the
+next shorter context tried, without the bytes already ruled out. So a byte's probability depends on
+the five bytes before it alone, and each such run of six bytes (a gram) is worked out once.
+
+Frequent grams are looked up in the tasks, from a table of limited size. All others are counted per
+document and joined with their probabilities, which are worked out from the full counts. Nothing
+that was learned is left out, however large the corpus.
 """
 
 from collections import Counter
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankpulse.llm.common import slices, utf8
@@ -108,42 +107,35 @@ class Lookup:
         return np.where(at == len(self.keys) - 1, -1, at)
 
 
-@dataclass
-class Level:
-    """Contexts of one length and the bytes kept in them, with what the trie knows of them."""
-
-    codes: np.ndarray  # context and byte, sorted
-    counts: np.ndarray
-    contexts: np.ndarray  # sorted
-    totals: np.ndarray
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, sorted, and the sum of each one's counts."""
+    different, own = np.unique(keys, return_inverse=True)
+    return different, np.bincount(own, counts, len(different))
 
 
 class Trie:
-    """Log10 probabilities of bytes in their contexts."""
+    """Log10 probabilities of bytes in their contexts. levels: for each context length, from 0 on,
+    the codes (context and byte, sorted) and their counts. A context must come with all its bytes."""
 
-    def __init__(self, levels: list[Level]):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
         log = lambda x: np.log10(np.maximum(x, 1e-300))
-        self.codes = [Lookup(x.codes) for x in levels]
-        self.contexts = [Lookup(x.contexts) for x in levels]
-        self.log_count = [np.append(log(x.counts), 0.0) for x in levels]
-        self.plain, self.excluding = [], []
-        kept = []
-        for k, x in enumerate(levels):
-            own = self.contexts[k].find(x.codes >> 8)
-            symbols = np.bincount(own, minlength=len(x.contexts))
-            mass = np.bincount(own, x.counts, len(x.contexts))
-            kept.append((symbols, mass))
-            self.plain.append((log(x.totals + symbols), log((x.totals - mass + symbols) / np.maximum(x.totals + symbols, 1))))
+        self.codes = [Lookup(codes) for codes, _ in levels]
+        self.log_count = [np.append(log(counts), 0.0) for _, counts in levels]
+        self.contexts, self.plain, self.excluding = [], [], []
+        for k, (codes, counts) in enumerate(levels):
+            contexts_, own = np.unique(codes >> 8, return_inverse=True)
+            symbols, totals = np.bincount(own, minlength=len(contexts_)), np.bincount(own, counts, len(contexts_))
+            self.contexts.append(Lookup(contexts_))
+            self.plain.append((log(totals + symbols), log(symbols / (totals + symbols))))
             if k:  # what a shorter context offers once the bytes of this one are ruled out
-                low, (low_symbols, low_mass) = levels[k - 1], kept[k - 1]
                 short = 256 ** (k - 1) - 1
-                at = self.contexts[k - 1].find(x.contexts & short)
-                same = self.codes[k - 1].find(x.codes & (short << 8 | 255))
-                gone = np.bincount(own, low.counts[same], len(x.contexts))
-                rest, others = low.totals[at] - gone, low_symbols[at] - symbols
-                escape = low.totals[at] - low_mass[at] + others
-                self.excluding.append((log(rest + others), np.where(rest + others > 0, log(escape / np.maximum(rest + others, 1)), 0)))
-        self.unseen = -np.log10(max(1, 256 - (kept[0][0][0] if len(kept[0][0]) else 0)))
+                at = self.contexts[k - 1].find(contexts_ & short)
+                same = self.codes[k - 1].find(codes & (short << 8 | 255))
+                others = low_symbols[at] - symbols
+                size = low_totals[at] - np.bincount(own, low_counts[same], len(contexts_)) + others
+                self.excluding.append((log(size), np.where(others > 0, log(others / np.maximum(size, 1)), 0)))
+            low_counts, low_symbols, low_totals = counts, symbols, totals
+        self.unseen = -np.log10(max(1, 256 - len(levels[0][0])))
 
     def score(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each byte in its context."""
@@ -163,24 +155,29 @@ class Trie:
         return out
 
 
-def build_levels(counts: DataFrame, nodes: int) -> list[Level]:
-    """The trie's levels from all context counts. At most ``nodes`` bytes a level reach the driver."""
-    grams = counts.where("code is not null")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    shapes = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(c).alias("c"), F.lit(256 ** (k + 1) - 1).cast("long").alias("mask"))
-                       for k in range(ORDER + 1) for c in (False, True)))
-    part = F.col("code").bitwiseAND(F.col("s.mask"))
-    sums = (grams.select("code", "n", F.explode(shapes).alias("s"))
-            .groupBy("s.k", "s.c", F.when(F.col("s.c"), F.shiftright(part, 8)).otherwise(part).alias("key"))
-            .agg(F.sum("n").alias("n")).where(F.col("n") * nodes >= total)).toArrow()
-    k, c, key, n = (sums.column(i).to_numpy() for i in range(4))
-    out = []
-    for level in range(ORDER + 1):
-        rows = [np.flatnonzero((k == level) & (c == is_context)) for is_context in (False, True)]
-        (codes, counts_), (contexts_, totals) = ((key[r[np.argsort(key[r])]], n[r[np.argsort(key[r])]]) for r in rows)
-        held = np.isin(contexts_, codes >> 8)
-        out.append(Level(codes.astype(np.int64), counts_.astype(float), contexts_[held].astype(np.int64), totals[held].astype(float)))
-    return out
+def gram_scores(grams: DataFrame, asked: DataFrame) -> DataFrame:
+    """The log10 probability (``score``) of each asked ``code``, seen in training or not. grams: all
+    codes of the training text and their counts ``n``.
+
+    Contexts that end in the same two bytes meet in one task, so each task has all it needs but the
+    contexts of no and one byte. Those are at most 65,536 codes, which every task gets."""
+    pairs = grams.groupBy(F.col("code").bitwiseAND(0xFFFF).alias("code")).agg(F.sum("n").alias("n")).toArrow()
+    sent = grams.sparkSession.sparkContext.broadcast((pairs.column("code").to_numpy(), pairs.column("n").to_numpy()))
+
+    def scan(batches):
+        parts = [[batch.column(name).to_numpy() for name in ("code", "n")] for batch in batches]
+        if not parts:
+            return
+        code, n = (np.concatenate(x) for x in zip(*parts))
+        wanted, code, n = code[n == 0], code[n > 0], n[n > 0]
+        trie = Trie([summed(codes & (256 ** (k + 1) - 1), counts)
+                     for k in range(ORDER + 1) for codes, counts in [sent.value if k < 2 else (code, n)]])
+        for i in range(0, len(wanted), 1 << 20):
+            own = wanted[i:i + (1 << 20)]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(trie.score(own))], names=["code", "score"])
+
+    rows = grams.select("code", "n").union(asked.select("code", F.lit(0).cast("long")))
+    return rows.repartition(F.shiftright("code", 8).bitwiseAND(0xFFFF)).mapInArrow(scan, "code long, score double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame, nodes: int = 1 << 20) -> DataFrame:
@@ -188,26 +185,42 @@ def score_documents(docs: DataFrame, training: DataFrame, nodes: int = 1 << 20)
     training, train_tokens, base_score (a word model with add-one smoothing) and score (the
     partial-matching model), both log10 probabilities of the lower-cased (A-Z) text.
 
-    Words that make up at least one part in ``nodes`` of the training text are looked up in the
-    tasks; all others are joined with the full counts. Null text counts as empty; repeated rows are scored alike; without
-    training documents every byte has probability 1/256; other columns are ignored."""
+    Words that make up at least one part in ``nodes`` of the training text, and grams that make up
+    one in four times as many, are looked up in the tasks; all others are joined with the full
+    counts, so ``nodes`` does not alter the result. Null text counts as empty; repeated rows are
+    scored alike; without training documents every byte has probability 1/256; other columns are
+    ignored."""
     spark = docs.sparkSession
     folder = new_workspace(spark, "language-model")
     counts = learn_counts(training, f"{folder}/counts")
     words = counts.where("word is not null").select("word", "n")
+    grams = counts.where("code is not null").select("code", "n")
     n_all, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_bytes = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     common = words.where(F.col("n") * nodes >= n_all).toArrow()
+    context = Window.partitionBy(F.shiftright("code", 8))
+    frequent = (grams.withColumn("size", F.sum("n").over(context) + F.count("*").over(context)).where(F.col("n") * 4 * nodes >= n_bytes)
+                .select("code", (F.log10("n") - F.log10("size")).alias("score")).toArrow())
     sent = spark.sparkContext.broadcast({
         "common": dict(zip(common.column("word").to_pylist(), np.log10(common.column("n").to_numpy() + 1.0).tolist())),
-        "levels": [(x.codes, x.counts, x.contexts, x.totals) for x in build_levels(counts, nodes)]})
+        "frequent": (frequent.column("code").to_numpy(), frequent.column("score").to_numpy())})
 
     def scan(batches):
-        held = sent.value
-        trie, known = Trie([Level(*x) for x in held["levels"]]), held["common"].get
+        known, (keys, logs_of) = sent.value["common"].get, sent.value["frequent"]
+        frequent, logs_of = Lookup(keys), np.append(logs_of, 0.0)
         for batch in slices(batches, 2 << 20):
             own = [x.lower() for x in utf8(batch.column("text"))]
             codes, firsts = contexts(own)
-            score = np.add.reduceat(trie.score(codes), firsts)
+            place = frequent.find(codes)
+            score = np.add.reduceat(logs_of[place], firsts)
+            missed = np.flatnonzero(place < 0)
+            text_of, codes = np.searchsorted(firsts, missed, side="right") - 1, codes[missed]
+            order = np.lexsort((codes, text_of))
+            text_of, codes = text_of[order], codes[order]
+            new = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]) | (text_of[1:] != text_of[:-1])])[:len(codes)])
+            gram_ends = np.searchsorted(text_of[new], np.arange(len(own) + 1)).astype(np.int32)
+            gram_pairs = pa.StructArray.from_arrays([pa.array(codes[new]), pa.array(np.diff(np.append(new, len(codes))), pa.int32())],
+                                                    names=["code", "times"])
             sizes, found, base, rare = [], [], [], []
             for text in own:
                 tokens = [*text.split(), END]
@@ -224,14 +237,21 @@ def score_documents(docs: DataFrame, training: DataFrame, nodes: int = 1 << 20)
                                                names=["word", "times"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(score), pa.ListArray.from_arrays(ends, pairs)], names=["doc_id", "n_tokens", "found", "base", "score", "rare"])
+                 pa.array(score), pa.ListArray.from_arrays(ends, pairs), pa.ListArray.from_arrays(gram_ends, gram_pairs)],
+                names=["doc_id", "n_tokens", "found", "base", "score", "rare", "grams"])
 
     scored = docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id long, n_tokens long, found long, base double, score double, rare array<struct<word: binary, times: int>>")
+        scan, "doc_id long, n_tokens long, found long, base double, score double, rare array<struct<word: binary, times: int>>, "
+              "grams array<struct<code: long, times: int>>")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), f"{folder}/scored")
-    rest = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times").join(words, "word")
-            .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("gain")))
+    rare_words = (scored.select("row", F.explode("rare").alias("r")).select("row", "r.word", "r.times").join(words, "word")
+                  .select("row", "times", (F.col("times") * F.log10(F.col("n") + 1)).alias("gain"), F.lit(0.0).alias("fit")))
+    rare_grams = scored.select("row", F.explode("grams").alias("g")).select("row", "g.code", "g.times")
+    rare_grams = (rare_grams.join(gram_scores(grams, rare_grams.select("code").distinct()), "code")
+                  .select("row", F.lit(0).alias("times"), F.lit(0.0).alias("gain"), (F.col("times") * F.col("score")).alias("fit")))
+    rest = rare_words.union(rare_grams).groupBy("row").agg(F.sum("times").alias("more"), F.sum("gain").alias("gain"), F.sum("fit").alias("fit"))
     unit = float(np.log10(n_all + n_distinct + 1))
-    return scored.drop("rare").join(rest, "row", "left").select(
+    return scored.drop("rare", "grams").join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n_all).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * unit).alias("base_score"),
+        (F.col("score") + F.coalesce("fit", F.lit(0.0))).alias("score"))
