@@ -4,7 +4,8 @@ Addresses that a rule fits are decided by it, and serve as labelled examples for
 host has a tree of path templates. Numbers in paths become a wildcard at once; a place with very
 many different names below the same beginning becomes one too. Templates side by side whose
 shares of blocked examples do not differ significantly are judged as one. A template is blocked
-if its share of good examples, smoothed towards that of the host and of all hosts, is too small.
+if its share of good examples is too small, both as it is and smoothed towards that of the host and
+of all hosts. So other parts of a host never block a template that has no examples, or good ones.
 
 All of this is DataFrame code over counts per host and path shape, so a host with a large part
 of all pages adds no more rows than it has shapes.
@@ -82,8 +83,9 @@ def template_verdicts(shapes: DataFrame, max_names: int = 50, weight: float = 10
     merged = (grouped.groupBy("host", "parent", "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
               .join(hosts, "host"))
     good = 1 - (F.col("bad") + weight * F.col("host_share")) / (F.col("n") + weight)
+    own_bad = F.col("bad") > (1 - min_good) * F.col("n")  # never without examples
     judged = grouped.join(merged, ["host", "parent", "branch"]).select(
-        "host", "template", good.alias("good_share"), F.when(good < min_good, BLOCK).otherwise(ALLOW).alias("template_verdict"))
+        "host", "template", good.alias("good_share"), F.when((good < min_good) & own_bad, BLOCK).otherwise(ALLOW).alias("template_verdict"))
     return (templated.join(judged, ["host", "template"])
             .select("host", "shape", F.array_join("template", "/").alias("template"), "good_share", "template_verdict"))
 
