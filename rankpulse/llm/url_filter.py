@@ -1,8 +1,9 @@
 """URL filters: verdicts for web addresses from rules and from the shapes of their paths.
 
 Addresses that a rule fits are decided by it, and serve as labelled examples for the others. Each
-host has a tree of path templates. Numbers in paths become a wildcard at once; a place with very
-many different names below the same beginning becomes one too. Templates side by side whose
+host has a tree of path templates. Numbers in paths become a wildcard at once. Where very many
+different names follow the same beginning, those with a small part of its pages become one too, and
+frequent names stay as they are. Templates side by side whose
 shares of blocked examples do not differ significantly are judged as one. A template is blocked
 if its share of good examples is too small, both as it is and smoothed towards that of the host and
 of all hosts. So other parts of a host never block a template that has no examples, or good ones.
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
-WILD, REST = "*", "**"
+WILD = "*"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -44,23 +45,24 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column,
     return name, verdict
 
 
-def shape_of(path: Column, depth: int) -> Column:
-    """The path's segments, numbers as wildcards. All below ``depth`` segments is one more."""
-    parts = F.split(F.regexp_replace(path, "[0-9]+", WILD), "/")
-    return F.when(F.size(parts) > depth, F.concat(F.slice(parts, 1, depth), F.array(F.lit(REST)))).otherwise(parts)
+def shape_of(path: Column) -> Column:
+    """The path's segments, numbers as wildcards."""
+    return F.split(F.regexp_replace(path, "[0-9]+", WILD), "/")
 
 
 def template_verdicts(shapes: DataFrame, max_names: int = 50, weight: float = 10.0, min_good: float = 0.5,
                       z: float = 1.96) -> DataFrame:
-    """A template and a verdict for each host and shape. shapes: host, shape (segments), labelled
-    and blocked (numbers of examples), one row each."""
+    """A template and a verdict for each host and shape. shapes: host, shape (segments), pages
+    (their number), labelled and blocked (numbers of examples), one row each."""
     at = F.posexplode("shape").alias("place", "name")
     before = F.array_join(F.slice("shape", F.lit(1), F.col("place")), "/")
-    names = shapes.select("host", "shape", at).withColumn("before", before)
-    many = (names.groupBy("host", "before", "place", "name").count().groupBy("host", "before", "place")
-            .agg(F.count("*").alias("different")).where(F.col("different") > max_names).drop("different").withColumn("many", F.lit(True)))
-    segments = (names.join(many, ["host", "before", "place"], "left")
-                .select("host", "shape", "place", F.when(F.col("many"), WILD).otherwise(F.col("name")).alias("name")))
+    names = shapes.select("host", "shape", "pages", at).withColumn("before", before)
+    place = ["host", "before", "place"]
+    each = names.groupBy(*place, "name").agg(F.sum("pages").alias("own"))
+    many = each.groupBy(*place).agg(F.sum("own").alias("all"), F.count("*").alias("different")).where(F.col("different") > max_names)
+    rare = each.join(many, place).where(F.col("own") * max_names < F.col("all")).select(*place, "name", F.lit(True).alias("rare"))
+    segments = (names.join(rare, [*place, "name"], "left")
+                .select("host", "shape", "place", F.when(F.col("rare"), WILD).otherwise(F.col("name")).alias("name")))
     path = F.transform(F.array_sort(F.collect_list(F.struct("place", "name"))), lambda s: s["name"])
     templated = shapes.join(segments.groupBy("host", "shape").agg(path.alias("template")), ["host", "shape"])
 
@@ -90,7 +92,7 @@ def template_verdicts(shapes: DataFrame, max_names: int = 50, weight: float = 10
             .select("host", "shape", F.array_join("template", "/").alias("template"), "good_share", "template_verdict"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], depth: int = 6) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """One row per page: page_id, host, path, the rule that fits (or null), the verdict, and the
     path's template with its smoothed share of good examples.
 
@@ -99,7 +101,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], depth: int = 6) -> DataF
     examples each; other columns are ignored."""
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rule, ruled = rule_for(F.col("host"), F.col("path"), rules)
-    urls = urls.select("*", rule.alias("rule"), ruled.alias("ruled"), shape_of(F.col("path"), depth).alias("shape"))
-    shapes = urls.groupBy("host", "shape").agg(F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == BLOCK).alias("blocked"))
+    urls = urls.select("*", rule.alias("rule"), ruled.alias("ruled"), shape_of(F.col("path")).alias("shape"))
+    shapes = urls.groupBy("host", "shape").agg(F.count("*").alias("pages"), F.count("ruled").alias("labelled"),
+                                               F.count_if(F.col("ruled") == BLOCK).alias("blocked"))
     return urls.join(template_verdicts(shapes), ["host", "shape"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", "template_verdict").alias("verdict"), "template", "good_share")
