@@ -31,6 +31,25 @@ def _checked(m: re.Match) -> bool:
     return checksum_62(m[1][:-6]) == m[1][-6:]
 
 
+#: A private key up to its end line; where that is missing, the header lines and encoded lines that follow.
+_PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:\s*\n[A-Za-z-]+: [^\n]*)*(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{40,})+(?:(?:\s|\\[nr])+[A-Za-z0-9+/]+={1,2})?)")
+
+#: Keys of common services, by their fixed beginnings.
+_SERVICE_KEY = re.compile(r"""(?<![A-Za-z0-9])(?:
+    ASIA[A-Z0-9]{16}(?![A-Za-z0-9])
+    |AIza[\w-]{35}(?![\w-])
+    |github_pat_[A-Za-z0-9]{22}_[A-Za-z0-9]{59}
+    |glpat-[\w-]{20,}
+    |xox[abeoprs]-[A-Za-z0-9-]{10,}
+    |[sr]k_(?:live|test)_[A-Za-z0-9]{16,}
+    |sk-(?=[A-Za-z_-]*[0-9])[\w-]{32,}
+    |SG\.[\w-]{22}\.[\w-]{43}
+    |hf_[A-Za-z0-9]{34}(?![A-Za-z0-9])
+    |pypi-[\w-]{50,})""", re.X | re.A)
+
 #: Kind, keywords (lower case), pattern, and what a match must fulfil to count. A failing match
 #: still uses up its characters. Any run of four hexadecimal digits is a keyword for long ones.
 KINDS = [
@@ -42,6 +61,10 @@ KINDS = [
     ("repository", ["ghp_", "gho_", "ghu_", "ghs_", "ghr_"],
      re.compile(r"gh[pousr]_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), _checked),
     ("registry", ["npm_"], re.compile(r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), _checked),
+    ("private_key", ["-----begin "], _PRIVATE_KEY, bool),
+    ("service_key", ["asia", "aiza", "github_pat_", "glpat-", "xox", "sk_live_", "sk_test_", "rk_live_", "rk_test_", "sk-", "sg.", "hf_", "pypi-"],
+     _SERVICE_KEY, bool),
+    ("signed_token", ["eyj"], re.compile(r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", re.A), bool),
 ]
 BASE_KINDS = ("assign", "access", "hex")
 
