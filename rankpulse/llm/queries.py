@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankpulse.llm import (bpe, chat, decontaminate, language_id, language_model, quality, secrets, simhash, token_counts,
-                           url_filter)
+                           url_filter, word_runs)
 from rankpulse.llm.common import table, vocabulary_file
 
 
@@ -100,3 +100,15 @@ def conversation_digests(conversations: DataFrame, tokenizer_dir: str | None = N
     """Conversations formatted for training and read back, as counts and digests."""
     vocabulary = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
     return chat.read_back(chat.format_conversations(conversations, vocabulary), vocabulary)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words: their number, the one that repeats most often, and
+    digests of all runs and of the text without repetitions."""
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    strongest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(
+        b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a))
+    found = word_runs.find_runs(docs).select("doc_id", "runs", "collapsed", strongest.alias("top"))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+                        digest(F.array_join(line, "")).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
