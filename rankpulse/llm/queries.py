@@ -4,8 +4,8 @@ results (spans, token ids, texts) are reduced to counts and digests; the operato
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankpulse.llm import (bpe, chat, decontaminate, language_id, language_model, quality, secrets, simhash, token_counts,
-                           url_filter, word_runs)
+from rankpulse.llm import (bpe, chat, decontaminate, language_id, language_model, neighbours, quality, secrets, simhash,
+                           token_counts, url_filter, word_runs)
 from rankpulse.llm.common import table, vocabulary_file
 
 
@@ -96,6 +96,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", (remainder(4) == 2).alias("held_out"), *found.columns[1:])
 
 
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def conversation_digests(conversations: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Conversations formatted for training and read back, as counts and digests."""
     vocabulary = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
