@@ -265,6 +265,12 @@ def page_table_inventory(spark, tables_dir):
         H.table_inventory(_t(spark, tables_dir, "agent_pages"), "agent", "league_id"))
 
 
+def page_table_cells(spark, tables_dir):
+    """Every table of every fetched page as a grid of cells, to read tables of any layout."""
+    return H.table_cells(_t(spark, tables_dir, "buzz_pages"), "buzz").unionByName(
+        H.table_cells(_t(spark, tables_dir, "agent_pages"), "agent"))
+
+
 def page_quarantine(spark, tables_dir):
     """Fetched pages that yield no rows, with the reason, for refetching or inspection."""
     buzz = TJ.trend_quarantine(H.parse_trend_pages(_t(spark, tables_dir, "buzz_pages")))

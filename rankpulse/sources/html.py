@@ -1,15 +1,19 @@
 """Extract tables from fetched pages with JVM regular expressions, one page per row.
 
-Pages are flat tables, so no DOM is built: the page is split at each ``<table`` opening tag,
+Most pages hold flat tables, so no DOM is built: the page is split at each ``<table`` opening tag,
 each segment is cut at its ``</table``, rows are ``<tr>`` elements, header cells ``<th>`` and
 body cells ``<td>``. All of it is narrow (no shuffle) and keeps row order as data: positions
 come from ``posexplode`` before any filter. Tag and attribute names match ignoring case.
+Comments, scripts and styles are removed first. Only pages with nested tables or cells that span
+rows go through Python (see ``grid``), which rewrites their tables as flat ones.
 """
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rankpulse.functions.numeric import share_of_total
 from rankpulse.functions.text import (
@@ -17,6 +21,7 @@ from rankpulse.functions.text import (
     parse_count, parse_number, strip_tags, team_position, trim_ws,
 )
 from rankpulse.functions.time import round_to_second
+from rankpulse.sources.grid import COLSPAN, GAP, WIDEST, flatten_tables
 
 TREND_TABLE_CLASS = "bz-trends"
 
@@ -27,6 +32,7 @@ _CLASS_ATTR = r"""(?is)(?:^|\s)class\s*="""
 _CLASS_VALUE = r"""(?is)(?:^|\s)class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 _TR = r"(?is)<tr\b[^>]*>(.*?)(?=<tr\b|</tr\s*>|</tbody|</thead|$)"
 _TH = r"(?is)<th\b[^>]*>(.*?)(?=<th\b|<td\b|</th\s*>|$)"
+_CELL = r"(?is)<t[dh]\b[^>]*>.*?(?=<t[dh]\b|</t[dh]\s*>|$)"
 _TD = r"(?is)<td\b[^>]*>(.*?)(?=<td\b|<th\b|</td\s*>|$)"
 
 
@@ -41,6 +47,25 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+@F.pandas_udf(T.StringType())
+def _flatten(html: pd.Series) -> pd.Series:
+    return html.map(flatten_tables, na_action="ignore")
+
+
+def with_flat_tables(pages: DataFrame) -> DataFrame:
+    """Pages whose html has no comments, scripts and styles, no nested tables and no cells that
+    span rows. Pages without any of these pass unchanged; Python sees NULL instead of them."""
+    html = F.col("html")
+    hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
+    p = pages.withColumn("html", F.when(html.rlike(r"(?i)<(?:!--|script\b|style\b)"), F.regexp_replace(html, hidden, "")).otherwise(html))
+    # A table is nested if the one before it is still open.
+    before_next = F.filter(F.split(html, _TABLE_SPLIT), lambda seg, i: i > 0)
+    open_tables = F.exists(F.slice(before_next, 1, F.greatest(F.size(before_next) - 1, F.lit(0))), lambda seg: ~seg.rlike(r"(?i)</table"))
+    p = p.withColumn("_uneven", html.rlike(r"(?i)\srowspan\s*=") | open_tables)
+    p = p.withColumn("_flat", _flatten(F.when(F.col("_uneven"), html)))
+    return p.withColumn("html", F.coalesce("_flat", "html")).drop("_uneven", "_flat")
+
+
 def page_tables(html) -> Column:
     """Array of table segments: attributes, '>', and content up to the closing tag."""
     after_each_open_tag = F.filter(F.split(html, _TABLE_SPLIT), lambda seg, i: i > 0)
@@ -63,9 +88,19 @@ def has_class_token(seg, token: str) -> Column:
     return seg.rlike(pattern)
 
 
+def spread_cells(row) -> Column:
+    """A row's cells with their opening tags, each as many times as it spans columns."""
+    def columns(cell):
+        wanted = F.regexp_extract(F.regexp_extract(cell, _OPEN_TAG_ATTRS, 1), COLSPAN, 1).try_cast("int")
+        return F.when(wanted > 0, F.least(wanted, F.lit(WIDEST))).otherwise(1)
+
+    return F.flatten(F.transform(F.regexp_extract_all(row, _lit(_CELL), F.lit(0)), lambda c: F.array_repeat(c, columns(c))))
+
+
 def table_rows(seg) -> Column:
-    """Inner HTML of every <tr> of a table segment, in order."""
-    return F.regexp_extract_all(seg, _lit(_TR), F.lit(1))
+    """Inner HTML of every <tr> of a table segment, in order, cells repeated over the columns they span."""
+    rows = F.regexp_extract_all(seg, _lit(_TR), F.lit(1))
+    return F.when(seg.rlike(r"(?i)\scolspan\s*="), F.transform(rows, lambda r: F.array_join(spread_cells(r), ""))).otherwise(rows)
 
 
 def header_cells(row) -> Column:
@@ -113,7 +148,7 @@ def parse_trend_pages(pages: DataFrame) -> DataFrame:
     """
     tables = page_tables(F.col("html"))
     trend = F.get(F.filter(tables, lambda s: has_class_token(s, TREND_TABLE_CLASS)), 0)
-    p = pages.select("page_id", "board_id", "status", "time_fetched",
+    p = with_flat_tables(pages).select("page_id", "board_id", "status", "time_fetched",
                      F.col("html").isNotNull().alias("has_html"), trend.alias("_table"))
     p = p.select("*", table_rows(F.col("_table")).alias("_trs"))
     headers = F.transform(header_cells(F.get(only_header_rows(F.col("_trs")), 0)),
@@ -197,7 +232,7 @@ def parse_agent_pages(pages: DataFrame) -> DataFrame:
     """Page-level parse of free-agent pages: the first two tables, each with a two-row header
     whose outer row is discarded; body rows are paired by position."""
     tables = page_tables(F.col("html"))
-    p = pages.select("page_id", "league_id", "status", "time_fetched",
+    p = with_flat_tables(pages).select("page_id", "league_id", "status", "time_fetched",
                      F.col("html").isNotNull().alias("has_html"), tables.alias("_tables"))
     p = p.select("page_id", "league_id", "status", "time_fetched", "has_html",
                  F.coalesce(F.size("_tables"), F.lit(0)).alias("n_tables"),
@@ -262,7 +297,7 @@ def agent_quarantine_reason(parsed: DataFrame) -> Column:
 
 def table_inventory(pages: DataFrame, kind: str, source_col: str) -> DataFrame:
     """Every <table> of every page with HTML: 0-based index, decoded class, number of <tr>."""
-    p = pages.where(F.col("html").isNotNull()).select(
+    p = with_flat_tables(pages.where(F.col("html").isNotNull())).select(
         "page_id", F.col(source_col).alias("source_id"),
         F.posexplode(page_tables(F.col("html"))).alias("table_index", "_seg"))
     p = p.select("*", table_class(F.col("_seg")).alias("_class"))
@@ -273,6 +308,21 @@ def table_inventory(pages: DataFrame, kind: str, source_col: str) -> DataFrame:
         F.size(F.regexp_extract_all(F.col("_seg"), _lit(r"(?i)<tr\b"), F.lit(0))).cast("int").alias("rows"))
 
 
+def table_cells(pages: DataFrame, kind: str) -> DataFrame:
+    """Every table of every page with HTML as a grid: one row per filled place, with whether a
+    header cell fills it and its text, white-space runs made one space. A cell that spans rows or
+    columns fills each of its places."""
+    p = with_flat_tables(pages.where(F.col("html").isNotNull())).select(
+        "page_id", F.posexplode(page_tables(F.col("html"))).alias("table_index", "_seg"))
+    p = p.select("page_id", "table_index", F.posexplode(table_rows(F.col("_seg"))).alias("row_index", "_row"))
+    cells = F.regexp_extract_all("_row", _lit(_CELL), F.lit(0))
+    p = p.select("page_id", "table_index", "row_index", F.posexplode(cells).alias("col_index", "_cell"))
+    p = p.where(~F.col("_cell").startswith(GAP))
+    p = p.withColumn("_text", html_unescape(strip_tags("_cell")))
+    return p.select(F.lit(kind).alias("kind"), "page_id", "table_index", "row_index", "col_index",
+                    F.col("_cell").rlike("(?i)^<th").alias("header"), trim_ws(F.regexp_replace("_text", r"(?U)\s+", " ")).alias("text"))
+
+
 # Reference SQL (DuckDB) for trend_page_rows over a view named buzz_pages. It assumes closed
 # <tr>/<th>/<td> tags and decodes only the entities the pages use (&#39; &quot; &amp;).
 TREND_SNAPSHOTS_SQL = r"""WITH pg AS (
