@@ -50,22 +50,23 @@ def board_state(store: PartitionedStore, location: str) -> DataFrame:
     """Each board's latest stored snapshot, without scanning all of history.
 
     The newest saved state is brought up to date with the files of the store that were written
-    since, so a board that stopped long ago adds nothing to read, and a state saved before a crash
-    can only be behind, never wrong. With no saved state, the whole history is read once.
+    since its run read the history, so a board that stopped long ago adds nothing to read, and a state
+    saved before a crash or beside another run can only be behind, never wrong. With no saved
+    state, the whole history is read once.
     """
     spark = store.spark
     versions = sorted(n for n in list_children(spark, location) if n.startswith("version=")
                       and path_exists(spark, f"{location}/{n}/_SUCCESS"))
     if not versions:
         return latest_vectors(store.read())
-    saved = f"{location}/{versions[-1]}"
-    newer = store.read(written_since=written_at(spark, f"{saved}/_SUCCESS"))
-    return advance_latest(spark.read.parquet(saved), latest_vectors(newer))
+    newer = store.read(written_since=int(versions[-1].rsplit("-", 1)[1]))
+    return advance_latest(spark.read.parquet(f"{location}/{versions[-1]}"), latest_vectors(newer))
 
 
-def save_board_state(state: DataFrame, location: str, run: str) -> None:
-    """Save a new version, named by write time first so the newest sorts last."""
-    state.write.mode("errorifexists").parquet(f"{location}/version={time.time_ns():020d}-{run}")
+def save_board_state(state: DataFrame, location: str, read_at: int) -> None:
+    """Save a new version, named by write time first so the newest sorts last. read_at: a time of
+    the file system's clock before the run read the history."""
+    state.write.mode("errorifexists").parquet(f"{location}/version={time.time_ns():020d}-{read_at}")
 
 
 def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str,
@@ -82,12 +83,12 @@ def ingest_trend_pages(pages: DataFrame, store: PartitionedStore, workspace: str
     run, processed = new_run_id(as_of), f"{workspace}/processed/buzz"
     parsed = materialize(H.parse_trend_pages(unprocessed_pages(pages, processed)), f"{workspace}/runs/{run}/parsed")
     write_quarantine(trend_quarantine(parsed), f"{workspace}/quarantine", run)
-    state_loc = f"{workspace}/board_state"
+    state_loc, read_at = f"{workspace}/board_state", written_at(pages.sparkSession, f"{workspace}/runs/{run}/parsed/_SUCCESS")
     latest = materialize(board_state(store, state_loc), f"{workspace}/runs/{run}/board_state_before")
     rows = materialize(changed_page_rows(parsed, latest), f"{workspace}/runs/{run}/ingested")
     store.append(rows)
     fold_into_seeds(rows, f"{workspace}/player_seeds")
-    save_board_state(advance_latest(latest, latest_vectors(rows)), state_loc, run)
+    save_board_state(advance_latest(latest, latest_vectors(rows)), state_loc, read_at)
     mark_processed(parsed, processed, run)
     return rows
 

@@ -57,6 +57,13 @@ def materialize(df: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+def written_once(spark: SparkSession, location: str, make) -> DataFrame:
+    """The table that the first finished call made under ``location``, whatever broke off before.
+    ``make`` returns it as a DataFrame and is called only if there is none yet."""
+    done = [n for n in sorted(list_children(spark, location)) if path_exists(spark, f"{location}/{n}/_SUCCESS")]
+    return spark.read.parquet(f"{location}/{done[0]}") if done else materialize(make(), f"{location}/{new_run_id()}")
+
+
 def _time_range(df: DataFrame, since, until) -> DataFrame:
     from rankpulse.functions.time import ts_literal
 

@@ -1,6 +1,7 @@
 """Continuous page ingest: each board keeps its last processed snapshot (time and adds vector)
-as state, seeded from the stored history through a stream-static join with a one-row-per-board
-table. Kept rows go to a Parquet file sink, whose commit log makes appends exactly once across
+as state, seeded through a stream-static join with a one-row-per-board table from the stored history and
+the pages already fetched when the stream first starts. Those are ingested in batch, so no task gets a
+board's whole archive. Kept rows go to a Parquet file sink, whose commit log makes appends exactly once across
 restarts."""
 
 import json
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rankpulse.operators.snapshots import latest_vectors
+from rankpulse.functions.time import round_to_second
+from rankpulse.operators.snapshots import advance_latest
 from rankpulse.plans.trend import trend_quarantine
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
@@ -19,10 +21,13 @@ ROW_SCHEMA = ("board_id long, buzz_index long, player string, team_position stri
 BOARD_STATE_SCHEMA = "time_us long, page_id long, adds_vector string"
 
 
-def board_seeds(history: DataFrame) -> DataFrame:
-    """Each board's latest stored snapshot: board_id, seed_time, seed_vector."""
-    return latest_vectors(history).select("board_id", F.col("time_fetched").alias("seed_time"),
-                                          F.col("adds_vector").alias("seed_vector"))
+def board_seeds(latest: DataFrame, page_vectors: DataFrame) -> DataFrame:
+    """Each board's last snapshot among the latest stored ones and the pages taken in so far,
+    whether these were stored or not: board_id, seed_time, seed_vector."""
+    pages = page_vectors.groupBy("board_id").agg(
+        F.max_by(F.struct("time_fetched", "adds_vector"), F.struct("time_fetched", "page_id")).alias("p"))
+    return advance_latest(latest, pages.select("board_id", "p.*")).select(
+        "board_id", F.col("time_fetched").alias("seed_time"), F.col("adds_vector").alias("seed_vector"))
 
 
 def _vector(values) -> list:
@@ -68,8 +73,9 @@ def fold_board_pages(key, batches, state):
 
 def stream_snapshot_ingest(page_stream: DataFrame, seeds: DataFrame) -> DataFrame:
     """Rows of changed snapshots from a stream of fetched board pages."""
-    rows = H.trend_page_rows(H.parse_trend_pages(page_stream))
-    rows = rows.join(seeds, ["board_id"], "left")
+    new = page_stream.join(seeds.select("board_id", "seed_time"), ["board_id"], "left")
+    new = new.where(F.col("seed_time").isNull() | (round_to_second("time_fetched") > F.col("seed_time"))).drop("seed_time")
+    rows = H.trend_page_rows(H.parse_trend_pages(new)).join(seeds, ["board_id"], "left")
     return rows.groupBy("board_id").applyInPandasWithState(
         fold_board_pages, ROW_SCHEMA, BOARD_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 

@@ -113,3 +113,34 @@ def test_late_repair_twice_changes_nothing(spark, workdir):
     second = sorted(map(tuple, repair_late_pages(pages, store, workdir).collect()), key=repr)
     assert sorted(map(tuple, store.read_managed().collect()), key=repr) == table_after_first
     assert set(second) <= set(first)
+
+
+def test_overlapping_ingests_leave_no_stale_state(spark, workdir, monkeypatch):
+    """While one run has read the history but not saved its board state, another stores a newer
+    snapshot. The next run must compare with that one."""
+    import datetime as dt
+
+    from rankpulse import schemas
+    from rankpulse.plans import trend as TJ
+
+    def page(i, minute, adds):  # made up for the test
+        head = "".join(f"<th>{h}</th>" for h in ("Player", "Drops", "Adds", "Total"))
+        cells = "".join(f"<td>{c}</td>" for c in ("Ann Lee Bos - PG", 1, adds, adds + 1))
+        return (i, 5, "u", dt.datetime(2026, 11, 2, 12, minute), 200, f"<table class='bz-trends'><tr>{head}</tr><tr>{cells}</tr></table>")
+
+    def ingest(*pages):
+        return TJ.ingest_trend_pages(spark.createDataFrame(list(pages), schemas.BUZZ_PAGES), store, workdir)
+
+    store, save = sinks.history_store(spark, f"{workdir}/buzz_history"), TJ.save_board_state
+    ingest(page(1, 0, 10))
+
+    def save_after_another_run(*state):
+        monkeypatch.setattr(TJ, "save_board_state", save)
+        assert ingest(page(3, 10, 30)).count() == 1
+        save(*state)
+
+    monkeypatch.setattr(TJ, "save_board_state", save_after_another_run)
+    assert ingest(page(2, 5, 20)).count() == 1
+    assert ingest(page(4, 15, 30)).count() == 0  # unchanged since minute 10
+    assert ingest(page(5, 20, 20)).count() == 1
+    assert sorted(r["adds"] for r in store.read().collect()) == [10, 20, 20, 30]
