@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions.numeric import at_least
 from rankpulse.functions.text import trim_ws
-from rankpulse.functions.time import calendar_day, cooldown_cutoff, ts_literal
+from rankpulse.functions.time import calendar_day, cooldown_cutoff, epoch_micros, ts_literal
 from rankpulse.operators.sequence import distinct_times, poll_sequence, with_neighbors
 from rankpulse.schemas import POLL_COLUMNS, SENT_COLUMNS
+from rankpulse.session import ensure_checkpoint_dir
 
 ALERT_COLUMNS = ["league_id", "row_pos", "player", "name", "pct_rost", "time_fetched"]
 
@@ -176,48 +177,51 @@ def cross_league_availability(polls: DataFrame, min_pct: float = 30) -> DataFram
 
 
 REPLAY_SCHEMA = "league_id long, time_fetched timestamp_ntz, row_pos int, name string, pct_rost double"
-SEND_SCHEMA = "league_id long, time_fetched timestamp_ntz"
 
 
-def replay_sends(polls, days: int = 7):
-    """Fold one league's polls (a pandas frame: time_fetched and the sorted array of names
-    over the threshold there) through the alert rule in time order. The saved list after a
-    send is that poll's names stamped with its time, so the state is one time and one set.
-    Returns the polls that send."""
-    import pandas as pd
-
-    cooldown = pd.Timedelta(days=days)
-    sent_at, sent_names, out = None, set(), []
-    for t, names in zip(polls["time_fetched"], polls["names"]):
-        names = set(names)
-        if not names:
-            continue
-        if sent_at is None or sent_at <= t - cooldown or names - sent_names:
-            out.append(t)
-            sent_at, sent_names = t, names
-    return out
+def next_sends(polls: DataFrame, days: int = 7) -> DataFrame:
+    """For each poll (league_id, time_fetched and its non-empty set of ``names``): the poll that would
+    send next if this one sent. That is the league's first later poll with a name not in this
+    one's, or at least ``days`` days later; it depends on no other send.
+
+    Only the polls of the next ``days`` days are looked at name by name."""
+    span = days * 86_400_000_000
+    p = polls.withColumn("at", epoch_micros("time_fetched")).withColumn("back", -F.col("at"))
+    soon = Window.partitionBy("league_id").orderBy("at").rangeBetween(1, span)
+    # In falling order of time, the polls from ``days`` days later on come first.
+    late = Window.partitionBy("league_id").orderBy("back").rangeBetween(Window.unboundedPreceding, -span)
+    p = p.select("league_id", "time_fetched", "names", F.min("time_fetched").over(late).alias("due"),
+                 F.collect_list(F.struct("time_fetched", "names")).over(soon).alias("soon"))
+    new = F.filter("soon", lambda x: F.size(F.array_except(x["names"], F.col("names"))) > 0)
+    return p.select("league_id", "time_fetched", F.least("due", F.array_min(F.transform(new, lambda x: x["time_fetched"]))).alias("next"))
+
+
+def sending_polls(links: DataFrame) -> DataFrame:
+    """The polls reached from each league's first one over ``next`` links: league_id and time_fetched.
+
+    Pointer jumping: each step doubles the length of the links and adds the polls that one link of that length
+    leads to, so n sends take log2(n) steps instead of one after another."""
+    keys = ["league_id", "time_fetched"]
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.checkpoint()
+    reached = links.groupBy("league_id").agg(F.min("time_fetched").alias("time_fetched"))
+    links = links.where("next IS NOT NULL")
+    while not links.isEmpty():
+        ahead = reached.join(links, keys).select("league_id", F.col("next").alias("time_fetched"))
+        reached = reached.union(ahead).checkpoint()
+        further = links.select("league_id", F.col("time_fetched").alias("next"), F.col("next").alias("further"))
+        links = links.join(further, ["league_id", "next"]).select(*keys, F.col("further").alias("next")).checkpoint()
+    return reached
 
 
 def alert_replay(polls: DataFrame, min_pct: float = 30, days: int = 7) -> DataFrame:
-    """Replay the alert rule over every poll of every league in time order, the cooldown state
-    carried from each send. The rule is recursive (it depends on the last send, not the last
-    poll), so each league's polls are folded in pandas, one row per poll holding its names;
-    the alert rows are then taken back from the over-threshold rows with a semi join."""
+    """Replay the alert rule over every poll of every league, the saved list carried from each
+    send: the rows of all polls that send. The saved list after a send is that poll's list, so each
+    poll's next send can be found on its own, and the chain of sends by following these links."""
     over = over_rows(polls.select(*POLL_COLUMNS).dropDuplicates(), min_pct).select(
         "league_id", "time_fetched", "row_pos", "name", "pct_rost")
-    per_poll = over.groupBy("league_id", "time_fetched").agg(
-        F.array_sort(F.collect_set("name")).alias("names"))
-
-    def fold(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values("time_fetched")
-        sends = replay_sends(pdf, days)
-        return pd.DataFrame({"league_id": [pdf["league_id"].iloc[0]] * len(sends),
-                             "time_fetched": sends})
-
-    sends = per_poll.groupBy("league_id").applyInPandas(fold, SEND_SCHEMA)
-    return over.join(sends, ["league_id", "time_fetched"], "left_semi").select(
+    per_poll = over.groupBy("league_id", "time_fetched").agg(F.collect_set("name").alias("names")).where(F.size("names") > 0)
+    return over.join(sending_polls(next_sends(per_poll, days)), ["league_id", "time_fetched"], "left_semi").select(
         "league_id", "time_fetched", "row_pos", "name", "pct_rost")
 
 

@@ -118,3 +118,21 @@ def test_latest_poll_respects_as_of(spark):
     both = p.unionByName(older).unionByName(newer).unionByName(p)
     got = FA.latest_poll(both, AS_OF)
     assert got.count() == 7 and {r.time_fetched for r in got.collect()} == {AS_OF}
+
+
+def test_replay_matches_a_walk_over_random_polls(spark):
+    """Several leagues with polls hours to weeks apart, exact seven-day gaps and empty lists."""
+    import random
+
+    rng, data, expected = random.Random(11), [], []
+    for league in range(12):
+        t, sent_at, sent = T("2026-11-01 07:00:00"), None, set()
+        for _ in range(rng.randrange(1, 60)):
+            t += dt.timedelta(hours=rng.choice([1, 10, 14, 84, 168, 200]))
+            names = sorted(rng.sample("ABCDE", rng.choice([0, 1, 1, 2, 3])))
+            data += [(league, i, f"{n} X PG", f"{n} X.", "FA", 50.0, t) for i, n in enumerate(names)]
+            if names and (sent_at is None or t - sent_at >= dt.timedelta(days=7) or set(names) - sent):
+                sent_at, sent = t, set(names)
+                expected += [(league, t, f"{n} X.") for n in names]
+    polls = spark.createDataFrame(data, schemas.FREE_AGENT_POLLS)
+    assert rows(FA.alert_replay(polls), ["league_id", "time_fetched", "name"]) == sorted(expected, key=repr)
