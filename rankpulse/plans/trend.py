@@ -7,6 +7,7 @@ trending today → not yet alerted → outbox and ledger is the second (they sha
 
 import datetime as dt
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from rankpulse.sources import html as H
 from rankpulse.operators.velocity import VELOCITY_SQL, advance_seeds, player_seeds, velocity, velocity_between
 from rankpulse.sources.tables import latest_time
 from rankpulse.sources.sinks import (
-    PartitionedStore, list_children, mark_processed, materialize, new_run_id, path_exists,
+    PartitionedStore, list_children, mark, mark_processed, materialize, new_run_id, path_exists,
     unprocessed_pages, write_days, write_outbox, write_quarantine, written_at,
 )
 
@@ -175,22 +176,66 @@ def fold_into_seeds(rows: DataFrame, location: str) -> None:
             _write_seeds(advance_seeds(rows.sparkSession.read.parquet(table), newer), location, day)
 
 
+def save_decision(alerts: DataFrame, workspace: str, run: str) -> str:
+    """Keep a run's alerts before anything is sent, so that they can be finished whatever happens.
+    Returns the run's name; names sort by time."""
+    name = f"{time.time_ns():020d}-{run}"
+    materialize(alerts, f"{workspace}/decided/trend/{name}")
+    return name
+
+
+def trend_outbox_location(workspace: str, name: str) -> str:
+    return f"{workspace}/outbox/trend/run={name}"
+
+
+def deliver_trend_alerts(ledger: PartitionedStore, workspace: str, name: str) -> DataFrame:
+    """Send and record the alerts that a run decided on, except for what is sent or recorded already:
+    one message per board, then the ledger rows, then a mark that the run is finished. Returns
+    its alerts; ``resumed`` tells whether this call sent the message."""
+    spark, outbox = ledger.spark, trend_outbox_location(workspace, name)
+    alerts = spark.read.parquet(f"{workspace}/decided/trend/{name}")
+    told = spark.createDataFrame([], "board_id long, resumed boolean")
+    if path_exists(spark, outbox):
+        told = spark.read.schema("board_id long").json(outbox).distinct().withColumn("resumed", F.lit(False))
+    alerts = materialize(alerts.join(told, "board_id", "left").select(*alerts.columns, F.coalesce("resumed", F.lit(True)).alias("resumed")),
+                         f"{workspace}/runs/{new_run_id()}/alerts")
+    if not alerts.isEmpty():
+        unsent = alerts.where("resumed")
+        if not unsent.isEmpty():
+            write_outbox(trend_outbox(unsent), outbox)
+        at = alerts.agg(F.min("time_fetched")).first()[0]
+        keys = ["board_id", "player", "time_fetched"]
+        missing = alerts.drop("resumed").join(ledger.read_managed(at).select(*keys), keys, "left_anti")
+        missing = materialize(missing, f"{workspace}/runs/{new_run_id()}/unrecorded")
+        if not missing.isEmpty():
+            ledger.append(missing)
+    mark(spark, f"{workspace}/finished/trend/{name}")
+    return alerts
+
+
+def resume_trend_alerts(ledger: PartitionedStore, workspace: str) -> DataFrame:
+    """Finish every alert run that was stopped after it had decided: each message still goes out
+    exactly once. Rows that arrived since change nothing. Returns the alerts of these runs."""
+    spark = ledger.spark
+    finished = set(list_children(spark, f"{workspace}/finished/trend"))
+    stopped = [n for n in sorted(list_children(spark, f"{workspace}/decided/trend"))
+               if n not in finished and path_exists(spark, f"{workspace}/decided/trend/{n}/_SUCCESS")]
+    none = spark.createDataFrame([], ledger.schema).withColumn("resumed", F.lit(True))
+    return reduce(DataFrame.unionByName, [deliver_trend_alerts(ledger, workspace, n) for n in stopped], none)
+
+
 def run_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: str,
                      as_of: dt.datetime, max_rank: int = 10, min_rate: float = 10) -> DataFrame:
-    """Alert trending players not yet alerted today: compute once, write one outbox message
-    per board, then append to the ledger. A second run at the same as_of finds every alert
+    """Alert trending players not yet alerted today: finish stopped runs, decide once, send one
+    message per board, then append to the ledger. A second run at the same as_of finds every alert
     in the ledger and sends nothing. Players' last observations before today come from the
     day's seed table, so a run sorts only today's rows."""
-    run = new_run_id(as_of)
+    resume_trend_alerts(ledger, workspace)
     seeds = day_seeds(history, f"{workspace}/player_seeds", as_of.date())
     vel = velocity_today(history, as_of, seeds)
     sent = ledger.read(since=day_start(as_of), until=as_of)
-    alerts = materialize(trend_alerts(vel, sent, as_of, max_rank, min_rate),
-                         f"{workspace}/runs/{run}/alerts")
-    if not alerts.isEmpty():
-        write_outbox(trend_outbox(alerts), f"{workspace}/outbox/trend/run={run}")
-        ledger.append(alerts)
-    return alerts
+    name = save_decision(trend_alerts(vel, sent, as_of, max_rank, min_rate), workspace, new_run_id(as_of))
+    return deliver_trend_alerts(ledger, workspace, name).drop("resumed")
 
 
 def catch_up_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspace: str, as_of: dt.datetime,
@@ -198,15 +243,13 @@ def catch_up_trend_alerts(history: DataFrame, ledger: PartitionedStore, workspac
     """After an outage: the alerts of every scheduled run between the ledger's latest send and
     as_of, written as those runs would have written them. A second catch-up finds them in the
     ledger and sends nothing."""
-    run, last = new_run_id(as_of), latest_time(ledger.read())
+    resume_trend_alerts(ledger, workspace)
+    last = latest_time(ledger.read())
     vel = (velocity(history.where(F.col("time_fetched") <= ts_literal(as_of))) if last is None
            else velocity_between(history, day_start(last), as_of))
     sent = ledger.read(since=day_start(last) if last else None)
-    alerts = materialize(missed_alerts(vel, sent, as_of, last, max_rank, min_rate), f"{workspace}/runs/{run}/alerts")
-    if not alerts.isEmpty():
-        write_outbox(trend_outbox(alerts), f"{workspace}/outbox/trend/run={run}")
-        ledger.append(alerts)
-    return alerts
+    name = save_decision(missed_alerts(vel, sent, as_of, last, max_rank, min_rate), workspace, new_run_id(as_of))
+    return deliver_trend_alerts(ledger, workspace, name).drop("resumed")
 
 
 def trend_run(pages: DataFrame, store: PartitionedStore, ledger: PartitionedStore, workspace: str,

@@ -44,6 +44,12 @@ def written_at(spark: SparkSession, location: str) -> int:
     return fs.getFileStatus(path).getModificationTime()
 
 
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file: something is done."""
+    fs, path = _fs(spark, location)
+    fs.create(path).close()
+
+
 def new_run_id(as_of=None) -> str:
     stamp = as_of.strftime("%Y%m%dT%H%M%S") if as_of is not None else "run"
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -214,9 +220,9 @@ def sent_lists_table(spark: SparkSession, location: str, initial=None) -> Versio
 
 
 def write_outbox(messages: DataFrame, location: str) -> None:
-    """One JSON line per message (source key, subject, count and body)."""
+    """One JSON line per message (source key, subject, count and body), beside those already there."""
     cols = [c for c in messages.columns if c != "body"]
-    messages.select(*cols, F.to_json("body").alias("body")).write.mode("errorifexists").json(location)
+    messages.select(*cols, F.to_json("body").alias("body")).write.mode("append").json(location)
 
 
 def write_report(lines: DataFrame, location: str) -> None:
