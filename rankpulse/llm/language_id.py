@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rankpulse.llm.common import saved, slices, texts
 
 SIZE_BITS = 12
+AT_ONCE = 200  # languages whose centroids a task holds; more are compared one block after another
 #: Bytes of letters for themselves, all others as a space.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
@@ -41,17 +42,15 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def learn_centroids(training: DataFrame, per_language: int = 400, max_languages: int = 200,
-                    clusters: int = 4) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages (one per centroid), centroids and inverse document frequencies, from at most
-    ``per_language`` documents of each of the ``max_languages`` largest languages. The sample is
-    chosen by a hash of doc_id, and each language is clustered in a task of its own."""
+def learn_centroids(training: DataFrame, per_language: int = 400, clusters: int = 4) -> tuple[DataFrame, np.ndarray]:
+    """Centroids (lang and centre) and inverse document frequencies, from at most ``per_language``
+    documents of each language. The sample is chosen by a hash of doc_id, and each language is
+    clustered in a task of its own."""
     known = training.where("lang is not null and text is not null")
-    largest = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("lang", "doc_id").join(F.broadcast(largest), "lang").withColumn("place", F.row_number().over(order))
+    chosen = (known.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select("doc_id").distinct())
-    sample = saved(known.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id"))
+    sample = saved(known.select("doc_id", "lang", "text").join(chosen, "doc_id"))
 
     def frequencies(batches):
         seen = np.zeros(1 << SIZE_BITS, np.int64)
@@ -69,8 +68,7 @@ def learn_centroids(training: DataFrame, per_language: int = 400, max_languages:
         vectors = unit_rows(np.array([trigrams(x) for x in rows["text"]]) * weights)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [*map(list, cluster(vectors, clusters))]})
 
-    fitted = sample.groupBy("lang").applyInPandas(centres, "lang string, centre array<double>").orderBy("lang").collect()
-    return [r["lang"] for r in fitted], np.array([r["centre"] for r in fitted]).reshape(-1, 1 << SIZE_BITS), weights
+    return saved(sample.groupBy("lang").applyInPandas(centres, "lang string, centre array<double>")), weights
 
 
 def identify_language(docs: DataFrame, training: DataFrame, min_similarity: float = 0.2) -> DataFrame:
@@ -79,21 +77,30 @@ def identify_language(docs: DataFrame, training: DataFrame, min_similarity: floa
 
     ``und`` with score 0 stands for null texts, texts without a letter, and any text if there is
     nothing to learn from. Repeated rows give equal rows; columns but doc_id and text are ignored."""
-    langs, centroids, weights = learn_centroids(training)
-    sent = docs.sparkSession.sparkContext.broadcast((langs, (centroids * weights).astype(np.float32).T, weights.astype(np.float32)))
-
-    def scan(batches):
-        names, towards, weight = sent.value
-        for batch in slices(batches, 2 << 20):
-            own = texts(batch.column("text"))
-            counts = np.array([trigrams(x) for x in own], np.float32)
-            size = np.maximum(np.linalg.norm(counts * weight, axis=1), 1e-12)
-            cosine = np.clip(counts @ towards / size[:, None], 0, 1)
-            named = np.array([bool(names) and any(map(str.isalpha, x)) for x in own])
-            best = cosine.argmax(1) if names else np.zeros(len(own), int)
-            score = np.where(named, cosine.max(1), 0.0) if names else np.zeros(len(own))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array([names[b] if ok else "und" for b, ok in zip(best, named)]),
-                 pa.array(score.astype(float)), pa.array(score < min_similarity)], names=["doc_id", "lang_pred", "score", "rejected"])
-
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, lang_pred string, score double, rejected boolean")
+    fitted, weights = learn_centroids(training)
+    languages = [r["lang"] for r in fitted.select("lang").distinct().orderBy("lang").collect()]
+
+    def compare(sent):
+        def scan(batches):
+            names, towards, weight = sent.value
+            for batch in slices(batches, 2 << 20):
+                own = texts(batch.column("text"))
+                counts = np.array([trigrams(x) for x in own], np.float32)
+                size = np.maximum(np.linalg.norm(counts * weight, axis=1), 1e-12)
+                cosine = np.clip(counts @ towards / size[:, None], 0, 1)
+                best, score = cosine.argmax(1), cosine.max(1).astype(float)
+                before = batch.column("score").to_numpy()
+                better = (score > before) & np.array([any(map(str.isalpha, x)) for x in own])
+                named = [names[b] if new else old for b, new, old in zip(best, better, batch.column("lang_pred").to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), pa.array(named, pa.string()),
+                                                  pa.array(np.where(better, score, before))], names=["doc_id", "text", "lang_pred", "score"])
+        return scan
+
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit("und").alias("lang_pred"), F.lit(-1.0).alias("score"))
+    for i in range(0, len(languages), AT_ONCE):
+        some = fitted.where(F.col("lang").isin(languages[i:i + AT_ONCE])).orderBy("lang").collect()
+        towards = (np.array([r["centre"] for r in some]) * weights).astype(np.float32).T
+        sent = docs.sparkSession.sparkContext.broadcast(([r["lang"] for r in some], towards, weights.astype(np.float32)))
+        found = found.mapInArrow(compare(sent), "doc_id long, text string, lang_pred string, score double")
+    score = F.greatest("score", F.lit(0.0))
+    return found.select("doc_id", "lang_pred", score.alias("score"), (score < min_similarity).alias("rejected"))

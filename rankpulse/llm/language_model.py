@@ -68,7 +68,7 @@ def learn_counts(docs: DataFrame, location: str) -> DataFrame:
             first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]]))
             for c, n in zip(code[first].tolist(), np.diff(np.append(first, len(code))).tolist()):
                 grams[c] += n
-            if len(words) > flush:
+            if len(words) > flush or len(grams) > 4 * flush:
                 yield from rows()
         yield from rows()
 

@@ -83,25 +83,28 @@ def _language_counts(batches, flush: int = 400_000):
     yield from rows()
 
 
-def language_references(docs: DataFrame, common_words: int = 50, max_languages: int = 200) -> References:
+def language_references(docs: DataFrame, common_words: int = 50, at_once: int = 200) -> list[References]:
     """References from every document with a language: counted per task, added up in Spark, and
-    cut to the ``common_words`` most frequent words of the ``max_languages`` largest languages,
-    which bounds what reaches the driver and the tasks."""
+    cut to the ``common_words`` most frequent words of each language. References of up to ``at_once``
+    languages share one list of words, so the histograms do not grow with the number of languages."""
     counts = (docs.where("lang is not null").select("lang", "text").mapInArrow(_language_counts, _COUNTS)
               .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "key")
     top = saved(counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= common_words))
-    largest = top.where(F.col("kind") == _TOTAL).orderBy(F.desc("n"), "lang").limit(max_languages)
     found = defaultdict(dict)
-    for r in top.join(F.broadcast(largest.select("lang")), "lang").collect():
+    for r in top.toLocalIterator():
         found[r["lang"]][r["kind"], bytes(r["key"])] = r["n"]
-    ref = References(sorted(found), sorted({k for c in found.values() for kind, k in c if kind == _WORD}))
-    ref.class_shares = np.array([[found[lang].get((_CLASS, bytes([k])), 0) for k in range(N_CLASSES)]
-                                 for lang in ref.languages], float).reshape(-1, N_CLASSES)
+    names = sorted(found)
+    return [_references({lang: found[lang] for lang in names[i:i + at_once]}) for i in range(0, len(names), at_once)]
+
+
+def _references(found: dict[str, dict]) -> References:
+    """References from each language's counts by kind and key."""
+    ref = References(list(found), sorted({k for c in found.values() for kind, k in c if kind == _WORD}))
+    ref.class_shares = np.array([[c.get((_CLASS, bytes([k])), 0) for k in range(N_CLASSES)] for c in found.values()], float)
     ref.class_shares[:, CONTINUATION] = 0
-    known = np.array([[found[lang].get((_WORD, w), 0) for w in ref.words] for lang in ref.languages],
-                     float).reshape(len(ref.languages), len(ref.words))
-    total = np.array([found[lang].get((_TOTAL, b""), 0) for lang in ref.languages], float)
+    known = np.array([[c.get((_WORD, w), 0) for w in ref.words] for c in found.values()], float).reshape(len(found), len(ref.words))
+    total = np.array([c.get((_TOTAL, b""), 0) for c in found.values()], float)
     ref.word_shares = np.column_stack([known, total - known.sum(1)])
     return ref
 
@@ -154,37 +157,47 @@ class Limits:
     min_words: int = 100
 
 
-def _judged(batches, ref: References, limits: Limits):
+class _CommonWords:
+    """Counts a reference's words among the hashes of a text's words; the last count is the rest."""
+
+    def __init__(self, words: list[bytes]):
+        place = {hash(w): i for i, w in enumerate(words)}
+        self.known = np.array(sorted(place), np.int64)
+        self.column = np.array([place[h] for h in self.known.tolist()], np.int64)
+
+    def histogram(self, hashes: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(self.known) + 1, np.int64)
+        if len(self.known):
+            near = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+            out[:-1] = np.bincount(self.column[near[self.known[near] == hashes]], minlength=len(self.known))
+        out[-1] = len(hashes) - out[:-1].sum()
+        return out
+
+
+def _judged(batches, references: list[References], limits: Limits):
     """Each slice of the input with its verdicts."""
-    place = {hash(w): i for i, w in enumerate(ref.words)}
-    known = np.array(sorted(place), np.int64)
-    column = np.array([place[h] for h in known.tolist()], np.int64)
+    common = [_CommonWords(ref.words) for ref in references]
     for batch in slices(batches):
-        rows, classes, common = [], [], []
+        rows, classes, histograms = [], [], [[] for _ in references]
         for text in utf8(batch.column("text")):
             words = text.split()
             hashes = np.fromiter(map(hash, words), np.int64, len(words))
             c = character_classes(text)
             c[CONTINUATION] = 0
-            histogram = np.zeros(len(known) + 1, np.int64)
-            if len(known):
-                near = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                hit = known[near] == hashes
-                histogram[:-1] = np.bincount(column[near[hit]], minlength=len(known))
-            histogram[-1] = len(words) - histogram[:-1].sum()
+            for out, counter in zip(histograms, common):
+                out.append(counter.histogram(hashes))
             lines = [x for x in text.split(b"\n") if x.strip()]
             rows.append((len(words), int(c.sum() - c[SPACE]), int(c[SYMBOL]), len(lines) - len(set(lines)),
                          repeated_words(hashes, words)))
             classes.append(c)
-            common.append(histogram)
-        n, classes, common = np.array(rows, np.int64), np.array(classes, float), np.array(common, float)
+        n, classes = np.array(rows, np.int64), np.array(classes, float)
         failed = (n[:, 0] < 20) | (100 * n[:, 4] > 30 * n[:, 0])
         kept, distances = ~failed, []
-        for counts, shares, most, size, least in (
-                (classes, ref.class_shares, limits.class_distance, classes.sum(1), limits.min_chars),
-                (common, ref.word_shares, limits.word_distance, n[:, 0], limits.min_words)):
-            judged = (size >= least) & bool(len(shares))
-            d = jensen_shannon(counts, shares).min(1) if len(shares) else np.zeros(len(n))
+        for compared, most, size, least in (
+                ([(classes, ref.class_shares) for ref in references], limits.class_distance, classes.sum(1), limits.min_chars),
+                ([(np.array(h, float), ref.word_shares) for h, ref in zip(histograms, references)], limits.word_distance, n[:, 0], limits.min_words)):
+            judged = (size >= least) & bool(references)
+            d = np.min([jensen_shannon(*pair).min(1) for pair in compared], axis=0) if references else np.zeros(len(n))
             kept &= ~judged | (d <= most)
             distances.append(pa.array(d, mask=~judged))
         yield batch, pa.RecordBatch.from_arrays(
@@ -196,7 +209,7 @@ JUDGED = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lin
           "class_distance double, word_distance double, base_failed boolean, kept boolean")
 
 
-def judge_quality(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
+def judge_quality(docs: DataFrame, references: list[References], limits: Limits = Limits()) -> DataFrame:
     """One row per document: plain counts, distances from the nearest reference, and the verdict.
 
     ``base_failed``: fewer than 20 words, or over 30% of the words in repeated 8-word windows.
@@ -207,7 +220,7 @@ def judge_quality(docs: DataFrame, references: References, limits: Limits = Limi
         lambda batches: (verdicts for _, verdicts in _judged(batches, references, limits)), JUDGED)
 
 
-def keep_good(docs: DataFrame, references: References, limits: Limits = Limits()) -> DataFrame:
+def keep_good(docs: DataFrame, references: list[References], limits: Limits = Limits()) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all of their columns, in one pass."""
     return docs.mapInArrow(
         lambda batches: (batch.filter(verdicts.column("kept"))

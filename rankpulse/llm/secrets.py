@@ -45,7 +45,6 @@ _SERVICE_KEY = re.compile(r"""(?<![A-Za-z0-9])(?:
     |glpat-[\w-]{20,}
     |xox[abeoprs]-[A-Za-z0-9-]{10,}
     |[sr]k_(?:live|test)_[A-Za-z0-9]{16,}
-    |sk-(?=[A-Za-z_-]*[0-9])[\w-]{32,}
     |SG\.[\w-]{22}\.[\w-]{43}
     |hf_[A-Za-z0-9]{34}(?![A-Za-z0-9])
     |pypi-[\w-]{50,})""", re.X | re.A)
@@ -62,8 +61,9 @@ KINDS = [
      re.compile(r"gh[pousr]_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), _checked),
     ("registry", ["npm_"], re.compile(r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])"), _checked),
     ("private_key", ["-----begin "], _PRIVATE_KEY, bool),
-    ("service_key", ["asia", "aiza", "github_pat_", "glpat-", "xox", "sk_live_", "sk_test_", "rk_live_", "rk_test_", "sk-", "sg.", "hf_", "pypi-"],
+    ("service_key", ["asia", "aiza", "github_pat_", "glpat-", "xox", "sk_live_", "sk_test_", "rk_live_", "rk_test_", "sg.", "hf_", "pypi-"],
      _SERVICE_KEY, bool),
+    ("service_key", ["sk-"], re.compile(r"(?<![A-Za-z0-9])sk-[\w-]{32,}", re.A), lambda m: re.search("[0-9]", m[0])),
     ("signed_token", ["eyj"], re.compile(r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", re.A), bool),
 ]
 BASE_KINDS = ("assign", "access", "hex")

@@ -47,15 +47,16 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """doc_id and fingerprint (a signed long) of every row; null text counts as empty."""
+    """doc_id, fingerprint (a signed long) and text_hash of every row; null text counts as empty."""
 
     def scan(batches):
         for batch in slices(batches):
             prints = [fingerprint(x, shingle) for x in utf8(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(prints, pa.int64())],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(prints, pa.int64()), batch.column("text_hash")],
+                                             names=["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, fingerprint long")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(scan, "doc_id long, fingerprint long, text_hash long"))
 
 
 def bit_statistics(prints: DataFrame) -> np.ndarray:
@@ -170,15 +171,12 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """doc_id, fingerprint and component_id of every row: the smallest doc_id among all documents
-    that can be reached over links of at most ``distance`` differing bits, itself included.
-
-    Null text counts as empty; texts without words share the fingerprint zero and are linked like
-    any other. Repeated rows give repeated rows. A null doc_id is passed over when the smallest is
-    chosen. Other columns are ignored."""
+def grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """doc_id, fingerprint and text_hash of every row, and ``first``: the smallest doc_id and text_hash
+    among all documents that can be reached over links of at most ``distance`` differing bits."""
     rows = saved(fingerprints(docs, shingle))
-    prints = saved(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    prints = saved(rows.groupBy("fingerprint").agg(F.min(named).alias("first")))
     n, together = prints.count(), bit_statistics(prints)
     labels = prints.select("fingerprint", F.col("fingerprint").alias("label"))
     for reach in sorted({min(1, distance), distance} - {0}):
@@ -186,16 +184,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
         labels = (labels.join(roots, labels["label"] == roots["a"], "left")
                   .select("fingerprint", F.coalesce("b", "label").alias("label")))
     labelled = saved(prints.join(labels, "fingerprint"))
-    smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    return (rows.join(labelled.join(smallest, "label").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    smallest = labelled.groupBy("label").agg(F.min("first").alias("first"))
+    return rows.join(labelled.drop("first").join(smallest, "label").select("fingerprint", "first"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """doc_id, fingerprint and component_id of every row: the smallest doc_id among all documents
+    that can be reached over links of at most ``distance`` differing bits, itself included.
+
+    Null text counts as empty; texts without words share the fingerprint zero and are linked like
+    any other. Repeated rows give repeated rows. A null doc_id is passed over when the smallest is
+    chosen. Other columns are ignored."""
+    return grouped(docs, shingle, distance).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """One document per group of near-duplicates, the one with the smallest doc_id, with all of
-    its columns. Of rows that repeat a doc_id one stays; rows without a doc_id all stay."""
-    found = near_duplicates(docs, shingle, distance)
-    gone = found.where("doc_id != component_id").select("doc_id").distinct()
+    its columns. Different texts may share a doc_id: each is kept or dropped with its own group. Of
+    rows that repeat both doc_id and text one stays; rows without a doc_id all stay."""
+    found = grouped(docs, shingle, distance)
+    gone = found.where("struct(doc_id, text_hash) != first").select("doc_id", F.col("text_hash").alias("__hash")).distinct()
     unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(gone, "doc_id", "left_anti").withColumn("__unnamed", unnamed)
-            .dropDuplicates(["doc_id", "__unnamed"]).select(*docs.columns))
+    return (docs.withColumn("__hash", F.xxhash64("text")).join(gone, ["doc_id", "__hash"], "left_anti")
+            .withColumn("__unnamed", unnamed).dropDuplicates(["doc_id", "__hash", "__unnamed"]).select(*docs.columns))
