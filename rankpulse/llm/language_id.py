@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rankpulse.llm.common import saved, slices, texts
 
 SIZE_BITS = 12
+BROADCAST_ROWS = 1_000_000
 AT_ONCE = 200  # languages whose centroids a task holds; more are compared one block after another
 #: Bytes of letters for themselves, all others as a space.
 LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
@@ -50,6 +51,9 @@ def learn_centroids(training: DataFrame, per_language: int = 400, clusters: int
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (known.select("lang", "doc_id").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select("doc_id").distinct())
+    chosen = saved(chosen)
+    if chosen.count() <= BROADCAST_ROWS:  # then the texts need no shuffle
+        chosen = F.broadcast(chosen)
     sample = saved(known.select("doc_id", "lang", "text").join(chosen, "doc_id"))
 
     def frequencies(batches):
