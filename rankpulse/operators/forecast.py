@@ -30,3 +30,13 @@ def end_of_day_forecast(history: DataFrame, first_day: int = 8) -> DataFrame:
     learned = days.select("board_id", "date", F.row_number().over(by_day).alias("day"), F.coalesce(growth, F.lit(1.0)).alias("growth"))
     return counts.join(learned.where(F.col("day") >= first_day), ["board_id", "date"]).select(
         "board_id", "date", "player", "adds_now", (F.col("adds_now") * F.col("growth")).alias("forecast_adds"), "final_adds")
+
+
+def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
+    """Per board and date: how far the forecasts were off, beside the error of expecting no further
+    adds. forecasts: rows of ``end_of_day_forecast``; those without a final count are left out."""
+    final = F.col("final_adds")
+    sums = forecasts.where(final.isNotNull()).groupBy("board_id", "date").agg(
+        F.count("*").alias("players"), F.sum(F.abs(F.col("adds_now") - final)).cast("double").alias("no_forecast_error"),
+        F.sum(F.abs(F.col("forecast_adds") - final)).alias("forecast_error"), F.sum(F.col("forecast_adds") - final).alias("bias"))
+    return sums.withColumn("error_ratio", F.col("forecast_error") / F.nullif("no_forecast_error", F.lit(0.0)))

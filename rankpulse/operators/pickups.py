@@ -61,6 +61,25 @@ def current_pickups(cells: DataFrame, current: DataFrame) -> DataFrame:
     return cells.join(_listed(current, cells), "cell").select(*PICKUP_COLUMNS)
 
 
+def pickup_outcomes(sent: DataFrame, polls: DataFrame) -> DataFrame:
+    """For each pickup sent, identical rows once: the league's next poll after it, and whether that
+    still listed the player's cell. The answer is NULL without a next poll or without the cell."""
+    sent = sent.dropDuplicates().withColumnRenamed("time_fetched", "sent_at").withColumn("cell_at", F.col("poll_time"))
+    lists = polls.select("league_id", "row_pos", trim_ws("player").alias("cell"), F.col("time_fetched").alias("cell_at"))
+    sent = sent.join(lists.dropDuplicates(["league_id", "row_pos", "cell_at"]), ["league_id", "row_pos", "cell_at"], "left")
+    # From the latest event back, the last poll seen is the next one; a poll at the time of a send comes after it.
+    events = (sent.select("league_id", F.col("sent_at").alias("at")).distinct().withColumn("poll", F.lit(False))
+              .union(distinct_times(polls.select("league_id", "time_fetched"), ["league_id"]).withColumn("poll", F.lit(True))))
+    later = Window.partitionBy("league_id").orderBy(F.desc("at"), "poll").rowsBetween(Window.unboundedPreceding, -1)
+    upcoming = events.withColumn("next_poll", F.min(F.when(F.col("poll"), F.col("at"))).over(later)).where("NOT poll")
+    free = lists.select("league_id", F.col("cell_at").alias("next_poll"), "cell").distinct().withColumn("free", F.lit(True))
+    known = F.col("next_poll").isNotNull() & F.col("cell").isNotNull()
+    return (sent.join(upcoming.select("league_id", F.col("at").alias("sent_at"), "next_poll"), ["league_id", "sent_at"])
+            .join(free, ["league_id", "next_poll", "cell"], "left")
+            .select("league_id", "board_id", "player", "adds_per_minute", "type", "sent_at", "next_poll",
+                    F.when(known, F.coalesce("free", F.lit(False))).alias("still_free")))
+
+
 def pickup_outbox(pickups: DataFrame, subject: str = "Pickup Alert") -> DataFrame:
     """One message per league: its pickups, numbered from 0 in the order of the list."""
     order = Window.partitionBy("league_id").orderBy("row_pos", "board_id", "player")

@@ -32,5 +32,5 @@ def pickup_run(board_pages: DataFrame, agent_pages: DataFrame, history: Partitio
     new = materialize(found.join(sent, ["league_id", "board_id", "player"], "left_anti"), f"{workspace}/runs/{run}/new_pickups")
     if not new.isEmpty():
         write_outbox(pickup_outbox(new), f"{workspace}/outbox/pickups/run={run}")
-        ledger.append(new.select("league_id", "board_id", "player", ts_literal(as_of).alias("time_fetched")).distinct())
+        ledger.append(new.withColumn("time_fetched", ts_literal(as_of)))
     return found

@@ -16,6 +16,7 @@ from rankpulse.operators import alerts as AL
 from rankpulse.operators import forecast as FC
 from rankpulse.operators import free_agents as FA
 from rankpulse.operators import leaderboards as LB
+from rankpulse.operators import pace as PC
 from rankpulse.operators import pickups as PU
 from rankpulse.operators import reports as RP
 from rankpulse.operators import snapshots as SN
@@ -133,6 +134,21 @@ def end_of_day_forecast(spark, tables_dir):
     return FC.end_of_day_forecast(_t(spark, tables_dir, "buzz_history"))
 
 
+def forecast_accuracy(spark, tables_dir):
+    """Per board and date, how far the noon forecasts were off."""
+    return FC.forecast_accuracy(end_of_day_forecast(spark, tables_dir))
+
+
+def pace_changes(spark, tables_dir, limit=10):
+    """Players whose adds run ahead of their board's usual pace for the hour."""
+    return PC.pace_changes(velocity(spark, tables_dir), limit)
+
+
+def pickup_outcomes(spark, tables_dir):
+    """For each pickup sent, whether the player was still a free agent at the league's next poll."""
+    return PU.pickup_outcomes(_t(spark, tables_dir, "pickups_sent"), _t(spark, tables_dir, "free_agent_polls"))
+
+
 def global_daily_peak_rate(spark, tables_dir, k=10):
     """Cross-board daily leaderboard by each player's highest rate on any board, with the
     number of boards."""

@@ -62,8 +62,14 @@ SENT_LISTS = T.StructType([
 
 PICKUPS_SENT = T.StructType([
     T.StructField("league_id", T.LongType()),
+    T.StructField("row_pos", T.IntegerType()),
     T.StructField("board_id", T.LongType()),
     T.StructField("player", T.StringType()),
+    T.StructField("trend_time", _TS),
+    T.StructField("adds_per_minute", T.DecimalType(18, 2)),
+    T.StructField("poll_time", _TS),
+    T.StructField("type", T.StringType()),
+    T.StructField("pct_rost", T.DoubleType()),
     T.StructField("time_fetched", _TS),
 ])
 
@@ -74,6 +80,7 @@ TABLES = {
     "buzz_alerts_sent": BUZZ_ALERTS_SENT,
     "free_agent_polls": FREE_AGENT_POLLS,
     "sent_lists": SENT_LISTS,
+    "pickups_sent": PICKUPS_SENT,
 }
 
 HISTORY_COLUMNS = [f.name for f in BUZZ_HISTORY.fields]
