@@ -105,6 +105,17 @@ def derive_rates(lagged: DataFrame) -> DataFrame:
     )
 
 
+def velocity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows in which two versions of a velocity table differ: ``change`` (added, removed or
+    changed) and the row as it is after, or was before if it is removed."""
+    keys = ["board_id", "player", "time_fetched", "buzz_index"]
+    rest = F.struct(*[c for c in VELOCITY_COLUMNS if c not in keys])
+    both = before.select(*keys, rest.alias("old")).join(after.select(*keys, rest.alias("new")), keys, "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(~F.col("old").eqNullSafe(F.col("new")), "changed")
+    both = both.select(change.alias("change"), *keys, F.coalesce("new", "old").alias("row")).where("change IS NOT NULL")
+    return both.select("change", *[c if c in keys else F.col(f"row.{c}") for c in VELOCITY_COLUMNS])
+
+
 def qualifying(vel: DataFrame, max_rank: int = 10, min_rate: float = 10) -> DataFrame:
     """Velocity rows near the top of the board at a high rate (NULL rates fail)."""
     return vel.where((F.col("buzz_index") <= max_rank) &

@@ -367,6 +367,14 @@ def history_late_repair(spark, tables_dir, workspace=None):
     return TJ.repair_late_pages(_t(spark, tables_dir, "buzz_pages"), _history_store(spark, tables_dir, ws), ws)
 
 
+def late_repair_run(spark, tables_dir, workspace=None):
+    """The nightly repair run: late pages folded into the history, and every row of the stored
+    velocity table that this adds, removes or changes."""
+    ws = workspace or new_workspace(spark, "late-repair")
+    return TJ.late_repair_run(_t(spark, tables_dir, "buzz_pages"), _history_store(spark, tables_dir, ws),
+                              sinks.velocity_store(spark, f"{ws}/velocity"), ws)
+
+
 def trend_alert_run(spark, tables_dir, as_of=None, workspace=None):
     """Alert trending players not yet alerted today: outbox per board, ledger append;
     returns the alerts."""

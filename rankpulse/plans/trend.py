@@ -20,7 +20,9 @@ from rankpulse.operators.snapshots import (
 )
 from rankpulse.schemas import HISTORY_COLUMNS
 from rankpulse.sources import html as H
-from rankpulse.operators.velocity import VELOCITY_SQL, advance_seeds, player_seeds, velocity, velocity_between
+from rankpulse.operators.velocity import (
+    VELOCITY_SQL, advance_seeds, player_seeds, velocity, velocity_between, velocity_changes,
+)
 from rankpulse.sources.tables import latest_time
 from rankpulse.sources.sinks import (
     PartitionedStore, list_children, mark, mark_processed, materialize, new_run_id, path_exists,
@@ -113,6 +115,11 @@ def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str)
     the stored and late snapshots that differ from their predecessor in the merged order. Only
     the days with late snapshots are rewritten, other boards' rows unchanged. Returns the rows of
     the affected board-days."""
+    return _repair_days(pages, store, workspace)[0]
+
+
+def _repair_days(pages: DataFrame, store: PartitionedStore, workspace: str) -> tuple[DataFrame, DataFrame]:
+    """``repair_late_pages``, with the affected board-days (board_id and date) as well."""
     run = f"{workspace}/runs/{new_run_id()}"
     parsed = materialize(H.with_adds_vector(H.parse_trend_pages(pages)), f"{run}/parsed")
     affected, kept_stored, kept_late = repair_selection(
@@ -120,7 +127,7 @@ def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str)
     days = materialize(affected, f"{run}/affected_days")
     span = days.agg(F.min("date"), F.max("date")).first()
     if span[0] is None:
-        return days.sparkSession.createDataFrame([], store.schema)
+        return days.sparkSession.createDataFrame([], store.schema), days
     stored = store.read(dt.datetime.combine(span[0], dt.time()), dt.datetime.combine(span[1], dt.time.max))
     stored = stored.withColumn("date", F.to_date("time_fetched")).join(days.select("date").distinct(), "date", "left_semi")
     others = stored.join(days, ["board_id", "date"], "left_anti").select(*HISTORY_COLUMNS)
@@ -129,7 +136,32 @@ def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str)
     out = materialize(kept.unionByName(late), f"{run}/repaired")
     store.replace_days(out.unionByName(materialize(others, f"{run}/other_boards")), days, FILES_PER_DAY)
     fold_into_seeds(out, f"{workspace}/player_seeds")
-    return out
+    return out, days
+
+
+def late_repair_run(pages: DataFrame, history: PartitionedStore, rates: PartitionedStore, workspace: str) -> DataFrame:
+    """The nightly repair: fold late pages into the history, then bring the stored velocity table up
+    to date. A row that comes or goes changes itself and its successor, which may lie on any later day, so
+    the affected boards are compared from the first repaired day on. Only days with a changed row are
+    rewritten. Returns the changes; a second run finds none."""
+    spark = history.spark
+    if not path_exists(spark, rates.location):
+        rates.append(velocity(history.read()), FILES_PER_DAY)
+    _, days = _repair_days(pages, history, workspace)
+    first = days.agg(F.min("date")).first()[0]
+    if first is None:
+        return spark.createDataFrame([], rates.schema).select(F.lit("").alias("change"), "*")
+    boards, start = days.select("board_id").distinct(), dt.datetime.combine(first, dt.time())
+    after = velocity_between(history.read().join(boards, "board_id", "left_semi"), start, dt.datetime(9999, 12, 31))
+    before = rates.read(since=start).join(boards, "board_id", "left_semi")
+    run = f"{workspace}/runs/{new_run_id()}"
+    changes = materialize(velocity_changes(before, after), f"{run}/velocity_changes")
+    touched = changes.select(F.to_date("time_fetched").alias("date")).distinct()
+    keys = ["board_id", "player", "time_fetched", "buzz_index"]
+    kept = (rates.read(since=start).withColumn("date", F.to_date("time_fetched")).join(touched, "date", "left_semi")
+            .join(changes.select(*keys), keys, "left_anti").select(*rates.schema.fieldNames()))
+    rates.replace_days(materialize(kept.unionByName(changes.where("change != 'removed'").drop("change")), f"{run}/velocity_days"), touched, FILES_PER_DAY)
+    return changes
 
 
 def _seed_tables(spark, location: str) -> dict[str, str]:

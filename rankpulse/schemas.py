@@ -73,6 +73,21 @@ PICKUPS_SENT = T.StructType([
     T.StructField("time_fetched", _TS),
 ])
 
+VELOCITY = T.StructType([
+    T.StructField("board_id", T.LongType()),
+    T.StructField("player", T.StringType()),
+    T.StructField("buzz_index", T.LongType()),
+    T.StructField("adds", T.LongType()),
+    T.StructField("prev_adds", T.LongType()),
+    T.StructField("adds_since_last_fetch", T.LongType()),
+    T.StructField("pct_change_from_prev", T.DecimalType(18, 2)),
+    T.StructField("adds_per_minute", T.DecimalType(18, 2)),
+    T.StructField("prev_time_fetched", _TS),
+    T.StructField("seconds_since_last_fetch", T.LongType()),
+    T.StructField("minutes_since_last_fetch", T.DecimalType(18, 2)),
+    T.StructField("time_fetched", _TS),
+])
+
 TABLES = {
     "buzz_pages": BUZZ_PAGES,
     "agent_pages": AGENT_PAGES,

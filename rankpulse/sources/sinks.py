@@ -160,6 +160,11 @@ def history_store(spark: SparkSession, location: str, base_locations=()) -> Part
     return PartitionedStore(spark, schemas.BUZZ_HISTORY, location, base_locations, repairable=True)
 
 
+def velocity_store(spark: SparkSession, location: str) -> PartitionedStore:
+    """Velocity rows kept beside the history they come from."""
+    return PartitionedStore(spark, schemas.VELOCITY, location, repairable=True)
+
+
 def ledger_store(spark: SparkSession, location: str, base_locations=()) -> PartitionedStore:
     return PartitionedStore(spark, schemas.BUZZ_ALERTS_SENT, location, base_locations)
 
