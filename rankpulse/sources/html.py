@@ -26,6 +26,9 @@ from rankpulse.sources.grid import COLSPAN, GAP, WIDEST, flatten_tables
 TREND_TABLE_CLASS = "bz-trends"
 
 _TABLE_SPLIT = r"(?i)<table\b"
+# An opening table tag before the last table's end; possessive, so long pages need no stack.
+_NESTED = r"(?i)<table\b(?:[^<]++|<(?!/?table\b))*+<table\b"
+_ROWSPAN = r"(?i)\srowspan\s*="
 _TABLE_BODY = r"(?is)^(.*?)(?:</table\s*>|$)"
 _OPEN_TAG_ATTRS = r"(?s)^([^>]*)>"
 _CLASS_ATTR = r"""(?is)(?:^|\s)class\s*="""
@@ -58,10 +61,7 @@ def with_flat_tables(pages: DataFrame) -> DataFrame:
     html = F.col("html")
     hidden = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
     p = pages.withColumn("html", F.when(html.rlike(r"(?i)<(?:!--|script\b|style\b)"), F.regexp_replace(html, hidden, "")).otherwise(html))
-    # A table is nested if the one before it is still open.
-    before_next = F.filter(F.split(html, _TABLE_SPLIT), lambda seg, i: i > 0)
-    open_tables = F.exists(F.slice(before_next, 1, F.greatest(F.size(before_next) - 1, F.lit(0))), lambda seg: ~seg.rlike(r"(?i)</table"))
-    p = p.withColumn("_uneven", html.rlike(r"(?i)\srowspan\s*=") | open_tables)
+    p = p.withColumn("_uneven", html.rlike(_ROWSPAN) | html.rlike(_NESTED))
     p = p.withColumn("_flat", _flatten(F.when(F.col("_uneven"), html)))
     return p.withColumn("html", F.coalesce("_flat", "html")).drop("_uneven", "_flat")
 
