@@ -20,11 +20,14 @@ from rankpulse.operators import pace as PC
 from rankpulse.operators import pickups as PU
 from rankpulse.operators import reports as RP
 from rankpulse.operators import snapshots as SN
+from rankpulse.operators.periods import period_activity
 from rankpulse.operators.velocity import qualifying
 from rankpulse.operators.velocity import rank_movers as _rank_movers
 from rankpulse.operators.velocity import velocity as _velocity
 from rankpulse.plans import catalog as CAT
 from rankpulse.plans import free_agent as FAJ
+from rankpulse.plans import imports as IM
+from rankpulse.plans import periods as PD
 from rankpulse.plans import pickups as PJ
 from rankpulse.plans import trend as TJ
 from rankpulse.session import new_workspace
@@ -204,6 +207,14 @@ def daily_distinct_players_approx(spark, tables_dir):
     return RP.daily_distinct_players_approx(_t(spark, tables_dir, "buzz_history"))
 
 
+def period_activity_approx(spark, tables_dir, boards=None, days=7, workspace=None):
+    """For each date, rows, approximate distinct players and rate quantiles of the ``days`` dates up to
+    it, on any choice of boards. Answered from stored daily summaries, which are brought up to date first."""
+    summaries = f"{workspace or new_workspace(spark, 'periods')}/daily_summaries"
+    PD.update_summaries(_t(spark, tables_dir, "buzz_history"), summaries)
+    return period_activity(PD.stored_summaries(spark, summaries), boards, days)
+
+
 def frequent_top_ten_players(spark, tables_dir, k=20):
     """The k players most often listed in the top ten positions over all boards and history."""
     return RP.frequent_top_ten_players(_t(spark, tables_dir, "buzz_history"), k)
@@ -361,6 +372,28 @@ def history_compaction(spark, tables_dir, workspace=None):
     return TJ.compact_history_table(_t(spark, tables_dir, "buzz_history"), f"{ws}/buzz_history")
 
 
+def history_name_repair(spark, tables_dir, workspace=None):
+    """Player names stored uncleaned or with damaged spaces, as stored and as repaired; the whole
+    repaired history is written as a new table."""
+    ws = workspace or new_workspace(spark, "name-repair")
+    return TJ.repair_names(_t(spark, tables_dir, "buzz_history"), f"{ws}/buzz_history")
+
+
+def history_import(spark, exports_dir, workspace=None):
+    """The history and alert ledger of an existing database, taken over from text exports in the
+    folders buzz_history and buzz_alerts_sent; trend runs in the same workspace go on from them."""
+    ws = workspace or new_workspace(spark, "history-import")
+    return IM.import_history(f"{exports_dir}/buzz_history", f"{exports_dir}/buzz_alerts_sent",
+                             sinks.history_store(spark, f"{ws}/buzz_history"), sinks.ledger_store(spark, f"{ws}/buzz_alerts_sent"))
+
+
+def page_archive_import(spark, archive_dir, first_date=None, last_date=None, workspace=None):
+    """Saved page files (a folder per date) taken over as fetched pages, ready for ingest or backfill."""
+    ws = workspace or new_workspace(spark, "page-archive")
+    imported = IM.import_page_archive(archive_dir, sinks.pages_store(spark, f"{ws}/buzz_pages"), ws, first_date, last_date)
+    return imported.select("page_id", "board_id", "url", "status", "time_fetched", "html")
+
+
 def history_late_repair(spark, tables_dir, workspace=None):
     """Fold late pages into the stored history; only the days they belong to are rewritten."""
     ws = workspace or new_workspace(spark, "history-repair")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rankpulse.functions.time import day_start, ts_literal
 
 from rankpulse.operators.alerts import missed_alerts, trend_alerts, trend_outbox, velocity_today
+from rankpulse.operators.names import changed_names, repaired_names
 from rankpulse.operators.snapshots import (
     advance_latest, compact_history, keep_changed_pages, latest_vectors, repair_selection,
 )
@@ -110,6 +111,13 @@ def compact_history_table(history: DataFrame, location: str) -> DataFrame:
     return history.sparkSession.read.parquet(location).select(*HISTORY_COLUMNS)
 
 
+def repair_names(history: DataFrame, location: str) -> DataFrame:
+    """Write history with repaired player names, repeated rows once, as a new table partitioned by
+    fetch date; the input is untouched. Returns the rows that the repair changed."""
+    write_days(repaired_names(history).select(*HISTORY_COLUMNS).dropDuplicates(), location, FILES_PER_DAY)
+    return changed_names(history)
+
+
 def repair_late_pages(pages: DataFrame, store: PartitionedStore, workspace: str) -> DataFrame:
     """Fold late page snapshots into the board-days they belong to: on every affected day, keep
     the stored and late snapshots that differ from their predecessor in the merged order. Only

@@ -165,6 +165,10 @@ def velocity_store(spark: SparkSession, location: str) -> PartitionedStore:
     return PartitionedStore(spark, schemas.VELOCITY, location, repairable=True)
 
 
+def pages_store(spark: SparkSession, location: str, base_locations=()) -> PartitionedStore:
+    return PartitionedStore(spark, schemas.BUZZ_PAGES, location, base_locations)
+
+
 def ledger_store(spark: SparkSession, location: str, base_locations=()) -> PartitionedStore:
     return PartitionedStore(spark, schemas.BUZZ_ALERTS_SENT, location, base_locations)
 
