@@ -30,11 +30,12 @@ def import_page_archive(location: str, pages: PartitionedStore, workspace: str,
 
 
 def import_history(history_exports: str, ledger_exports: str, history: PartitionedStore, ledger: PartitionedStore) -> DataFrame:
-    """Fill an empty history and an empty alert ledger from a database's text exports, and return
-    the history. The next trend run goes on from both."""
-    for store in (history, ledger):
-        if not store.read().isEmpty():
-            raise ValueError(f"{store.location} already has rows")
-    ledger.append(read_export(ledger.spark, ledger_exports, schemas.BUZZ_ALERTS_SENT), FILES_PER_DAY)
+    """Fill an empty history and its alert ledger from a database's text exports, and return the
+    history. The next trend run goes on from both. The history is written last, so an import that was
+    stopped before can be run again."""
+    if not history.read().isEmpty():
+        raise ValueError(f"{history.location} already has rows")
+    if ledger.read().isEmpty():
+        ledger.append(read_export(ledger.spark, ledger_exports, schemas.BUZZ_ALERTS_SENT), FILES_PER_DAY)
     history.append(read_export(history.spark, history_exports, schemas.BUZZ_HISTORY), FILES_PER_DAY)
     return history.read()
