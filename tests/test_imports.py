@@ -10,8 +10,10 @@ from conftest import history_frame, rows, tables
 
 from rankpulse import schemas
 from rankpulse.operators.names import HISTORY_NAME_REPAIR_SQL, changed_names
+from rankpulse.plans import imports
 from rankpulse.plans import queries as Q
 from rankpulse.sources import sinks
+from rankpulse.sources.archive import archive_files
 from rankpulse.sources.exports import read_export, write_export
 
 # Made-up pages: empty, every kind of line break, outer white space, unusual characters.
@@ -51,6 +53,21 @@ def test_a_page_without_its_line_is_not_saved_yet(spark, workdir):
     assert rows(Q.page_archive_import(spark, f"{workdir}/archive", workspace=workdir)) == saved
 
 
+def test_an_archive_is_read_a_few_days_at_a_time(spark, workdir, monkeypatch):
+    """So that no listing of files grows with the whole archive."""
+    listed = []
+    monkeypatch.setattr(imports, "archive_files", lambda s, location, days: listed.append(days) or archive_files(s, location, days))
+    monkeypatch.setattr(imports.day_portions, "__defaults__", (3,))
+    saved = save_archive(f"{workdir}/archive")
+    assert rows(Q.page_archive_import(spark, f"{workdir}/archive", workspace=workdir)) == saved
+    assert listed == [[dt.date(2026, 11, 1)], [dt.date(2026, 11, 2), dt.date(2026, 11, 3)]]
+
+
+def test_an_archive_without_pages(spark, workdir):
+    os.makedirs(f"{workdir}/archive")
+    assert Q.page_archive_import(spark, f"{workdir}/archive", workspace=workdir).count() == 0
+
+
 NAMES = [None, "", " ", "NULL", "\\N", "N", "\\", "\\\\", "a\tb", "a\nb", "\n", "\n\n", "\\\n", "x\r\ny", "\r", '"q"', "é ", "a\\\tb\\",
          "1\t2\t3\n4\t5", "a" * 7_000 + "\\\n" * 3]
 
