@@ -21,6 +21,17 @@ def distinct_rows(df: DataFrame, cluster_by: list) -> DataFrame:
     return df.repartition(*cluster_by).dropDuplicates()
 
 
+def drop_copies(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Drop rows identical in every column, where ``keys`` and ``order`` together are all columns.
+
+    Copies are neighbours once a key's rows are in order, so one sort finds them without a hash table
+    of the rows, and a later window by the same keys and first order columns needs no other sort.
+    """
+    row = F.struct(*order)
+    before = F.lag(row).over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_seq_copy", before.eqNullSafe(row)).where("NOT _seq_copy").drop("_seq_copy")
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                   prefix: str = "prev_", seed: DataFrame | None = None) -> DataFrame:
     """Add ``prefix + c`` for every c in ``carry``: the value of the previous row of the same

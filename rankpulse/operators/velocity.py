@@ -13,7 +13,7 @@ from rankpulse.functions.time import calendar_day
 import datetime as dt
 
 from rankpulse.functions.time import ts_literal
-from rankpulse.operators.sequence import DAY_COLUMN, distinct_rows, last_before, with_previous
+from rankpulse.operators.sequence import DAY_COLUMN, drop_copies, last_before, with_previous
 
 VELOCITY_COLUMNS = [
     "board_id", "player", "buzz_index", "adds", "prev_adds", "adds_since_last_fetch",
@@ -34,7 +34,8 @@ def clean_history(history: DataFrame) -> DataFrame:
     h = history.select("board_id", "buzz_index", "player", "adds", "time_fetched").where(
         F.col("player").isNotNull() & F.col("board_id").isNotNull() & F.col("time_fetched").isNotNull())
     h = h.withColumn(DAY_COLUMN, calendar_day("time_fetched"))
-    return distinct_rows(h, ["board_id", "player", DAY_COLUMN])
+    key_day = ["board_id", "player", DAY_COLUMN]
+    return drop_copies(h.repartition(*key_day), key_day, ["time_fetched", "buzz_index", "adds"])
 
 
 _KEYS = ["board_id", "player"]

@@ -54,3 +54,8 @@ def test_no_window_without_partition_keys(spark):
                  "board_entries", "snapshot_change_flags", "free_agent_availability_spells"):
         plan = _plan(getattr(Q, name)(spark, tables("sf0.001")))
         assert "SinglePartition" not in plan, name
+
+
+def test_copies_are_found_without_a_hash_table_of_the_rows(spark):
+    for name in ("velocity", "rank_movers"):
+        assert "HashAggregate" not in _plan(getattr(Q, name)(spark, tables("sf0.001"))), name
