@@ -59,3 +59,8 @@ def test_no_window_without_partition_keys(spark):
 def test_copies_are_found_without_a_hash_table_of_the_rows(spark):
     for name in ("velocity", "rank_movers"):
         assert "HashAggregate" not in _plan(getattr(Q, name)(spark, tables("sf0.001"))), name
+
+
+def test_change_flags_shuffle_snapshots_once(spark):
+    plan = _plan(Q.snapshot_change_flags(spark, tables("sf0.001")))
+    assert not re.search(r"hashpartitioning\(board_id#\d+L, time_fetched", plan)
