@@ -94,9 +94,10 @@ def daily_adds_standings(spark, tables_dir):
     return LB.daily_adds_standings(_t(spark, tables_dir, "buzz_history"))
 
 
-def _saved_rates(spark, tables_dir, workspace) -> DataFrame:
-    """The rates that leaderboards need, computed once and written, since they are read twice."""
-    rates = velocity(spark, tables_dir).select("board_id", "player", "adds_per_minute", "time_fetched")
+def _saved_rates(spark, tables_dir, workspace, *more: str) -> DataFrame:
+    """The rates that leaderboards need (and more columns), computed once and written, since they are
+    read twice."""
+    rates = velocity(spark, tables_dir).select("board_id", "player", "adds_per_minute", "time_fetched", *more)
     return sinks.materialize(rates, f"{workspace or new_workspace(spark, 'rates')}/rates")
 
 
@@ -142,9 +143,9 @@ def forecast_accuracy(spark, tables_dir):
     return FC.forecast_accuracy(end_of_day_forecast(spark, tables_dir))
 
 
-def pace_changes(spark, tables_dir, limit=10):
+def pace_changes(spark, tables_dir, limit=10, workspace=None):
     """Players whose adds run ahead of their board's usual pace for the hour."""
-    return PC.pace_changes(velocity(spark, tables_dir), limit)
+    return PC.pace_changes(_saved_rates(spark, tables_dir, workspace, "buzz_index"), limit)
 
 
 def pickup_outcomes(spark, tables_dir):

@@ -64,3 +64,8 @@ def test_copies_are_found_without_a_hash_table_of_the_rows(spark):
 def test_change_flags_shuffle_snapshots_once(spark):
     plan = _plan(Q.snapshot_change_flags(spark, tables("sf0.001")))
     assert not re.search(r"hashpartitioning\(board_id#\d+L, time_fetched", plan)
+
+
+def test_changes_of_pace_compute_velocity_once(spark, workdir):
+    plan = _plan(Q.pace_changes(spark, tables("sf0.001"), workspace=workdir))
+    assert "buzz_history" not in plan and "prev_time_fetched" not in plan
