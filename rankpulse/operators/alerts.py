@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankpulse.functions.time import calendar_day, day_start, epoch_micros, same_day_until, seconds_between, ts_literal
 from rankpulse.operators.reports import trend_backtest
+from rankpulse.operators.sequence import cluster_rows
 from rankpulse.operators.velocity import qualifying, velocity_between, with_velocity
 from rankpulse.schemas import LEDGER_COLUMNS
 
@@ -123,9 +124,10 @@ def alert_outcomes(ledger: DataFrame, history: DataFrame, hours: int = 6) -> Dat
     dates, and the count at the send is taken off the first. The gain is NULL when the window has
     no count, or when the count at the send is needed and there is none."""
     t, sent = F.col("t"), F.col("sent_at")
-    counts = (history.where("player is not null and adds is not null")
-              .groupBy("board_id", "player", F.col("time_fetched").alias("t")).agg(F.max("adds").alias("count"))
-              .withColumn("date", calendar_day("t")))
+    player_day = ["board_id", "player", "date"]
+    counts = history.where("player is not null and adds is not null").select(
+        "board_id", "player", calendar_day("time_fetched").alias("date"), F.col("time_fetched").alias("t"), "adds")
+    counts = cluster_rows(counts, player_day, history.count()).groupBy(*player_day, "t").agg(F.max("adds").alias("count"))
     alerts = clean_ledger(ledger).withColumnRenamed("time_fetched", "sent_at")
     keys = alerts.columns
 
@@ -134,7 +136,7 @@ def alert_outcomes(ledger: DataFrame, history: DataFrame, hours: int = 6) -> Dat
 
     dates = F.explode(F.sequence(calendar_day(sent), calendar_day(later(hours))))
     last = [F.max_by("count", F.when((t > sent) & (t <= later(h)), t)).alias(f"last_{h}") for h in range(1, hours + 1)]
-    daily = (alerts.select("*", dates.alias("date")).join(counts, ["board_id", "player", "date"], "left")
+    daily = (alerts.select("*", dates.alias("date")).join(counts, player_day, "left")
              .groupBy(*keys, "date").agg(F.max_by("count", F.when(t <= sent, t)).alias("base"), *last))
     first_day = F.col("date") == calendar_day(sent)
     totals = daily.groupBy(*keys).agg(F.max("base").alias("base_adds"), *[

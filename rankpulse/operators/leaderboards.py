@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankpulse.functions.time import calendar_day
+from rankpulse.operators.sequence import cluster_rows
 from rankpulse.operators.velocity import with_velocity
 
 
@@ -45,28 +46,30 @@ def daily_top_adds(history: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_day(daily_adds_standings(history), k)
 
 
-def daily_peak_rate(vel: DataFrame, k: int = 10) -> DataFrame:
+def daily_peak_rate(vel: DataFrame, k: int = 10, rows: int = 0) -> DataFrame:
     """Daily leaderboard per board by peak adds-per-minute, with every time that rate was observed:
     a peak seen on another day also matches. Entries whose maximum is NULL match nothing.
 
     ``vel`` is read twice, so pass rates that are already stored. The ranked side is at most k
-    rows per board-day; adaptive execution broadcasts it when its measured size allows.
+    rows per board-day; adaptive execution broadcasts it when its measured size allows. ``rows``,
+    the number of rates if known, keeps the tasks of the join small when it doesn't.
     """
     peaks = daily_max(vel, "adds_per_minute", "daily_max_adds_per_minute")
     ranked = top_k_per_day(daily_rank(peaks, "daily_max_adds_per_minute"), k)
     seen = vel.select("board_id", "player", F.col("adds_per_minute").alias("daily_max_adds_per_minute"), "time_fetched")
-    return ranked.join(seen, ["board_id", "player", "daily_max_adds_per_minute"]).select(*PEAK_COLUMNS)
+    keys = ["board_id", "player", "daily_max_adds_per_minute"]
+    return ranked.join(cluster_rows(seen, keys, rows), keys).select(*PEAK_COLUMNS)
 
 
-def daily_peak_rate_same_day(vel: DataFrame, k: int = 10) -> DataFrame:
+def daily_peak_rate_same_day(vel: DataFrame, k: int = 10, rows: int = 0) -> DataFrame:
     """The leaderboard by peak adds-per-minute with the times of the peak on its own day.
 
     A player's peak carries its times along, so nothing is joined; they are at most the player's
-    rows of that day.
+    rows of that day. ``rows``, the number of rates if known, keeps tasks small on large tables.
     """
     rates = vel.select("board_id", "player", calendar_day("time_fetched").alias("date"), "adds_per_minute", "time_fetched")
     keys = ["board_id", "date", "player"]
-    times = rates.repartition(*keys).groupBy(*keys, "adds_per_minute").agg(F.collect_list("time_fetched").alias("times"))
+    times = cluster_rows(rates, keys, rows).groupBy(*keys, "adds_per_minute").agg(F.collect_list("time_fetched").alias("times"))
     peaks = times.groupBy(*keys).agg(F.max("adds_per_minute").alias("daily_max_adds_per_minute"),
                                      F.max_by("times", "adds_per_minute").alias("times"))
     ranked = top_k_per_day(daily_rank(peaks, "daily_max_adds_per_minute"), k)

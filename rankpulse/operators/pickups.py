@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankpulse.functions.text import trim_ws
 from rankpulse.functions.time import calendar_day
 from rankpulse.operators.reports import TREND_ALERT_BACKTEST_SQL
-from rankpulse.operators.sequence import distinct_times, with_neighbors
+from rankpulse.operators.sequence import cluster_rows, distinct_times, with_neighbors
 from rankpulse.schemas import POLL_COLUMNS
 
 PICKUP_COLUMNS = ["league_id", "row_pos", "board_id", "player", "trend_time", "adds_per_minute", "poll_time", "type", "pct_rost"]
@@ -23,7 +23,8 @@ def trending_cells(trending: DataFrame, history: DataFrame) -> DataFrame:
     """Each trending row once per cell text that a free-agent list may show for the player. Rows
     whose stored team has no position part have none."""
     keys = ["board_id", "player", "time_fetched", "buzz_index"]
-    rows = trending.join(history.select(*keys, "team_position").where(F.contains("team_position", F.lit(" - "))), keys).dropDuplicates()
+    teams = history.select(*keys, "team_position").where(F.contains("team_position", F.lit(" - ")))
+    rows = trending.join(cluster_rows(teams, keys, history.count()), keys).dropDuplicates()
     team = F.substring_index("team_position", " - ", 1)
     positions = F.split(F.expr("substring(team_position, instr(team_position, ' - ') + 3)"), ",")
     cells = F.array_distinct(F.transform(positions, lambda p: F.concat_ws(" ", F.col("player"), team, p)))

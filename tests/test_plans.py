@@ -1,9 +1,15 @@
 """Plan checks: the shapes that keep the queries cheap at scale."""
 
+import datetime as dt
 import re
 
-from conftest import tables
+from conftest import history_frame, rows, tables
 
+from rankpulse.operators import alerts as AL
+from rankpulse.operators import leaderboards as LB
+from rankpulse.operators import pickups as PU
+from rankpulse.operators import sequence
+from rankpulse.operators.velocity import rank_movers, velocity
 from rankpulse.plans import queries as Q
 
 
@@ -69,3 +75,22 @@ def test_change_flags_shuffle_snapshots_once(spark):
 def test_changes_of_pace_compute_velocity_once(spark, workdir):
     plan = _plan(Q.pace_changes(spark, tables("sf0.001"), workspace=workdir))
     assert "buzz_history" not in plan and "prev_time_fetched" not in plan
+
+
+def test_partitions_follow_the_number_of_rows(spark, monkeypatch):
+    h = history_frame(spark, [(b, i, f"p{i}", 10 * b + m * i, f"2026-11-0{d} 10:{m:02d}:00")
+                              for b in (1, 2) for i in (1, 2, 3) for d in (3, 4) for m in range(0, 30, 5)])
+    sent = spark.createDataFrame([(1, "p1", 1, 10, None, dt.datetime(2026, 11, 3, 10, 7))], "board_id long, player string, max_buzz_index long, max_daily_adds long, "
+                                 "max_daily_apm decimal(18,2), time_fetched timestamp_ntz")
+    trending = velocity(h).select("board_id", "player", "time_fetched", "buzz_index", "adds_per_minute")
+
+    def results():
+        return {"velocity": velocity(h), "moves": rank_movers(h), "peaks": LB.daily_peak_rate(velocity(h), 2, h.count()),
+                "same_day": LB.daily_peak_rate_same_day(velocity(h), 2, h.count()), "outcomes": AL.alert_outcomes(sent, h),
+                "cells": PU.trending_cells(trending, h)}
+
+    expected = {name: rows(df) for name, df in results().items()}
+    monkeypatch.setattr(sequence, "ROWS_PER_PARTITION", 4)
+    for name, df in results().items():
+        assert re.search(r"hashpartitioning\([^()]*, 18\), REPARTITION_BY_NUM", _plan(df)), name
+        assert rows(df) == expected[name], name
