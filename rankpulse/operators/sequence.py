@@ -19,11 +19,12 @@ def cluster_rows(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
 
     Adaptive execution merges partitions until there is about one for each core, so a task that sorts
     its rows would need more memory the larger the table is. Small tables are left to it.
+    Fewer partitions than the session's default would be shuffled again by a join.
     """
-    partitions = -(-rows // ROWS_PER_PARTITION)
-    if partitions <= df.sparkSession.sparkContext.defaultParallelism:
+    spark, partitions = df.sparkSession, -(-rows // ROWS_PER_PARTITION)
+    if partitions <= spark.sparkContext.defaultParallelism:
         return df.repartition(*keys)
-    return df.repartition(partitions, *keys)
+    return df.repartition(max(partitions, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
 def distinct_rows(df: DataFrame, cluster_by: list) -> DataFrame:
