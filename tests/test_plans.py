@@ -9,7 +9,7 @@ from rankpulse.operators import alerts as AL
 from rankpulse.operators import leaderboards as LB
 from rankpulse.operators import pickups as PU
 from rankpulse.operators import sequence
-from rankpulse.operators.velocity import rank_movers, velocity
+from rankpulse.operators.velocity import rank_movers, velocity, velocity_changes
 from rankpulse.plans import queries as Q
 
 
@@ -94,3 +94,14 @@ def test_partitions_follow_the_number_of_rows(spark, monkeypatch):
     for name, df in results().items():
         assert re.search(r"hashpartitioning\([^()]*, 18\), REPARTITION_BY_NUM", _plan(df)), name
         assert rows(df) == expected[name], name
+
+
+def test_versions_of_velocity_are_compared_in_one_shuffle_by_board_and_day(spark):
+    data = [(1, i, f"p{i}", 10 * m * i, f"2026-11-0{d} 10:{m:02d}:00") for i in (1, 2) for d in (3, 4) for m in (0, 5)]
+    before, after = velocity(history_frame(spark, data)), velocity(history_frame(spark, [*data[1:], (2, 1, "p1", None, "2026-11-03 10:00:00")]))
+    changes = velocity_changes(before, after)
+    assert {(r["change"], r["board_id"], r["player"], str(r["time_fetched"])) for r in changes.collect()} == {
+        ("removed", 1, "p1", "2026-11-03 10:00:00"), ("changed", 1, "p1", "2026-11-03 10:05:00"), ("added", 2, "p1", "2026-11-03 10:00:00")}
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(changes))
+    assert any(re.match(r"board_id#\d+L, _day#\d+, ", k) for k in keys)
+    assert not any("time_fetched" in k for k in keys)
