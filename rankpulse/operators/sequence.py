@@ -6,9 +6,13 @@ and carries each day's last row into the next day through a per-day aggregate, s
 more than one key-day, while the result equals a plain ``lag`` over the whole key.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankpulse.functions.time import epoch_micros
+
 _DAY = "_seq_day"
 DAY_COLUMN = _DAY
 ROWS_PER_PARTITION = 200_000
@@ -76,10 +80,17 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
 
 
 def last_before(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
-    """Per key, the carry columns of its last row by ``order``, as a ``_seq_seed`` struct.
-    An aggregate, so it combines map-side and never gathers a key's rows in one task."""
-    payload = F.struct(*[F.col(c) for c in carry])
-    return df.groupBy(*keys).agg(F.max_by(payload, F.struct(*order)).alias("_seq_seed"))
+    """Per key, the carry columns of its last row by ``order`` (a timestamp and a whole number), as a
+    ``_seq_seed`` struct. An aggregate, so it combines map-side and never gathers a key's rows in one task.
+
+    The order is compared as one number and each column is kept by itself. Spark can then update a key's
+    values in place; for structs it would first sort all rows that a task reads, however many.
+    """
+    time, place = epoch_micros(order[0]), F.coalesce(order[1], F.lit(-2**63))
+    at = time.cast("decimal(19,0)") * F.lit(Decimal(2**64)) + place.cast("decimal(19,0)")
+    last = df.withColumn("_seq_at", at).groupBy(*keys).agg(
+        *[(F.max(c) if c == order[0] else F.max_by(c, "_seq_at")).alias(f"_seq_{c}") for c in carry])
+    return last.select(*keys, F.struct(*[F.col(f"_seq_{c}").alias(c) for c in carry]).alias("_seq_seed"))
 
 
 def with_neighbors(df: DataFrame, keys: list[str], order: list[str], carry: list[str]

@@ -9,7 +9,7 @@ from rankpulse.operators import alerts as AL
 from rankpulse.operators import leaderboards as LB
 from rankpulse.operators import pickups as PU
 from rankpulse.operators import sequence
-from rankpulse.operators.velocity import rank_movers, velocity, velocity_changes
+from rankpulse.operators.velocity import player_seeds, rank_movers, velocity, velocity_changes
 from rankpulse.plans import queries as Q
 
 
@@ -67,6 +67,22 @@ def test_copies_are_found_without_a_hash_table_of_the_rows(spark):
         assert "HashAggregate" not in _plan(getattr(Q, name)(spark, tables("sf0.001"))), name
 
 
+def _last_observations(spark):
+    """Rows of three players, one listed twice at the same time, and each player's last one."""
+    h = history_frame(spark, [
+        (1, 2, "a", 10, "2026-11-03 10:00:00"), (1, 9, "a", None, "2026-11-03 10:00:00.000001"), (1, 1, "a", 30, "2026-11-03 10:00:00.000001"),
+        (1, 3, "b", 5, "2026-11-02 23:59:59.999999"), (1, 1, "b", 7, "2026-11-01 12:00:00"), (2, 1, "a", 8, "1969-12-31 23:00:00")])
+    return h, [(1, "a", None, dt.datetime(2026, 11, 3, 10, 0, 0, 1), 9), (1, "b", 5, dt.datetime(2026, 11, 2, 23, 59, 59, 999999), 3),
+               (2, "a", 8, dt.datetime(1969, 12, 31, 23), 1)]
+
+
+def test_last_observations_are_found_without_a_sort_of_the_rows(spark):
+    h, last = _last_observations(spark)
+    seeds = player_seeds(h, dt.datetime(2026, 11, 4))
+    assert rows(seeds.select("board_id", "player", "_seq_seed.*")) == last
+    assert "HashAggregate" in _plan(seeds) and "Sort" not in _plan(seeds)
+
+
 def test_change_flags_shuffle_snapshots_once(spark):
     plan = _plan(Q.snapshot_change_flags(spark, tables("sf0.001")))
     assert not re.search(r"hashpartitioning\(board_id#\d+L, time_fetched", plan)
