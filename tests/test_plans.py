@@ -11,6 +11,7 @@ from rankpulse.operators import pickups as PU
 from rankpulse.operators import sequence
 from rankpulse.operators.velocity import player_seeds, rank_movers, velocity, velocity_changes
 from rankpulse.plans import queries as Q
+from rankpulse.streaming.velocity import observation_seeds
 
 
 def _plan(df) -> str:
@@ -83,6 +84,13 @@ def test_last_observations_are_found_without_a_sort_of_the_rows(spark):
     assert "HashAggregate" in _plan(seeds) and "Sort" not in _plan(seeds)
 
 
+def test_streams_take_their_first_state_without_a_sort_of_the_rows(spark):
+    h, last = _last_observations(spark)
+    seeds = observation_seeds(h)
+    assert rows(seeds) == last
+    assert "HashAggregate" in _plan(seeds) and "Sort" not in _plan(seeds)
+
+
 def test_change_flags_shuffle_snapshots_once(spark):
     plan = _plan(Q.snapshot_change_flags(spark, tables("sf0.001")))
     assert not re.search(r"hashpartitioning\(board_id#\d+L, time_fetched", plan)
